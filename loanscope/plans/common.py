@@ -22,8 +22,13 @@ def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.risk_scores(ledger(spark, data_dir))
 
 
-def register_with_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reg.derive_age(register_table(spark, data_dir))
+# Reporting date against which borrower ages are measured.
+AS_OF = "2025-07-01 00:00:00"
+
+
+def register_with_age(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The register with derived ``age`` (median-filled, whole years at ``as_of``)."""
+    return reg.derive_age(register_table(spark, data_dir), as_of=as_of)
 
 
 def scored_register_full(spark: SparkSession, data_dir: str) -> DataFrame:

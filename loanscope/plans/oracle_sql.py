@@ -105,7 +105,7 @@ DESCRIBE_SCORES_SQL = "WITH" + _scores() + """, long AS (
 )
 SELECT "column", count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
-FROM long GROUP BY "column""""
+FROM long GROUP BY 1"""
 
 # IQR outliers of the risk score.
 SCORE_OUTLIERS_IQR_SQL = "WITH" + _scores() + """, q AS (
