@@ -6,7 +6,7 @@ amount cell is valid only as an optional minus sign, digits and an optional
 decimal part. Everything else (``N/A``, ``#N/D``, ``12d``, ``1.234.500``,
 ``$350.000``, day-first dates, serial numbers) is invalid and becomes null.
 
-Dates become ``TIMESTAMP_NTZ`` built field by field, so the wall time is kept
+Dates become ``TIMESTAMP_NTZ`` (no time zone), so the wall time is kept
 exactly whatever the session time zone, and daylight saving cannot move a
 deadline.
 """
@@ -28,8 +28,9 @@ from pyspark.sql.types import (
 )
 
 # Accepted date layouts: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, MM/dd/yyyy.
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):([0-5]\d))?$"
-US_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+US_DATE_REWRITE = (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2")
 # Accepted amount layout: optional '-', digits, optionally '.' and digits.
 AMOUNT_PATTERN = r"^-?\d+(\.\d+)?$"
 
@@ -38,26 +39,19 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_date(c: Column | str) -> Column:
     """Text → TIMESTAMP_NTZ under the ledger date rule; invalid text → null.
 
-    A date without a time of day is midnight. Month 13, February 30, hour 24
-    and second 60 are invalid, as are other layouts.
+    One anchored pattern per layout checks the shape; month-first dates are
+    rewritten to ISO order, and the cast to TIMESTAMP_NTZ rejects dates and
+    times that do not exist (month 13, February 30, hour 24). A date without
+    a time of day is midnight.
     """
     s = _as_col(c).cast("string")
-    iso = s.rlike(ISO_DATE_PATTERN)
-    us = s.rlike(US_DATE_PATTERN)
-    year = F.when(iso, _int_group(s, ISO_DATE_PATTERN, 1)).when(us, _int_group(s, US_DATE_PATTERN, 3))
-    month = F.when(iso, _int_group(s, ISO_DATE_PATTERN, 2)).when(us, _int_group(s, US_DATE_PATTERN, 1))
-    day = F.when(iso, _int_group(s, ISO_DATE_PATTERN, 3)).when(us, _int_group(s, US_DATE_PATTERN, 2))
-    hour = F.when(iso, F.coalesce(_int_group(s, ISO_DATE_PATTERN, 4), F.lit(0))).when(us, F.lit(0))
-    minute = F.when(iso, F.coalesce(_int_group(s, ISO_DATE_PATTERN, 5), F.lit(0))).when(us, F.lit(0))
-    second = F.when(iso, F.coalesce(_int_group(s, ISO_DATE_PATTERN, 6), F.lit(0))).when(us, F.lit(0))
-    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+    canonical = F.when(s.rlike(ISO_DATE_PATTERN), s).when(
+        s.rlike(US_DATE_PATTERN), F.regexp_replace(s, US_DATE_REWRITE[0], US_DATE_REWRITE[1])
+    )
+    return canonical.try_cast("timestamp_ntz")
 
 
 def to_timestamp_ntz(c: Column | str, dtype: DataType) -> Column:
@@ -91,16 +85,20 @@ def to_double(c: Column | str, dtype: DataType) -> Column:
     return parse_amount(col)
 
 
+# Cell status codes used by validation reports.
+CELL_NULL, CELL_BAD, CELL_VALID = 0, 1, 2
+
+
 def date_cell_status(c: Column | str, dtype: DataType) -> Column:
-    """'null', 'bad' or 'valid' for a date cell."""
+    """CELL_NULL, CELL_BAD or CELL_VALID for a date cell."""
     col = _as_col(c)
-    return F.when(col.isNull(), "null").when(to_timestamp_ntz(col, dtype).isNull(), "bad").otherwise("valid")
+    return F.when(col.isNull(), CELL_NULL).when(to_timestamp_ntz(col, dtype).isNull(), CELL_BAD).otherwise(CELL_VALID)
 
 
 def amount_cell_status(c: Column | str, dtype: DataType) -> Column:
-    """'null', 'bad' or 'valid' for an amount cell."""
+    """CELL_NULL, CELL_BAD or CELL_VALID for an amount cell."""
     col = _as_col(c)
-    return F.when(col.isNull(), "null").when(to_double(col, dtype).isNull(), "bad").otherwise("valid")
+    return F.when(col.isNull(), CELL_NULL).when(to_double(col, dtype).isNull(), CELL_BAD).otherwise(CELL_VALID)
 
 
 def loan_key(c: Column | str, dtype: DataType) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from loanscope.functions.parsing import amount_cell_status, date_cell_status, to_double, to_timestamp_ntz
+from loanscope.functions.parsing import CELL_BAD, CELL_NULL, CELL_VALID, amount_cell_status, date_cell_status, to_double, to_timestamp_ntz
 
 # The thirteen ledger columns the scoring requires, in reporting order.
 REQUIRED_LEDGER_COLUMNS = (
@@ -92,12 +92,17 @@ def coercion_report(df: DataFrame, by=(), dates=LEDGER_DATE_COLUMNS, amounts=LED
     by = list(by)
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = [c for c in list(dates) + list(amounts) if c in types]
-    aggs = []
-    for c in cols:
+    # Classify each cell once, then count the status codes.
+    codes = []
+    for i, c in enumerate(cols):
         status = date_cell_status(c, types[c]) if c in dates else amount_cell_status(c, types[c])
-        for kind in ("null", "bad", "valid"):
-            aggs.append(F.count_if(status == kind).alias(f"{c}__{kind}"))
-    wide = df.groupBy(*by).agg(*aggs)
+        codes.append(status.alias(f"_s{i}"))
+    classified = df.select(*by, *codes)
+    aggs = []
+    for i, c in enumerate(cols):
+        for code, kind in ((CELL_NULL, "null"), (CELL_BAD, "bad"), (CELL_VALID, "valid")):
+            aggs.append(F.count_if(F.col(f"_s{i}") == code).alias(f"{c}__{kind}"))
+    wide = classified.groupBy(*by).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
