@@ -174,3 +174,18 @@ SELECT c.source_file, credito,
      + 0.0 * (CASE WHEN k1 > k0 THEN (collection_activity_count - k0)::DOUBLE / (k1 - k0) ELSE 0 END) AS risk_score,
        late_payment_ratio, payment_coverage_ratio, outstanding_balance_ratio, collection_activity_count
 FROM c JOIN b ON c.source_file = b.source_file"""
+
+# Query name → reference SQL.
+ORACLE_SQL = {
+    "risk_components": RISK_COMPONENTS_SQL,
+    "risk_scores": RISK_SCORES_SQL,
+    "scaled_components": SCALED_COMPONENTS_SQL,
+    "instalment_flags": INSTALMENT_FLAGS_SQL,
+    "describe_scores": DESCRIBE_SCORES_SQL,
+    "score_outliers_iqr": SCORE_OUTLIERS_IQR_SQL,
+    "score_outliers_zscore": SCORE_OUTLIERS_ZSCORE_SQL,
+    "score_box_stats": SCORE_BOX_STATS_SQL,
+    "risk_scores_per_workbook": RISK_SCORES_PER_WORKBOOK_SQL,
+    "streaming_risk_components": RISK_COMPONENTS_SQL,
+    "streaming_risk_scores": RISK_SCORES_SQL,
+}
