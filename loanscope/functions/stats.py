@@ -52,7 +52,8 @@ def exact_quantiles(
     v = F.col(value).cast("double")
     base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
 
-    margin = 3.0 / BRACKET_ACCURACY
+    # Three sketch errors plus two ranks of the smallest bracketed group.
+    margin = 3.0 / BRACKET_ACCURACY + 2.0 / SMALL_GROUP_ROWS
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
     stats = base.groupBy(*by).agg(
@@ -91,10 +92,11 @@ def exact_quantiles(
     q = v_lo + (pos - lo) * (v_hi - v_lo)
     checked = F.when(v_lo.isNull() | v_hi.isNull(), F.raise_error(F.lit("quantile rank fell outside its bracket"))).otherwise(q)
     per_prob = per_prob.select(*by, "_i", "_n", checked.alias("_q"))
-    return per_prob.groupBy(*by).agg(
+    out = per_prob.groupBy(*by).agg(
         F.max("_n").alias(count_name),
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)],
     )
+    return out.where(F.col(count_name).isNotNull())
 
 
 # Digamma at 1..9 from psi(1) = -Euler-Mascheroni constant and psi(n + 1) = psi(n) + 1/n.
