@@ -18,7 +18,7 @@ from loanscope.operators import features as feat
 from loanscope.operators import register as reg
 from loanscope.operators.scoring import COMPONENTS
 from loanscope.plans.common import AS_OF, register_table, scores
-from loanscope.sources.tables import shared_dir
+from loanscope.sources.tables import materialize
 
 LONG_KEEP = ("numeroCredito", "_row_id", "risk_score") + COMPONENTS
 
@@ -32,10 +32,7 @@ class Prepared:
     filled: DataFrame
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+checkpointed = materialize
 
 
 def scored_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:

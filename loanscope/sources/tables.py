@@ -60,3 +60,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared folder."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/loanscope-runs/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared folder and cut its lineage.
+
+    Used where a result feeds several later steps: they read the written
+    copy instead of recomputing it, and a lost executor costs no recompute.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
