@@ -175,6 +175,203 @@ SELECT c.source_file, credito,
        late_payment_ratio, payment_coverage_ratio, outstanding_balance_ratio, collection_activity_count
 FROM c JOIN b ON c.source_file = b.source_file"""
 
+LEDGER_COLUMNS = (
+    "row_seq", "source_file", "credito", "categoriaProductoCrediticio", "numeroCuota", "fechaDesembolso",
+    "fechaEsperadaPago", "fechaPagoRecibido", "fechaRegistro", "fechaTRansaccion", "reglaCobranza",
+    "cuotaEsperada", "totalTrans", "saldoCapitalActual", "totalDesembolso", "cobranzaTrans", "medioPago", "observacion",
+)
+LEDGER_TEXT_COLUMNS = tuple(c for c in LEDGER_COLUMNS if c not in ("row_seq", "numeroCuota"))
+REGISTER_COLUMNS = (
+    "numeroCredito", "source_file", "nombreCliente", "fechaNacimiento", "genero", "estadoCivil", "personasACargo",
+    "nivelEducativo", "ocupacion", "tipoVivienda", "ciudad", "departamento", "ingresosMensuales", "puntajeBuro",
+    "montoFinanciado", "cuotaInicial", "tasaMensual", "plazoMeses", "marcaMoto", "cilindraje", "canalVenta",
+    "concesionario", "fechaSolicitud", "licenciaConduccion", "clienteNuevo",
+)
+REGISTER_TEXT_COLUMNS = (
+    "numeroCredito", "source_file", "nombreCliente", "fechaNacimiento", "genero", "estadoCivil", "nivelEducativo",
+    "ocupacion", "tipoVivienda", "ciudad", "departamento", "marcaMoto", "canalVenta", "concesionario",
+)
+DATE_COLUMNS = ("fechaDesembolso", "fechaEsperadaPago", "fechaPagoRecibido", "fechaRegistro", "fechaTRansaccion")
+AMOUNT_COLUMNS = ("cuotaEsperada", "totalTrans", "saldoCapitalActual", "totalDesembolso", "cobranzaTrans")
+
+
+def _q(c: str) -> str:
+    return '"' + c + '"'
+
+
+def _coercion(by: str = "") -> str:
+    parts = []
+    for c in DATE_COLUMNS + AMOUNT_COLUMNS:
+        parsed = _date(_q(c)) if c in DATE_COLUMNS else _amount(_q(c))
+        sel = f"{by + ', ' if by else ''}'{c}' AS \"column\", count(*) FILTER (WHERE {_q(c)} IS NULL)::BIGINT AS n_null, " \
+            f"count(*) FILTER (WHERE {_q(c)} IS NOT NULL AND {parsed} IS NULL)::BIGINT AS n_bad, " \
+            f"count({parsed})::BIGINT AS n_valid FROM cuotas" + (f" GROUP BY {by}" if by else "")
+        parts.append("SELECT " + sel)
+    return "\nUNION ALL ".join(parts)
+
+
+def _missing(table: str, cols) -> str:
+    unions = "\n  UNION ALL ".join(f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {_q(c)} IS NULL) AS n FROM {table}" for c in cols)
+    return f"""WITH m AS (
+  {unions}
+), t AS (SELECT count(*) AS total FROM {table})
+SELECT row_number() OVER (ORDER BY n DESC, "column")::INTEGER AS rank, "column", n::BIGINT AS n_missing, 100.0 * n / total AS pct_missing
+FROM m, t WHERE n > 0"""
+
+
+def _top(table: str, cols) -> str:
+    unions = "\n  UNION ALL ".join(f"SELECT '{c}' AS \"column\", {_q(c)} AS value FROM {table}" for c in cols)
+    return f"""WITH v AS (
+  {unions}
+), c AS (SELECT "column", value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) AS rank FROM c)
+SELECT "column", rank::INTEGER AS rank, value, n::BIGINT AS n FROM r WHERE rank <= 10"""
+
+
+def _all_cols(cols) -> str:
+    return ", ".join(_q(c) for c in cols)
+
+
+_AGE = f"""ages AS (
+  SELECT *, floor((epoch(TIMESTAMP '2025-07-01 00:00:00') - epoch({_date('fechaNacimiento')})) / 86400) / 365.25 AS frac
+  FROM creditos
+), med AS (SELECT quantile_cont(frac, 0.5) AS m FROM ages),
+aged AS (SELECT ages.* EXCLUDE (frac), trunc(coalesce(frac, m))::BIGINT AS age FROM ages, med)"""
+
+_SCORED = _scores() + ", " + _AGE + """, scored AS (
+  SELECT aged.*, s.risk_score, s.late_payment_ratio, s.payment_coverage_ratio, s.outstanding_balance_ratio, s.collection_activity_count
+  FROM aged JOIN scores s ON aged.numeroCredito = s.credito
+)"""
+
+# Ledger cells per date and amount column: null, unparseable, valid.
+LEDGER_COERCION_REPORT_SQL = _coercion()
+WORKBOOK_COERCION_REPORT_SQL = _coercion("source_file")
+
+# Late lines and mean late ratio for grace periods 0..30 days.
+GRACE_PERIOD_SENSITIVITY_SQL = f"""
+WITH lines AS (
+  SELECT credito, {_date('fechaEsperadaPago')} AS due, {_date('fechaPagoRecibido')} AS paid
+  FROM cuotas WHERE categoriaProductoCrediticio = 'MOTOS'
+), g AS (SELECT range::INTEGER AS grace_days FROM range(0, 31)),
+per AS (
+  SELECT grace_days, credito, count(*) FILTER (WHERE paid > due + to_days(grace_days)) AS late, count(due) AS n_due
+  FROM lines, g GROUP BY grace_days, credito
+)
+SELECT grace_days, sum(late)::BIGINT AS late_rows, avg(CASE WHEN n_due = 0 THEN 0.0 ELSE late::DOUBLE / n_due END) AS mean_late_ratio
+FROM per GROUP BY grace_days"""
+
+LEDGER_MISSING_VALUES_SQL = _missing("cuotas", LEDGER_COLUMNS)
+REGISTER_MISSING_VALUES_SQL = _missing("creditos", REGISTER_COLUMNS)
+LEDGER_TOP_VALUES_SQL = _top("cuotas", LEDGER_TEXT_COLUMNS)
+REGISTER_TOP_VALUES_SQL = _top("creditos", REGISTER_TEXT_COLUMNS)
+
+LEDGER_DUPLICATE_ROWS_SQL = f"""
+SELECT ((SELECT count(*) FROM cuotas) - (SELECT count(*) FROM (SELECT DISTINCT * FROM cuotas)))::BIGINT AS n_duplicates,
+       ((SELECT count(*) FROM cuotas) - (SELECT count(*) FROM (SELECT DISTINCT {_all_cols(c for c in LEDGER_COLUMNS if c not in ('row_seq', 'source_file'))} FROM cuotas)))::BIGINT AS n_duplicates_content"""
+REGISTER_DUPLICATE_ROWS_SQL = """
+SELECT ((SELECT count(*) FROM creditos) - (SELECT count(*) FROM (SELECT DISTINCT * FROM creditos)))::BIGINT AS n_duplicates"""
+REGISTER_DUPLICATE_KEYS_SQL = """
+SELECT ((SELECT count(*) FROM creditos) - (SELECT count(*) FROM (SELECT DISTINCT numeroCredito FROM creditos)))::BIGINT AS n_duplicates"""
+REGISTER_KEY_CONFLICTS_SQL = """
+WITH v AS (SELECT *, count(*) AS c FROM creditos WHERE numeroCredito IS NOT NULL GROUP BY ALL)
+SELECT numeroCredito, sum(c)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions, count(DISTINCT source_file)::BIGINT AS n_files
+FROM v GROUP BY numeroCredito HAVING count(*) >= 2"""
+
+REGISTER_AGES_SQL = "WITH " + _AGE + "\nSELECT numeroCredito, source_file, fechaNacimiento, age FROM aged"
+
+SCORED_REGISTER_SQL = "WITH" + _SCORED + """
+SELECT numeroCredito, source_file, age, risk_score, late_payment_ratio, payment_coverage_ratio,
+       outstanding_balance_ratio, collection_activity_count FROM scored"""
+
+UNMATCHED_SCORED_LOANS_SQL = "WITH" + _scores() + """
+SELECT credito, risk_score FROM scores s
+WHERE credito IS NULL OR NOT EXISTS (SELECT 1 FROM creditos c WHERE c.numeroCredito = s.credito)"""
+
+UNSCORED_REGISTER_ROWS_SQL = "WITH" + _scores() + """
+SELECT numeroCredito, source_file FROM creditos c
+WHERE numeroCredito IS NULL OR NOT EXISTS (SELECT 1 FROM scores s WHERE s.credito = c.numeroCredito)"""
+
+SCORE_HISTOGRAM_SQL = "WITH" + _scores() + """, r AS (
+  SELECT CASE WHEN min(risk_score) = max(risk_score) THEN min(risk_score) - 0.5 ELSE min(risk_score) END AS lo,
+         CASE WHEN min(risk_score) = max(risk_score) THEN max(risk_score) + 0.5 ELSE max(risk_score) END AS hi
+  FROM scores
+), e AS (SELECT range::INTEGER AS b, lo, hi, (hi - lo) / 20 AS step FROM r, range(1, 21)),
+edges AS (SELECT b, (b - 1) * step + lo AS lower, CASE WHEN b = 20 THEN hi ELSE b * step + lo END AS upper FROM e)
+SELECT b AS bin, lower, upper,
+       (SELECT count(*) FROM scores WHERE risk_score >= lower AND (risk_score < upper OR (b = 20 AND risk_score <= upper)))::BIGINT AS n
+FROM edges"""
+
+OUTLIER_SUMMARY_SQL = "WITH" + _scores() + """, q AS (
+  SELECT quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.75) AS q3 FROM scores
+), o AS (
+  SELECT risk_score, CASE WHEN risk_score < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+  FROM scores, q WHERE risk_score < q1 - 1.5 * (q3 - q1) OR risk_score > q3 + 1.5 * (q3 - q1)
+)
+SELECT side, count(*)::BIGINT AS n, avg(risk_score) AS mean, stddev_samp(risk_score) AS std, min(risk_score) AS min,
+       quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.5) AS median, quantile_cont(risk_score, 0.75) AS q3,
+       max(risk_score) AS max
+FROM o GROUP BY side"""
+
+SEGMENT_MEMBERS_SQL = "WITH" + _SCORED + """
+SELECT numeroCredito, source_file, age, ocupacion, risk_score FROM scored
+WHERE ocupacion IN ('DOMICILIARIO', 'MOTOTAXISTA') AND age BETWEEN 18 AND 29"""
+
+SEGMENT_PERFORMANCE_SQL = "WITH" + _SCORED + """, seg AS (
+  SELECT * FROM scored WHERE ocupacion IN ('DOMICILIARIO', 'MOTOTAXISTA') AND age BETWEEN 18 AND 29
+), a AS (
+  SELECT count(*) AS n, avg(risk_score) AS s0, avg(late_payment_ratio) AS s1, avg(payment_coverage_ratio) AS s2,
+         avg(outstanding_balance_ratio) AS s3, avg(collection_activity_count) AS s4 FROM seg
+), o AS (
+  SELECT avg(risk_score) AS o0, avg(late_payment_ratio) AS o1, avg(payment_coverage_ratio) AS o2,
+         avg(outstanding_balance_ratio) AS o3, avg(collection_activity_count) AS o4 FROM scores
+)
+SELECT * FROM (
+  SELECT 'risk_score' AS metric, s0 AS segment_avg, o0 AS overall_avg, n::BIGINT AS n_segment FROM a, o
+  UNION ALL SELECT 'late_payment_ratio', s1, o1, n::BIGINT FROM a, o
+  UNION ALL SELECT 'payment_coverage_ratio', s2, o2, n::BIGINT FROM a, o
+  UNION ALL SELECT 'outstanding_balance_ratio', s3, o3, n::BIGINT FROM a, o
+  UNION ALL SELECT 'collection_activity_count', s4, o4, n::BIGINT FROM a, o
+) WHERE n_segment > 0"""
+
+INGEST_REPORT_SQL = f"""
+WITH l AS (
+  SELECT source_file, count(*) AS ledger_rows,
+         count(*) FILTER (WHERE categoriaProductoCrediticio = 'MOTOS') AS motos_rows,
+         count(DISTINCT CASE WHEN categoriaProductoCrediticio = 'MOTOS' THEN coalesce(credito, '\x00null') END) AS loans_scored
+  FROM cuotas GROUP BY source_file
+), r AS (
+  SELECT source_file, count(*) AS register_rows, count({_date('fechaNacimiento')}) AS birth_dates_valid
+  FROM creditos GROUP BY source_file
+), j AS (
+  SELECT c.source_file, list_contains(c.hojas, 'ListadoCreditos') AS has_reg,
+         coalesce(ledger_rows, 0) AS ledger_rows, coalesce(motos_rows, 0) AS motos_rows, coalesce(loans_scored, 0) AS loans_scored,
+         CASE WHEN list_contains(c.hojas, 'ListadoCreditos') THEN coalesce(register_rows, 0) ELSE 0 END AS register_rows,
+         CASE WHEN list_contains(c.hojas, 'ListadoCreditos') THEN coalesce(birth_dates_valid, 0) ELSE 0 END AS birth_dates_valid
+  FROM cargas c LEFT JOIN l ON c.source_file = l.source_file LEFT JOIN r ON c.source_file = r.source_file
+), u AS (
+  SELECT source_file, 'ledger_rows' AS "check", ledger_rows AS n FROM j
+  UNION ALL SELECT source_file, 'motos_rows', motos_rows FROM j
+  UNION ALL SELECT source_file, 'loans_scored', loans_scored FROM j
+  UNION ALL SELECT source_file, 'register_rows', register_rows FROM j
+  UNION ALL SELECT source_file, 'birth_dates_valid', birth_dates_valid FROM j
+)
+SELECT source_file, "check", CASE WHEN n > 0 THEN 'ok' ELSE 'fail' END AS status, n::BIGINT AS n FROM u"""
+
+INCREMENTAL_RISK_SCORES_SQL = RISK_SCORES_SQL.replace(
+    "FROM cuotas WHERE categoriaProductoCrediticio = 'MOTOS'",
+    "FROM cuotas WHERE categoriaProductoCrediticio = 'MOTOS' AND source_file IN (SELECT source_file FROM cargas)",
+)
+
+DESCRIBE_REGISTER_NUMERIC_SQL = "WITH " + _AGE + ", long AS (\n  " + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {_q(c)}::DOUBLE AS v FROM aged"
+    for c in ("personasACargo", "ingresosMensuales", "puntajeBuro", "montoFinanciado", "plazoMeses", "tasaMensual", "cuotaInicial", "cilindraje", "age")
+) + """
+)
+SELECT "column", count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM long GROUP BY 1"""
+
+
 # Query name → reference SQL.
 ORACLE_SQL = {
     "risk_components": RISK_COMPONENTS_SQL,
@@ -188,4 +385,26 @@ ORACLE_SQL = {
     "risk_scores_per_workbook": RISK_SCORES_PER_WORKBOOK_SQL,
     "streaming_risk_components": RISK_COMPONENTS_SQL,
     "streaming_risk_scores": RISK_SCORES_SQL,
+    "incremental_risk_scores": INCREMENTAL_RISK_SCORES_SQL,
+    "ledger_coercion_report": LEDGER_COERCION_REPORT_SQL,
+    "workbook_coercion_report": WORKBOOK_COERCION_REPORT_SQL,
+    "grace_period_sensitivity": GRACE_PERIOD_SENSITIVITY_SQL,
+    "ledger_missing_values": LEDGER_MISSING_VALUES_SQL,
+    "register_missing_values": REGISTER_MISSING_VALUES_SQL,
+    "ledger_top_values": LEDGER_TOP_VALUES_SQL,
+    "register_top_values": REGISTER_TOP_VALUES_SQL,
+    "ledger_duplicate_rows": LEDGER_DUPLICATE_ROWS_SQL,
+    "register_duplicate_rows": REGISTER_DUPLICATE_ROWS_SQL,
+    "register_duplicate_keys": REGISTER_DUPLICATE_KEYS_SQL,
+    "register_key_conflicts": REGISTER_KEY_CONFLICTS_SQL,
+    "register_ages": REGISTER_AGES_SQL,
+    "scored_register": SCORED_REGISTER_SQL,
+    "unmatched_scored_loans": UNMATCHED_SCORED_LOANS_SQL,
+    "unscored_register_rows": UNSCORED_REGISTER_ROWS_SQL,
+    "score_histogram": SCORE_HISTOGRAM_SQL,
+    "outlier_summary": OUTLIER_SUMMARY_SQL,
+    "segment_members": SEGMENT_MEMBERS_SQL,
+    "segment_performance": SEGMENT_PERFORMANCE_SQL,
+    "ingest_report": INGEST_REPORT_SQL,
+    "describe_register_numeric": DESCRIBE_REGISTER_NUMERIC_SQL,
 }
