@@ -372,6 +372,180 @@ SELECT "column", count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS st
 FROM long GROUP BY 1"""
 
 
+NUMERIC_FEATURES = (
+    "personasACargo", "ingresosMensuales", "puntajeBuro", "montoFinanciado", "plazoMeses", "tasaMensual",
+    "cuotaInicial", "cilindraje", "licenciaConduccion", "clienteNuevo", "age",
+)
+BOOLEAN_FEATURES = ("licenciaConduccion", "clienteNuevo")
+TEXT_FEATURES = (
+    "genero", "estadoCivil", "nivelEducativo", "ocupacion", "tipoVivienda", "ciudad", "departamento",
+    "marcaMoto", "canalVenta", "concesionario",
+)
+
+
+def _num_value(c: str) -> str:
+    return f"{_q(c)}::INTEGER::DOUBLE" if c in BOOLEAN_FEATURES else f"{_q(c)}::DOUBLE"
+
+
+_FEATURES = _SCORED + """, num_long AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {_num_value(c)} AS v, {'TRUE' if c in BOOLEAN_FEATURES else 'FALSE'} AS is_bool, numeroCredito, "
+    "risk_score, late_payment_ratio, payment_coverage_ratio, outstanding_balance_ratio, collection_activity_count FROM scored"
+    for c in NUMERIC_FEATURES
+) + """
+), text_long AS (
+  """ + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {_q(c)} AS t, numeroCredito, "
+    "risk_score, late_payment_ratio, payment_coverage_ratio, outstanding_balance_ratio, collection_activity_count FROM scored"
+    for c in TEXT_FEATURES
+) + """
+), medians AS (SELECT feature, quantile_cont(v, 0.5) AS fill FROM num_long GROUP BY feature),
+mode_counts AS (
+  SELECT feature, t, row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, t) AS rn
+  FROM text_long WHERE t IS NOT NULL GROUP BY feature, t
+), text_features AS (SELECT DISTINCT feature FROM text_long),
+modes AS (
+  SELECT f.feature, coalesce(m.t, 'Unknown') AS fill FROM text_features f LEFT JOIN mode_counts m ON f.feature = m.feature AND m.rn = 1
+), num_filled AS (
+  SELECT n.*, coalesce(v, fill) AS fv,
+         CASE WHEN is_bool AND coalesce(v, fill) = 1 THEN 'true' WHEN is_bool AND coalesce(v, fill) = 0 THEN 'false'
+              WHEN coalesce(v, fill) = floor(coalesce(v, fill)) THEN coalesce(v, fill)::BIGINT::VARCHAR
+              ELSE coalesce(v, fill)::VARCHAR END AS level
+  FROM num_long n JOIN medians USING (feature)
+), text_filled AS (
+  SELECT t.*, coalesce(t.t, fill) AS level FROM text_long t JOIN modes USING (feature)
+), filled AS (
+  SELECT feature, 'numeric' AS kind, level, fv, numeroCredito, risk_score, late_payment_ratio, payment_coverage_ratio,
+         outstanding_balance_ratio, collection_activity_count FROM num_filled
+  UNION ALL
+  SELECT feature, 'text', level, NULL, numeroCredito, risk_score, late_payment_ratio, payment_coverage_ratio,
+         outstanding_balance_ratio, collection_activity_count FROM text_filled
+), kinds AS (
+  SELECT feature, kind, count(DISTINCT coalesce(fv::VARCHAR, level))::BIGINT AS n_distinct,
+         kind = 'text' OR count(DISTINCT coalesce(fv::VARCHAR, level)) < 20 AS is_discrete
+  FROM filled WHERE fv IS NOT NULL OR kind = 'text' GROUP BY feature, kind
+), tested AS (SELECT feature FROM kinds WHERE is_discrete AND n_distinct BETWEEN 2 AND 50),
+edges AS (
+  SELECT quantile_cont(risk_score, 0.0) AS e0, quantile_cont(risk_score, 1.0 / 3) AS e1,
+         quantile_cont(risk_score, 2.0 / 3) AS e2, quantile_cont(risk_score, 1.0) AS e3 FROM scored
+), kept AS (
+  SELECT list_filter([e0, CASE WHEN e1 - e0 > 1e-8 THEN e1 END, CASE WHEN e2 - e1 > 1e-8 THEN e2 END,
+                      CASE WHEN e3 - e2 > 1e-8 THEN e3 END], lambda x: x IS NOT NULL) AS k FROM edges
+), interior AS (SELECT k[2:len(k) - 1] AS inner_edges FROM kept),
+binned AS (
+  SELECT filled.*, len(list_filter(inner_edges, lambda e: e <= risk_score))::INTEGER AS score_bin FROM filled, interior
+)"""
+
+IMPUTATION_VALUES_SQL = "WITH" + _FEATURES + """
+SELECT feature, 'numeric' AS kind, fill AS fill_numeric, NULL::VARCHAR AS fill_text FROM medians
+UNION ALL SELECT feature, 'text', NULL::DOUBLE, fill FROM modes"""
+
+FEATURE_KINDS_SQL = "WITH" + _FEATURES + """
+SELECT f.feature, f.kind, coalesce(k.n_distinct, 0)::BIGINT AS n_distinct, coalesce(k.is_discrete, TRUE) AS is_discrete
+FROM (SELECT DISTINCT feature, kind FROM filled) f LEFT JOIN kinds k USING (feature, kind)"""
+
+SCORE_QUANTILE_BINS_SQL = "WITH" + _FEATURES + """
+SELECT DISTINCT numeroCredito AS credito, risk_score, len(list_filter(inner_edges, lambda e: e <= risk_score))::INTEGER AS score_bin
+FROM scored, interior"""
+
+CORRELATION_RANKING_SQL = "WITH" + _FEATURES + """, r AS (
+  SELECT feature, covar_samp(fv, risk_score) / (stddev_samp(fv) * stddev_samp(risk_score)) AS pearson
+  FROM num_filled GROUP BY feature HAVING stddev_samp(fv) > 0 AND stddev_samp(risk_score) > 0
+)
+SELECT row_number() OVER (ORDER BY abs(pearson) DESC, feature)::INTEGER AS rank, feature, pearson FROM r"""
+
+LEVEL_SCORE_MEANS_SQL = "WITH" + _FEATURES + """
+SELECT feature, level, count(*)::BIGINT AS n, avg(risk_score) AS mean_risk_score, avg(late_payment_ratio) AS mean_late_payment_ratio,
+       avg(payment_coverage_ratio) AS mean_payment_coverage_ratio, avg(outstanding_balance_ratio) AS mean_outstanding_balance_ratio,
+       avg(collection_activity_count) AS mean_collection_activity_count
+FROM filled WHERE feature IN (SELECT feature FROM kinds WHERE is_discrete) GROUP BY feature, level"""
+
+CONTINGENCY_TABLE_SQL = "WITH" + _FEATURES + """, c AS (
+  SELECT feature, level, score_bin, count(*) AS n FROM binned WHERE feature IN (SELECT feature FROM tested) GROUP BY ALL
+), levels AS (SELECT DISTINCT feature, level FROM c), bins AS (SELECT DISTINCT score_bin FROM c)
+SELECT l.feature, l.level, b.score_bin, coalesce(c.n, 0)::BIGINT AS n
+FROM levels l CROSS JOIN bins b LEFT JOIN c ON c.feature = l.feature AND c.level = l.level AND c.score_bin = b.score_bin"""
+
+GROUPED_BOX_STATS_SQL = "WITH" + _FEATURES + """, q AS (
+  SELECT feature, level, count(*) AS n, quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.5) AS median,
+         quantile_cont(risk_score, 0.75) AS q3
+  FROM filled WHERE feature IN (SELECT feature FROM tested) GROUP BY feature, level
+), w AS (
+  SELECT q.feature, q.level, q.n, q.q1, q.median, q.q3,
+         min(f.risk_score) FILTER (WHERE f.risk_score >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+         max(f.risk_score) FILTER (WHERE f.risk_score <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+         count(*) FILTER (WHERE f.risk_score < q.q1 - 1.5 * (q.q3 - q.q1) OR f.risk_score > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_fliers
+  FROM q JOIN filled f ON f.feature = q.feature AND f.level = q.level
+  GROUP BY q.feature, q.level, q.n, q.q1, q.median, q.q3
+)
+SELECT feature, level, row_number() OVER (PARTITION BY feature ORDER BY median, level)::INTEGER AS position, n::BIGINT AS n,
+       q1, median, q3, whisker_low, whisker_high, n_fliers::BIGINT AS n_fliers FROM w"""
+
+ORDINAL_CODES_SQL = "WITH" + _FEATURES + """
+SELECT feature, level, (row_number() OVER (PARTITION BY feature ORDER BY level) - 1)::INTEGER AS code
+FROM (SELECT DISTINCT feature, level FROM text_filled)"""
+
+MI_DISCRETE_SQL = "WITH" + _FEATURES + """, raw_distinct AS (
+  SELECT feature, count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS nd FROM num_long GROUP BY feature
+), discrete AS (
+  SELECT feature FROM raw_distinct WHERE nd < 20 UNION ALL SELECT DISTINCT feature FROM text_long
+), j AS (
+  SELECT feature, level, score_bin, count(*) AS nxy FROM binned
+  WHERE feature IN (SELECT feature FROM discrete) AND (fv IS NOT NULL OR kind = 'text') GROUP BY ALL
+), m AS (
+  SELECT j.*, sum(nxy) OVER (PARTITION BY feature, level) AS nx, sum(nxy) OVER (PARTITION BY feature, score_bin) AS ny,
+         sum(nxy) OVER (PARTITION BY feature) AS n FROM j
+)
+SELECT feature, greatest(sum(nxy / n * ln(nxy * n / (nx * ny))), 0.0) AS mi FROM m GROUP BY feature"""
+
+SCORE_SCENARIOS_SQL = """
+WITH lines AS (
+  SELECT credito, row_seq,
+         """ + _date("fechaEsperadaPago") + """ AS due, """ + _date("fechaPagoRecibido") + """ AS paid,
+         """ + _amount("cuotaEsperada") + """ AS amount_due, """ + _amount("totalTrans") + """ AS amount_paid,
+         """ + _amount("saldoCapitalActual") + """ AS balance, """ + _amount("totalDesembolso") + """ AS principal,
+         """ + _amount("cobranzaTrans") + """ AS collection
+  FROM cuotas WHERE categoriaProductoCrediticio = 'MOTOS'
+), state AS (
+  SELECT e.escenario_id, credito, count(due) AS n_due,
+         count(*) FILTER (WHERE paid > due + to_days(e.diasGracia)) AS n_late,
+         sum(coalesce(amount_paid, 0)) AS sum_paid, sum(coalesce(amount_due, 0)) AS sum_due,
+         arg_max(balance, row_seq) FILTER (WHERE balance IS NOT NULL) AS last_balance,
+         arg_min(principal, row_seq) FILTER (WHERE principal IS NOT NULL) AS first_principal,
+         count(*) FILTER (WHERE collection > 0) AS n_collection
+  FROM lines, escenarios e GROUP BY e.escenario_id, credito
+), c AS (
+  SELECT escenario_id, credito,
+         CASE WHEN n_due = 0 THEN 0.0 ELSE n_late::DOUBLE / n_due END AS l,
+         CASE WHEN sum_due = 0 THEN 1.0 ELSE sum_paid / sum_due END AS cv,
+         CASE WHEN last_balance IS NULL OR first_principal IS NULL OR first_principal = 0 THEN 0.0 ELSE last_balance / first_principal END AS b,
+         n_collection::DOUBLE AS k
+  FROM state
+), mm AS (
+  SELECT escenario_id, min(l) l0, max(l) l1, min(cv) c0, max(cv) c1, min(b) b0, max(b) b1, min(k) k0, max(k) k1 FROM c GROUP BY escenario_id
+), scen_scores AS (
+  SELECT c.escenario_id, credito,
+         e.pesoMora * (CASE WHEN l1 > l0 THEN (l - l0) / (l1 - l0) ELSE 0 END)
+       + e.pesoCobertura * (1 - CASE WHEN c1 > c0 THEN (cv - c0) / (c1 - c0) ELSE 0 END)
+       + e.pesoSaldo * (CASE WHEN b1 > b0 THEN (b - b0) / (b1 - b0) ELSE 0 END)
+       + e.pesoCobranza * (CASE WHEN k1 > k0 THEN (k - k0) / (k1 - k0) ELSE 0 END) AS risk_score,
+         l AS late_payment_ratio
+  FROM c JOIN mm USING (escenario_id) JOIN escenarios e USING (escenario_id)
+)"""
+
+SCORE_SCENARIOS_ONLY_SQL = SCORE_SCENARIOS_SQL + "\nSELECT escenario_id, credito, risk_score, late_payment_ratio FROM scen_scores"
+
+SCENARIO_SUMMARY_SQL = SCORE_SCENARIOS_SQL + """, q AS (
+  SELECT escenario_id, count(*) AS n_loans, avg(risk_score) AS mean, min(risk_score) AS min, max(risk_score) AS max,
+         quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.75) AS q3
+  FROM scen_scores GROUP BY escenario_id
+)
+SELECT q.escenario_id, n_loans::BIGINT AS n_loans, mean, min, max,
+       count(*) FILTER (WHERE risk_score < q1 - 1.5 * (q3 - q1))::BIGINT AS n_low,
+       count(*) FILTER (WHERE risk_score > q3 + 1.5 * (q3 - q1))::BIGINT AS n_high
+FROM q JOIN scen_scores s USING (escenario_id) GROUP BY ALL"""
+
+
 # Query name → reference SQL.
 ORACLE_SQL = {
     "risk_components": RISK_COMPONENTS_SQL,
@@ -407,4 +581,15 @@ ORACLE_SQL = {
     "segment_performance": SEGMENT_PERFORMANCE_SQL,
     "ingest_report": INGEST_REPORT_SQL,
     "describe_register_numeric": DESCRIBE_REGISTER_NUMERIC_SQL,
+    "imputation_values": IMPUTATION_VALUES_SQL,
+    "feature_kinds": FEATURE_KINDS_SQL,
+    "score_quantile_bins": SCORE_QUANTILE_BINS_SQL,
+    "correlation_ranking": CORRELATION_RANKING_SQL,
+    "level_score_means": LEVEL_SCORE_MEANS_SQL,
+    "contingency_table": CONTINGENCY_TABLE_SQL,
+    "grouped_box_stats": GROUPED_BOX_STATS_SQL,
+    "ordinal_codes": ORDINAL_CODES_SQL,
+    "mi_discrete": MI_DISCRETE_SQL,
+    "score_scenarios": SCORE_SCENARIOS_ONLY_SQL,
+    "scenario_summary": SCENARIO_SUMMARY_SQL,
 }
