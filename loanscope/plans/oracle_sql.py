@@ -184,9 +184,16 @@ LEDGER_TEXT_COLUMNS = tuple(c for c in LEDGER_COLUMNS if c not in ("row_seq", "n
 REGISTER_COLUMNS = (
     "numeroCredito", "source_file", "nombreCliente", "fechaNacimiento", "genero", "estadoCivil", "personasACargo",
     "nivelEducativo", "ocupacion", "tipoVivienda", "ciudad", "departamento", "ingresosMensuales", "puntajeBuro",
-    "montoFinanciado", "cuotaInicial", "tasaMensual", "plazoMeses", "marcaMoto", "cilindraje", "canalVenta",
+    "montoFinanciado", "plazoMeses", "tasaMensual", "cuotaInicial", "marcaMoto", "cilindraje", "canalVenta",
     "concesionario", "fechaSolicitud", "licenciaConduccion", "clienteNuevo",
 )
+# Spark SQL type names of the register columns that are not text.
+REGISTER_TYPES = {
+    "personasACargo": "int", "ingresosMensuales": "double", "puntajeBuro": "int", "montoFinanciado": "double",
+    "plazoMeses": "int", "tasaMensual": "double", "cuotaInicial": "double", "cilindraje": "int",
+    "fechaSolicitud": "timestamp_ntz", "licenciaConduccion": "boolean", "clienteNuevo": "boolean",
+}
+LEDGER_TYPES = {"row_seq": "bigint", "numeroCuota": "int"}
 REGISTER_TEXT_COLUMNS = (
     "numeroCredito", "source_file", "nombreCliente", "fechaNacimiento", "genero", "estadoCivil", "nivelEducativo",
     "ocupacion", "tipoVivienda", "ciudad", "departamento", "marcaMoto", "canalVenta", "concesionario",
@@ -546,6 +553,105 @@ SELECT q.escenario_id, n_loans::BIGINT AS n_loans, mean, min, max,
 FROM q JOIN scen_scores s USING (escenario_id) GROUP BY ALL"""
 
 
+def _profile(table: str, cols, types, extra_from: str = "") -> str:
+    src = extra_from or table
+    unions = "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", '{types.get(c, 'string')}' AS type, count(DISTINCT {_q(c)})::BIGINT AS n_distinct, "
+        f"count(*) FILTER (WHERE {_q(c)} IS NULL)::BIGINT AS n_missing, 100.0 * count(*) FILTER (WHERE {_q(c)} IS NULL) / count(*) AS pct_missing FROM {src}"
+        for c in cols
+    )
+    return unions
+
+
+LEDGER_COLUMN_PROFILE_SQL = _profile("cuotas", LEDGER_COLUMNS, LEDGER_TYPES)
+REGISTER_COLUMN_PROFILE_SQL = "WITH " + _AGE + "\n" + _profile("aged", REGISTER_COLUMNS + ("age",), {**REGISTER_TYPES, "age": "bigint"}, "aged")
+
+REGISTER_OVERVIEW_SQL = "\nUNION ALL ".join(
+    f"SELECT {i + 1}::INTEGER AS position, '{c}' AS \"column\", '{REGISTER_TYPES.get(c, 'string')}' AS type, "
+    f"(SELECT count(*) FROM creditos)::BIGINT AS n_rows, {len(REGISTER_COLUMNS)}::INTEGER AS n_columns"
+    for i, c in enumerate(REGISTER_COLUMNS)
+)
+
+_DETAILS = """
+SELECT side, c.numeroCredito, c.source_file, c.nombreCliente, s.risk_score, s.late_payment_ratio, s.payment_coverage_ratio,
+       s.outstanding_balance_ratio, s.collection_activity_count
+FROM o JOIN scores s ON o.credito = s.credito JOIN creditos c ON c.numeroCredito = s.credito"""
+
+OUTLIER_DETAILS_EXPORT_SQL = "WITH" + _scores() + """, q AS (
+  SELECT quantile_cont(risk_score, 0.25) AS q1, quantile_cont(risk_score, 0.75) AS q3 FROM scores
+), o AS (
+  SELECT credito, CASE WHEN risk_score < q1 - 1.5 * (q3 - q1) THEN 'low' ELSE 'high' END AS side
+  FROM scores, q WHERE risk_score < q1 - 1.5 * (q3 - q1) OR risk_score > q3 + 1.5 * (q3 - q1)
+)""" + _DETAILS
+
+OUTLIER_DETAILS_ZSCORE_SQL = "WITH" + _scores() + """, m AS (
+  SELECT avg(risk_score) AS mu, stddev_samp(risk_score) AS sd FROM scores
+), o AS (
+  SELECT credito, CASE WHEN risk_score < mu - 3 * sd THEN 'low' ELSE 'high' END AS side
+  FROM scores, m WHERE sd > 0 AND (risk_score < mu - 3 * sd OR risk_score > mu + 3 * sd)
+)""" + _DETAILS
+
+SCORE_DENSITY_SQL = "WITH" + _scores() + """, st AS (
+  SELECT count(*) AS n, stddev_samp(risk_score) AS sd, min(risk_score) AS mn, max(risk_score) AS mx FROM scores
+), g AS (
+  SELECT range::INTEGER AS point, mn + range * (mx - mn) / 199 AS x, sd * pow(n, -0.2) AS h, n FROM st, range(0, 200) WHERE sd > 0
+)
+SELECT point, x, sum(exp(-0.5 * ((x - risk_score) / h) * ((x - risk_score) / h))) / sqrt(2 * pi()) / (n * h) AS density
+FROM g, scores GROUP BY point, x, h, n"""
+
+INSIGHT_FEATURE_MATRIX_SQL = "WITH" + _FEATURES + """
+SELECT numeroCredito, feature, fv AS value_num, NULL::VARCHAR AS value_text, risk_score FROM num_filled
+UNION ALL SELECT numeroCredito, feature, NULL::DOUBLE, level, risk_score FROM text_filled"""
+
+LINEAR_TREND_SQL = CORRELATION_RANKING_SQL.replace(
+    "SELECT row_number() OVER (ORDER BY abs(pearson) DESC, feature)::INTEGER AS rank, feature, pearson FROM r",
+    """, fit AS (
+  SELECT feature, regr_slope(risk_score, fv) AS slope, regr_intercept(risk_score, fv) AS intercept, regr_count(risk_score, fv) AS n,
+         regr_avgx(risk_score, fv) AS mx, regr_sxx(risk_score, fv) AS sxx, regr_syy(risk_score, fv) AS syy, regr_sxy(risk_score, fv) AS sxy,
+         min(fv) AS lo, max(fv) AS hi
+  FROM num_filled WHERE feature IN (SELECT feature FROM r) GROUP BY feature
+), g AS (
+  SELECT fit.*, range::INTEGER AS point, lo + range * (hi - lo) / 99.0 AS x FROM fit, range(0, 100)
+), b AS (
+  SELECT *, intercept + slope * x AS fit_y,
+         1.96 * sqrt(greatest(syy - sxy * sxy / sxx, 0) / (n - 2)) * sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) AS half FROM g
+)
+SELECT feature, point, x, slope, intercept, fit_y AS fit, fit_y - half AS ci_low, fit_y + half AS ci_high FROM b""",
+)
+
+CRAMERS_V_SQL = CONTINGENCY_TABLE_SQL.replace(
+    "SELECT l.feature, l.level, b.score_bin, coalesce(c.n, 0)::BIGINT AS n\nFROM levels l CROSS JOIN bins b LEFT JOIN c ON c.feature = l.feature AND c.level = l.level AND c.score_bin = b.score_bin",
+    """, t AS (
+  SELECT l.feature, l.level, b.score_bin, coalesce(c.n, 0) AS n
+  FROM levels l CROSS JOIN bins b LEFT JOIN c ON c.feature = l.feature AND c.level = l.level AND c.score_bin = b.score_bin
+), e AS (
+  SELECT t.*, sum(n) OVER (PARTITION BY feature, level) AS rt, sum(n) OVER (PARTITION BY feature, score_bin) AS ct,
+         sum(n) OVER (PARTITION BY feature) AS tot FROM t
+), sh AS (SELECT feature, count(DISTINCT level) AS r, count(DISTINCT score_bin) AS k, max(tot) AS n FROM e GROUP BY feature),
+x AS (
+  SELECT e.feature, sum(pow(CASE WHEN (sh.r - 1) * (sh.k - 1) = 1 THEN greatest(abs(e.n - rt * ct / tot) - 0.5, 0)
+                                  ELSE abs(e.n - rt * ct / tot) END, 2) / (rt * ct / tot)) AS chi2
+  FROM e JOIN sh USING (feature) GROUP BY e.feature
+), v AS (
+  SELECT x.feature, sh.r, sh.k, sh.n, greatest(0, chi2 / sh.n - (sh.r - 1) * (sh.k - 1) / (sh.n - 1)) AS phi2,
+         sh.r - (sh.r - 1) * (sh.r - 1) / (sh.n - 1) AS r2, sh.k - (sh.k - 1) * (sh.k - 1) / (sh.n - 1) AS k2
+  FROM x JOIN sh USING (feature) WHERE sh.r >= 2 AND sh.k >= 2
+)
+SELECT feature, CASE WHEN n = 0 OR r = 1 OR k = 1 OR r2 < 1 OR k2 < 1 THEN 0.0 WHEN least(r2 - 1, k2 - 1) = 0 THEN NULL
+                     ELSE sqrt(phi2 / least(r2 - 1, k2 - 1)) END AS cramers_v FROM v""",
+)
+
+SEGMENT_VARIABLES_SQL = "WITH" + _SCORED + ", nd AS (\n  " + "\n  UNION ALL ".join(
+    f"SELECT '{c}' AS variable, {i} AS o, {'0' if c in REGISTER_TYPES else '-1'} AS needs, count(DISTINCT {_q(c)}) AS n FROM scored"
+    for i, c in enumerate(REGISTER_COLUMNS) if c != "numeroCredito"
+) + """
+), kept AS (
+  SELECT 'age' AS variable, -1 AS o, 'range' AS kind
+  UNION ALL SELECT variable, o, 'levels' FROM nd WHERE needs = -1 OR n < 20
+)
+SELECT row_number() OVER (ORDER BY o)::INTEGER AS position, variable, kind FROM kept"""
+
+
 # Query name → reference SQL.
 ORACLE_SQL = {
     "risk_components": RISK_COMPONENTS_SQL,
@@ -592,4 +698,14 @@ ORACLE_SQL = {
     "mi_discrete": MI_DISCRETE_SQL,
     "score_scenarios": SCORE_SCENARIOS_ONLY_SQL,
     "scenario_summary": SCENARIO_SUMMARY_SQL,
+    "ledger_column_profile": LEDGER_COLUMN_PROFILE_SQL,
+    "register_column_profile": REGISTER_COLUMN_PROFILE_SQL,
+    "register_overview": REGISTER_OVERVIEW_SQL,
+    "outlier_details_export": OUTLIER_DETAILS_EXPORT_SQL,
+    "outlier_details_zscore": OUTLIER_DETAILS_ZSCORE_SQL,
+    "score_density": SCORE_DENSITY_SQL,
+    "insight_feature_matrix": INSIGHT_FEATURE_MATRIX_SQL,
+    "linear_trend": LINEAR_TREND_SQL,
+    "cramers_v": CRAMERS_V_SQL,
+    "segment_variables": SEGMENT_VARIABLES_SQL,
 }
