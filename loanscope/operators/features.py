@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField,
 
 from loanscope.functions.parsing import numeric_level_text
 from loanscope.functions.stats import exact_quantiles
+from loanscope.operators.ordering import positions_within
 from loanscope.operators.scoring import COMPONENTS
 
 # Register features judged against the risk score, in register order, then age.
@@ -145,8 +146,8 @@ def test_features(kinds: DataFrame, max_levels: int | None = MAX_LEVELS) -> Data
 def ordinal_codes(filled: DataFrame) -> DataFrame:
     """``(feature, level, code)``: text levels sorted by code point, coded 0..k-1."""
     levels = filled.where(F.col("kind") == "text").select("feature", F.col("value_text").alias("level")).distinct()
-    w = Window.partitionBy("feature").orderBy("level")
-    return levels.select("feature", "level", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    ranked = positions_within(levels, ["feature"], ["level"], out="_pos")
+    return ranked.select("feature", "level", (F.col("_pos") - 1).cast("int").alias("code"))
 
 
 def raw_distinct_with_null(long: DataFrame) -> DataFrame:

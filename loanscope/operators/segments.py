@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from loanscope.functions.parsing import level_text
+from loanscope.operators.ordering import positions_within
 from loanscope.operators.scoring import COMPONENTS
 
 METRICS = ("risk_score",) + COMPONENTS
@@ -96,11 +97,10 @@ def segment_domains(scored: DataFrame, variables: Sequence[str], age: str = "age
     levels = [v for v in variables if v != age]
     entries = F.array(*[F.struct(F.lit(v).alias("variable"), level_text(v, scored.schema[v].dataType).alias("level")) for v in levels])
     distinct = scored.select(F.inline(entries)).where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("variable").orderBy("level")
-    ranked = distinct.select(
+    ranked = positions_within(distinct, ["variable"], ["level"], out="_pos").select(
         "variable",
         "level",
-        F.row_number().over(w).cast("int").alias("position"),
+        F.col("_pos").cast("int").alias("position"),
         F.lit(None).cast("bigint").alias("min"),
         F.lit(None).cast("bigint").alias("max"),
     )

@@ -652,6 +652,28 @@ SEGMENT_VARIABLES_SQL = "WITH" + _SCORED + ", nd AS (\n  " + "\n  UNION ALL ".jo
 SELECT row_number() OVER (ORDER BY o)::INTEGER AS position, variable, kind FROM kept"""
 
 
+def _level_sql(c: str) -> str:
+    t = REGISTER_TYPES.get(c, "string")
+    if t == "boolean":
+        return f"CASE WHEN {_q(c)} THEN 'true' WHEN NOT {_q(c)} THEN 'false' END"
+    if t == "double":
+        return f"CASE WHEN {_q(c)} = floor({_q(c)}) THEN {_q(c)}::BIGINT::VARCHAR ELSE {_q(c)}::VARCHAR END"
+    if t == "timestamp_ntz":
+        return f"strftime({_q(c)}, '%Y-%m-%d %H:%M:%S')"
+    return f"{_q(c)}::VARCHAR"
+
+
+SEGMENT_DOMAINS_SQL = SEGMENT_VARIABLES_SQL.replace(
+    "SELECT row_number() OVER (ORDER BY o)::INTEGER AS position, variable, kind FROM kept",
+    """, lv AS (
+  """ + "\n  UNION ALL ".join(f"SELECT DISTINCT '{c}' AS variable, {_level_sql(c)} AS level FROM scored" for c in REGISTER_COLUMNS if c != "numeroCredito") + """
+)
+SELECT variable, level, row_number() OVER (PARTITION BY variable ORDER BY level)::INTEGER AS position, NULL::BIGINT AS min, NULL::BIGINT AS max
+FROM lv WHERE level IS NOT NULL AND variable IN (SELECT variable FROM kept)
+UNION ALL SELECT 'age', NULL, NULL, min(age)::BIGINT, max(age)::BIGINT FROM scored""",
+)
+
+
 # Query name → reference SQL.
 ORACLE_SQL = {
     "risk_components": RISK_COMPONENTS_SQL,
@@ -708,4 +730,5 @@ ORACLE_SQL = {
     "linear_trend": LINEAR_TREND_SQL,
     "cramers_v": CRAMERS_V_SQL,
     "segment_variables": SEGMENT_VARIABLES_SQL,
+    "segment_domains": SEGMENT_DOMAINS_SQL,
 }

@@ -108,3 +108,19 @@ def test_segment_performance_populations(spark, loans):
     assert seg.segment_performance(scored, scores, [seg.Constraint("region", ["nowhere"])]).count() == 0
     batch = seg.batch_segment_performance(scored, scores, {1: seg.Segment([seg.Constraint("region", ["North"])]), 2: seg.Segment([seg.Constraint("region", ["x"])])})
     assert {r["segment_id"] for r in batch.collect()} == {1}
+
+
+def test_positions_within_split_groups(spark):
+    from loanscope.operators.ordering import positions_within
+
+    # One hot group holding most rows, spread over many range partitions.
+    rows = [("hot", f"v{i:05d}") for i in range(3000)] + [("cold", f"w{i}") for i in range(7)] + [(None, "z"), (None, "a")]
+    df = spark.createDataFrame(rows, "g string, v string")
+    got = positions_within(df, ["g"], ["v"], out="pos", partitions=13).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r["g"], []).append((r["v"], r["pos"]))
+    for g, items in by.items():
+        items.sort()
+        assert [p for _, p in items] == list(range(1, len(items) + 1))
+    assert len(got) == len(rows)
