@@ -70,5 +70,8 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[str], out
     totals = numbered.where("_summary").select(*by, "_pid", F.col("_local").alias("_total"))
     w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_pid", F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))
-    rows = numbered.where(~F.col("_summary")).join(offsets, [*by, "_pid"], "inner")
-    return rows.select(*cols, (F.col("_offset") + F.col("_local")).cast("long").alias(out))
+    rows = numbered.where(~F.col("_summary")).alias("r")
+    offs = offsets.alias("o")
+    cond = [F.col("r._pid") == F.col("o._pid")] + [F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}")) for c in by]
+    joined = rows.join(offs, cond, "inner")
+    return joined.select(*[F.col(f"r.{c}") for c in cols], (F.col("o._offset") + F.col("r._local")).cast("long").alias(out))
