@@ -674,6 +674,27 @@ UNION ALL SELECT 'age', NULL, NULL, min(age)::BIGINT, max(age)::BIGINT FROM scor
 )
 
 
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT name AS "column", name IN (SELECT column_name FROM (DESCRIBE cuotas)) AS present
+FROM (VALUES ('fechaDesembolso'), ('fechaEsperadaPago'), ('fechaPagoRecibido'), ('fechaRegistro'), ('fechaTRansaccion'), ('credito'), ('reglaCobranza'), ('cuotaEsperada'), ('totalTrans'), ('saldoCapitalActual'), ('totalDesembolso'), ('cobranzaTrans'), ('categoriaProductoCrediticio')) t(name)"""
+
+COERCE_LEDGER_SQL = "SELECT " + ", ".join(
+    (_date(_q(c)) + " AS " + _q(c)) if c in DATE_COLUMNS else (_amount(_q(c)) + " AS " + _q(c)) if c in AMOUNT_COLUMNS else _q(c)
+    for c in LEDGER_COLUMNS
+) + " FROM cuotas"
+
+MI_FEATURE_MATRIX_SQL = "WITH" + _FEATURES + """, raw_distinct AS (
+  SELECT feature, count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS nd FROM num_long GROUP BY feature
+), codes AS (
+  SELECT feature, level, (row_number() OVER (PARTITION BY feature ORDER BY level) - 1)::DOUBLE AS code
+  FROM (SELECT DISTINCT feature, level FROM text_filled)
+)
+SELECT numeroCredito, n.feature, fv AS value, nd < 20 AS is_discrete, risk_score
+FROM num_filled n JOIN raw_distinct USING (feature)
+UNION ALL
+SELECT numeroCredito, t.feature, code, TRUE, risk_score FROM text_filled t JOIN codes c ON c.feature = t.feature AND c.level = t.level"""
+
+
 # Query name → reference SQL.
 ORACLE_SQL = {
     "risk_components": RISK_COMPONENTS_SQL,
@@ -731,4 +752,7 @@ ORACLE_SQL = {
     "cramers_v": CRAMERS_V_SQL,
     "segment_variables": SEGMENT_VARIABLES_SQL,
     "segment_domains": SEGMENT_DOMAINS_SQL,
+    "check_required_columns": CHECK_REQUIRED_COLUMNS_SQL,
+    "coerce_ledger": COERCE_LEDGER_SQL,
+    "mi_feature_matrix": MI_FEATURE_MATRIX_SQL,
 }
