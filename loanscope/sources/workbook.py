@@ -1,0 +1,213 @@
+"""Reading one named sheet from many ``.xlsx`` workbooks in parallel.
+
+Branch offices deliver workbooks with a payment-history sheet and usually a
+loan-register sheet. :func:`read_workbook_sheet` lists the workbooks with
+Spark's ``binaryFile`` source and decodes each one on an executor (a workbook
+is a zip of XML parts and cannot be split, so parallelism is per file). Every
+cell arrives as text, as the typing rules of :mod:`loanscope.operators.cleaning`
+expect; dates stored as serial numbers with a date format become
+``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``. Each row carries ``source_file``
+and ``row_seq``, which orders rows by workbook and then by sheet row.
+
+Convert workbooks to Parquet once and run the jobs on the Parquet tables.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from datetime import datetime, timedelta
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+# Decoding runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that display dates or times (ECMA-376, 18.8.30).
+_BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+MAX_WORKBOOKS = 1_000_000
+ROW_BITS = 32
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str | None:
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    rid = None
+    for s in wb.iter(f"{_NS}sheet"):
+        if s.get("name") == sheet:
+            rid = s.get(f"{_REL_NS}id")
+    if rid is None:
+        return None
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    for r in rels.iter(f"{_PKG_REL_NS}Relationship"):
+        if r.get("Id") == rid:
+            target = r.get("Target").lstrip("/")
+            return target if target.startswith("xl/") else f"xl/{target}"
+    return None
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+    return ["".join(t.text or "" for t in si.iter(f"{_NS}t")) for si in root.iter(f"{_NS}si")]
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    custom = set()
+    numfmts = root.find(f"{_NS}numFmts")
+    if numfmts is not None:
+        for nf in numfmts:
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", nf.get("formatCode", "")).lower()
+            if any(ch in code for ch in "dy") or ("m" in code and ("h" in code or "s" in code)):
+                custom.add(int(nf.get("numFmtId")))
+    xfs = root.find(f"{_NS}cellXfs")
+    out = set()
+    if xfs is not None:
+        for i, xf in enumerate(xfs):
+            fid = int(xf.get("numFmtId", "0"))
+            if fid in _BUILTIN_DATE_FORMATS or fid in custom:
+                out.add(i)
+    return out
+
+
+def _uses_1904(z: zipfile.ZipFile) -> bool:
+    pr = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_NS}workbookPr")
+    return pr is not None and pr.get("date1904") in ("1", "true")
+
+
+def _serial_to_text(value: float, date1904: bool) -> str:
+    base = datetime(1904, 1, 1) if date1904 else datetime(1899, 12, 30)
+    moment = base + timedelta(days=value)
+    moment = moment.replace(microsecond=0) + timedelta(seconds=round(moment.microsecond / 1e6))
+    return moment.strftime("%Y-%m-%d") if moment.hour == moment.minute == moment.second == 0 else moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def _number_text(v: str) -> str:
+    try:
+        f = float(v)
+    except ValueError:
+        return v
+    return str(int(f)) if f.is_integer() and abs(f) < 1e15 else repr(f)
+
+
+def sheet_rows(content: bytes, sheet: str):
+    """Yield (row number, {column index: text}) for one sheet of one workbook."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        part = _sheet_part(z, sheet)
+        if part is None:
+            return
+        strings = _shared_strings(z)
+        dates = _date_styles(z)
+        date1904 = _uses_1904(z)
+        with z.open(part) as fh:
+            for _, row in ET.iterparse(fh):
+                if row.tag != f"{_NS}row":
+                    continue
+                cells = {}
+                for i, c in enumerate(row.iter(f"{_NS}c")):
+                    ref = c.get("r")
+                    idx = _col_index(ref) if ref else i
+                    t = c.get("t")
+                    v = c.find(f"{_NS}v")
+                    if t == "s" and v is not None:
+                        text = strings[int(v.text)]
+                    elif t == "inlineStr":
+                        text = "".join(x.text or "" for x in c.iter(f"{_NS}t"))
+                    elif t == "b" and v is not None:
+                        text = "true" if v.text == "1" else "false"
+                    elif v is None or v.text is None:
+                        continue
+                    elif t in ("str", "e"):
+                        text = v.text
+                    elif int(c.get("s", "0")) in dates:
+                        text = _serial_to_text(float(v.text), date1904)
+                    else:
+                        text = _number_text(v.text)
+                    cells[idx] = text
+                yield int(row.get("r")), cells
+                row.clear()
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
+
+
+def read_workbook_sheet(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """Rows of ``sheet`` from every workbook under ``path``, every cell as text.
+
+    Columns: ``source_file`` (file name), ``row_seq`` (workbook order, then
+    sheet row), then one column per header name in first-seen order. A
+    workbook without the sheet contributes no rows; a column missing from a
+    workbook is null there.
+    """
+    files = _files(spark, path)
+    paths = [r[0] for r in files.select("path").orderBy("path").collect()] if files.count() <= MAX_WORKBOOKS else None
+    if paths is None:
+        raise ValueError(f"more than {MAX_WORKBOOKS} workbooks under {path}")
+    order = {p: i for i, p in enumerate(paths)}
+
+    header_schema = StructType([StructField("path", StringType()), StructField("pos", LongType()), StructField("name", StringType())])
+
+    def headers(batches):
+        for pdf in batches:
+            out = []
+            for p, content in zip(pdf["path"], pdf["content"]):
+                for _, cells in sheet_rows(bytes(content), sheet):
+                    out.extend((p, k, v) for k, v in sorted(cells.items()))
+                    break
+            yield pd.DataFrame(out, columns=["path", "pos", "name"])
+
+    found = files.select("path", "content").mapInPandas(headers, header_schema).collect()
+    names: list[str] = []
+    for r in sorted(found, key=lambda r: (order[r["path"]], r["pos"])):
+        if r["name"] not in names:
+            names.append(r["name"])
+    schema = StructType(
+        [StructField("source_file", StringType(), False), StructField("row_seq", LongType(), False)]
+        + [StructField(n, StringType()) for n in names]
+    )
+
+    def decode(batches):
+        for pdf in batches:
+            records = []
+            for p, content in zip(pdf["path"], pdf["content"]):
+                rows = sheet_rows(bytes(content), sheet)
+                first = next(rows, None)
+                if first is None:
+                    continue
+                position = {k: v for k, v in first[1].items()}
+                base = order[p] << ROW_BITS
+                fname = p.rsplit("/", 1)[-1]
+                for rownum, cells in rows:
+                    rec = {n: None for n in names}
+                    for k, v in cells.items():
+                        if k in position:
+                            rec[position[k]] = v
+                    rec["source_file"] = fname
+                    rec["row_seq"] = base + rownum
+                    records.append(rec)
+            yield pd.DataFrame(records, columns=["source_file", "row_seq", *names])
+
+    return files.select("path", "content").mapInPandas(decode, schema)

@@ -1,0 +1,59 @@
+import os
+import zipfile
+
+from loanscope.sources.workbook import read_workbook_sheet
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+RELS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def cell(ref, value, kind=None, style=None):
+    attrs = f' r="{ref}"' + (f' t="{kind}"' if kind else "") + (f' s="{style}"' if style is not None else "")
+    if kind == "inlineStr":
+        return f"<c{attrs}><is><t>{value}</t></is></c>"
+    return f"<c{attrs}><v>{value}</v></c>"
+
+
+def write_workbook(path, sheets, strings, date1904=False):
+    """Write a minimal workbook; ``sheets`` maps a sheet name to its row XML."""
+    with zipfile.ZipFile(path, "w") as z:
+        entries = "".join(f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets))
+        pr = '<workbookPr date1904="1"/>' if date1904 else ""
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{RELS}">{pr}<sheets>{entries}</sheets></workbook>')
+        rels = "".join(
+            f'<Relationship Id="rId{i + 1}" Type="{RELS}/worksheet" Target="worksheets/sheet{i + 1}.xml"/>' for i in range(len(sheets))
+        )
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">{rels}</Relationships>')
+        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{sst}</sst>')
+        styles = (
+            f'<styleSheet xmlns="{MAIN}"><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm:ss"/></numFmts>'
+            '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>'
+        )
+        z.writestr("xl/styles.xml", styles)
+        for i, rows in enumerate(sheets.values()):
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+
+
+def test_reads_sheet_from_many_workbooks(spark, tmp_dir):
+    # Made-up workbook contents for the test.
+    strings = ["credito", "fechaEsperadaPago", "totalTrans", "pagado", "N/A", "observacion"]
+    header = '<row r="1">' + cell("A1", 0, "s") + cell("B1", 1, "s") + cell("C1", 2, "s") + cell("D1", 3, "s") + "</row>"
+    rows_a = header + (
+        '<row r="2">' + cell("A2", "5001", "inlineStr") + cell("B2", 45300, style=1) + cell("C2", 350000) + cell("D2", 1, "b") + "</row>"
+        '<row r="4">' + cell("A4", "5002", "inlineStr") + cell("B4", 4, "s") + cell("C4", 350000.25) + "</row>"
+    )
+    write_workbook(os.path.join(tmp_dir, "a.xlsx"), {"Resumen": "", "HistoricoPagoCuotas": rows_a}, strings)
+    header_b = '<row r="1">' + cell("A1", 0, "s") + cell("B1", 5, "s") + cell("C1", 1, "s") + "</row>"
+    rows_b = header_b + '<row r="2">' + cell("A2", "7", "inlineStr") + cell("B2", "nota", "inlineStr") + cell("C2", 45300.5, style=2) + "</row>"
+    write_workbook(os.path.join(tmp_dir, "b.xlsx"), {"HistoricoPagoCuotas": rows_b}, strings)
+    write_workbook(os.path.join(tmp_dir, "c.xlsx"), {"ListadoCreditos": header}, strings)
+
+    df = read_workbook_sheet(spark, tmp_dir, "HistoricoPagoCuotas")
+    assert df.columns == ["source_file", "row_seq", "credito", "fechaEsperadaPago", "totalTrans", "pagado", "observacion"]
+    rows = sorted(df.collect(), key=lambda r: r["row_seq"])
+    assert [(r["source_file"], r["credito"]) for r in rows] == [("a.xlsx", "5001"), ("a.xlsx", "5002"), ("b.xlsx", "7")]
+    assert rows[0]["fechaEsperadaPago"] == "2024-01-09" and rows[0]["totalTrans"] == "350000" and rows[0]["pagado"] == "true"
+    assert rows[1]["fechaEsperadaPago"] == "N/A" and rows[1]["totalTrans"] == "350000.25" and rows[1]["pagado"] is None
+    assert rows[2]["fechaEsperadaPago"] == "2024-01-09 12:00:00" and rows[2]["observacion"] == "nota" and rows[2]["totalTrans"] is None
