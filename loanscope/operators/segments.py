@@ -55,10 +55,12 @@ def constraint_predicate(df: DataFrame, c: Constraint) -> Column:
         else:
             values = [F.lit(v).try_cast(dtype) for v in c.levels]
         pred = pred & F.coalesce(col.isin(*values), F.lit(False))
-    if c.minimum is not None:
-        pred = pred & F.coalesce(col >= F.lit(float(c.minimum)), F.lit(False))
-    if c.maximum is not None:
-        pred = pred & F.coalesce(col <= F.lit(float(c.maximum)), F.lit(False))
+    # A range bounds numeric variables (age in practice); it has no meaning for text.
+    if isinstance(dtype, NumericType):
+        if c.minimum is not None:
+            pred = pred & F.coalesce(col >= F.lit(float(c.minimum)), F.lit(False))
+        if c.maximum is not None:
+            pred = pred & F.coalesce(col <= F.lit(float(c.maximum)), F.lit(False))
     return pred
 
 

@@ -124,3 +124,44 @@ def test_positions_within_split_groups(spark):
         items.sort()
         assert [p for _, p in items] == list(range(1, len(items) + 1))
     assert len(got) == len(rows)
+
+
+def test_batch_segments_against_pandas(spark, sf001):
+    import pandas as pd
+
+    from loanscope.plans.common import scored_register_full, scores
+    from loanscope.sources.tables import read_table
+
+    scored = scored_register_full(spark, sf001)
+    pdf = scored.toPandas()
+    overall = scores(spark, sf001).toPandas()
+    defs = read_table(spark, sf001, "segmentos").toPandas()
+    got = {(r["segment_id"], r["metric"]): r for r in seg.batch_segment_performance(scored, scores(spark, sf001), seg.segments_from_table(read_table(spark, sf001, "segmentos"))).collect()}
+    for sid, rows in defs.groupby("segment_id"):
+        mask = pd.Series(True, index=pdf.index)
+        for _, c in rows.iterrows():
+            if c["variable"] is None:
+                continue
+            col = pdf[c["variable"]]
+            if c["niveles"] is not None and len(c["niveles"]) > 0:
+                if c["variable"] in ("licenciaConduccion", "clienteNuevo"):
+                    allowed = [v == "true" for v in c["niveles"]]
+                    m = col.isin(allowed) & col.notna()
+                elif c["variable"] in ("personasACargo", "plazoMeses", "age", "puntajeBuro", "cilindraje"):
+                    m = col.isin([int(v) for v in c["niveles"]])
+                else:
+                    m = col.isin(list(c["niveles"]))
+                mask &= m.fillna(False).astype(bool)
+            if c["minimo"] is not None and not pd.isna(c["minimo"]):
+                mask &= (col >= c["minimo"]).fillna(False)
+            if c["maximo"] is not None and not pd.isna(c["maximo"]):
+                mask &= (col <= c["maximo"]).fillna(False)
+        members = pdf[mask]
+        if len(members) == 0:
+            assert not any(k[0] == sid for k in got)
+            continue
+        for m in ("risk_score", "late_payment_ratio", "payment_coverage_ratio", "outstanding_balance_ratio", "collection_activity_count"):
+            r = got[(sid, m)]
+            assert r["n_segment"] == len(members)
+            assert r["segment_avg"] == pytest.approx(members[m].astype(float).mean(), rel=1e-9)
+            assert r["overall_avg"] == pytest.approx(overall[m].astype(float).mean(), rel=1e-9)
