@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from loanscope.functions.parsing import CELL_BAD, CELL_NULL, CELL_VALID, amount_cell_status, date_cell_status, to_double, to_timestamp_ntz
+from loanscope.functions.parsing import CELL_BAD, CELL_NULL, CELL_VALID, amount_cell_status, date_cell_status, loan_key, to_double, to_timestamp_ntz
 
 # The thirteen ledger columns the scoring requires, in reporting order.
 REQUIRED_LEDGER_COLUMNS = (
@@ -115,3 +115,39 @@ def coercion_report(df: DataFrame, by=(), dates=LEDGER_DATE_COLUMNS, amounts=LED
         ]
     )
     return wide.select(*by, F.inline(rows))
+
+
+def coerce_timestamps(df: DataFrame, cols, formats=None) -> DataFrame:
+    """Parse the named columns to TIMESTAMP_NTZ; unparseable values become null.
+
+    By default the ledger date rule applies. ``formats`` (Spark datetime
+    patterns, tried in order) replaces it. Absent columns are skipped.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df
+    for c in cols:
+        if c not in types:
+            continue
+        if formats:
+            parsed = F.coalesce(*[F.try_to_timestamp(F.col(c).cast("string"), F.lit(fmt)) for fmt in formats]).cast("timestamp_ntz")
+        else:
+            parsed = to_timestamp_ntz(F.col(c), types[c])
+        out = out.withColumn(c, parsed)
+    return out
+
+
+def coerce_numeric(df: DataFrame, cols, fill: float | None = None) -> DataFrame:
+    """Parse the named columns to DOUBLE (invalid → null, then ``fill`` when given)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df
+    for c in cols:
+        if c not in types:
+            continue
+        v = to_double(F.col(c), types[c])
+        out = out.withColumn(c, F.coalesce(v, F.lit(float(fill))) if fill is not None else v)
+    return out
+
+
+def normalize_key(df: DataFrame, col: str) -> DataFrame:
+    """Loan id as text before grouping or joining; whole numbers print without '.0'."""
+    return df.withColumn(col, loan_key(F.col(col), df.schema[col].dataType))

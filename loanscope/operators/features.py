@@ -15,6 +15,7 @@ feature), so the number of shuffles does not grow with the number of features.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ from pyspark.sql.types import BooleanType, NumericType, StringType, StructField,
 from loanscope.functions.parsing import numeric_level_text
 from loanscope.functions.stats import exact_quantiles
 from loanscope.operators.ordering import positions_within
+from loanscope.operators.register import attach_scores
 from loanscope.operators.scoring import COMPONENTS
+from loanscope.sources.tables import materialize
 
 # Register features judged against the risk score, in register order, then age.
 DEFAULT_FEATURES = (
@@ -184,3 +187,170 @@ def with_score_bin(df: DataFrame, edges_source: DataFrame, score: str = "risk_sc
     """Add equal-frequency bins of ``score``, edges computed over ``edges_source``."""
     edges = quantile_bin_edges(edges_source, score, bins)
     return df.crossJoin(F.broadcast(edges)).withColumn(name, bin_by_edges(F.col(score), F.col("_interior"))).drop("_interior")
+
+
+# Column-wise (wide) forms of the preparation steps, for callers holding one
+# column per feature. They share the long-table machinery above.
+
+
+def _one_row_per_feature_values(values: DataFrame, value_col: str, cols: Sequence[str]) -> DataFrame:
+    """Pivot ``(feature, value)`` (one row per feature) into one row, one column per feature."""
+    return values.agg(*[F.max(F.when(F.col("feature") == c, F.col(value_col))).alias(f"_fill_{i}") for i, c in enumerate(cols)])
+
+
+def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fill numeric nulls with each column's interpolated median (as DOUBLE).
+
+    An all-null column stays null. Booleans are read as 1/0.
+    """
+    cols = list(cols)
+    long = long_features(df, cols, [])
+    med = exact_quantiles(long, "value_num", [0.5], ["_m"], by=["feature"])
+    fills = F.broadcast(_one_row_per_feature_values(med, "_m", cols))
+    joined = df.crossJoin(fills)
+    out = []
+    for c in df.columns:
+        if c in cols:
+            i = cols.index(c)
+            out.append(F.coalesce(_value_num(df, c), F.col(f"_fill_{i}")).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)
+
+
+def impute_mode(df: DataFrame, cols: Sequence[str], fallback: str = MISSING_TEXT) -> DataFrame:
+    """Fill text nulls with each column's most frequent value (smallest on a tie), else ``fallback``."""
+    cols = list(cols)
+    long = long_features(df.select(*[F.col(c).cast("string").alias(c) for c in cols]), cols, [])
+    counts = long.where(F.col("value_text").isNotNull()).groupBy("feature", "value_text").agg(F.count(F.lit(1)).alias("_n"))
+    modes = counts.groupBy("feature").agg(F.min(F.struct((-F.col("_n")).alias("_negn"), F.col("value_text").alias("_v"))).alias("_m"))
+    fills = F.broadcast(_one_row_per_feature_values(modes.select("feature", F.col("_m._v").alias("_mode")), "_mode", cols))
+    joined = df.crossJoin(fills)
+    out = []
+    for c in df.columns:
+        if c in cols:
+            out.append(F.coalesce(F.col(c).cast("string"), F.col(f"_fill_{cols.index(c)}"), F.lit(fallback)).alias(c))
+        else:
+            out.append(F.col(c))
+    return joined.select(*out)
+
+
+def quantile_bin(df: DataFrame, col: str, bins: int = 3) -> DataFrame:
+    """Add ``<col>_binned``: equal-frequency bins numbered from 0 (fails for a constant column)."""
+    return with_score_bin(df, df, score=col, bins=bins, name=f"{col}_binned")
+
+
+def ordinal_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace text columns by the code of their level in sorted text order (0..k-1)."""
+    cols = list(cols)
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in cols])))
+    levels = long.where(F.col("level").isNotNull()).distinct()
+    codes = positions_within(levels, ["feature"], ["level"], out="_pos").select("feature", "level", (F.col("_pos") - 1).cast("int").alias("_code"))
+    out = df
+    for c in cols:
+        table = codes.where(F.col("feature") == c).select(F.col("level").alias(f"_lv_{c}"), F.col("_code").alias(f"_code_{c}"))
+        out = out.join(table, out[c].cast("string") == table[f"_lv_{c}"], "left").drop(f"_lv_{c}")
+        out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_code_{c}")
+    return out.select(*df.columns)
+
+
+def classify_features(df: DataFrame, cols: Sequence[str], mode: str = "ranker") -> DataFrame:
+    """``(feature, kind, n_distinct, is_discrete)``.
+
+    ``mode='ranker'`` counts distinct values before imputation with null as a
+    value; ``mode='insights'`` counts distinct values after imputation.
+    Text features are always discrete; numeric ones below 20 distinct values.
+    """
+    cols = list(cols)
+    ftable = feature_table(df, cols)
+    long = long_features(df, cols, [])
+    if mode == "insights":
+        filled = fill_long(long, imputation_values(long, ftable), ftable)
+        return feature_kinds(filled)
+    if mode != "ranker":
+        raise ValueError("mode must be 'ranker' or 'insights'")
+    raw = raw_distinct_with_null(long)
+    joined = ftable.join(raw, "feature", "left")
+    n = F.coalesce(F.col("n_distinct_raw"), F.lit(0)).cast("bigint")
+    return joined.select("feature", "kind", n.alias("n_distinct"), ((F.col("kind") == "text") | (n < DISCRETE_LIMIT)).alias("is_discrete"))
+
+
+LONG_KEEP = ("numeroCredito", "_row_id", "risk_score") + COMPONENTS
+
+
+@dataclass
+class Prepared:
+    """Scored register rows and their feature tables, ready for statistics."""
+
+    scored: DataFrame
+    ftable: DataFrame
+    long: DataFrame
+    fills: DataFrame
+    filled: DataFrame
+
+
+def prepare_features(scored: DataFrame, features: Sequence[str] = DEFAULT_FEATURES, checkpoint=None) -> Prepared:
+    """Long feature tables of scored register rows: raw, fill values and filled.
+
+    ``scored`` holds register rows joined to their scores (with ``_row_id``,
+    a stable row identity). The scored rows and the filled table feed many
+    statistics, so both are materialised once (``checkpoint``, default the
+    shared checkpoint folder).
+    """
+    keep = checkpoint or materialize
+    scored = keep(scored)
+    features = [f for f in features if f in scored.columns]
+    ftable = feature_table(scored, features)
+    cols = [c for c in LONG_KEEP if c in scored.columns]
+    long = long_features(scored, features, cols)
+    fills = imputation_values(long, ftable)
+    filled = keep(fill_long(long, fills, ftable))
+    return Prepared(scored, ftable, long, fills, filled)
+
+
+def prepare_insight_features(
+    loans: DataFrame,
+    scores: DataFrame,
+    features: Sequence[str] = DEFAULT_FEATURES,
+    target: str = "risk_score",
+    bins: int | None = None,
+    key: str = "numeroCredito",
+) -> DataFrame:
+    """Wide insight matrix: register rows joined to scores, the key and the
+    target never used as features, numeric features median-filled, text (and
+    dates, as text) mode-filled, and optionally ``<target>_binned``."""
+    joined = attach_scores(loans, scores, key)
+    features = [f for f in features if f in joined.columns and f not in (key, target)]
+    numeric = [f for f in features if feature_kind(joined, f) == "numeric"]
+    text = [f for f in features if f not in numeric]
+    out = impute_mode(impute_median(joined, numeric), text) if text else impute_median(joined, numeric)
+    out = out.select(key, *features, target)
+    return quantile_bin(out, target, bins) if bins else out
+
+
+def prepare_mi_features(
+    loans: DataFrame,
+    scores: DataFrame,
+    features: Sequence[str] = DEFAULT_FEATURES,
+    checkpoint=None,
+) -> DataFrame:
+    """All-numeric long matrix for MI ranking: ``(numeroCredito, _row_id, feature,
+    value, is_discrete, risk_score)``; text coded in sorted order, discrete when
+    text or fewer than 20 raw distinct values (null counted). Dates are skipped."""
+    rows = loans if "_row_id" in loans.columns else loans.withColumn("_row_id", F.monotonically_increasing_id())
+    scored = attach_scores(rows, scores)
+    usable = [f for f in features if f in scored.columns and isinstance(scored.schema[f].dataType, (NumericType, BooleanType, StringType))]
+    return mi_matrix(prepare_features(scored, usable, checkpoint))
+
+
+def mi_matrix(p: Prepared) -> DataFrame:
+    """The MI matrix from prepared feature tables."""
+    codes = ordinal_codes(p.filled)
+    raw = raw_distinct_with_null(p.long)
+    kinds = p.ftable.join(raw, "feature", "left").select(
+        "feature", ((F.col("kind") == "text") | (F.col("n_distinct_raw") < DISCRETE_LIMIT)).alias("is_discrete")
+    )
+    coded = p.filled.join(codes.withColumnRenamed("level", "value_text"), ["feature", "value_text"], "left")
+    value = F.when(F.col("kind") == "text", F.col("code").cast("double")).otherwise(F.col("value_num"))
+    rows = coded.select("numeroCredito", "_row_id", "feature", value.alias("value"), "risk_score")
+    return rows.join(F.broadcast(kinds), "feature")

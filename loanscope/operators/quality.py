@@ -153,3 +153,13 @@ def key_conflicts(df: DataFrame, key: str, file_col: str = "source_file") -> Dat
         F.count_distinct(file_col).cast("bigint").alias("n_files"),
     )
     return per_key.where(F.col("n_versions") >= 2)
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """One row ``n_duplicates``: whole-row repeats beyond the first copy."""
+    return duplicate_count(df)
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row ``n_duplicates``: rows whose key repeats an earlier row's key (null is one key)."""
+    return duplicate_count(df, keys)

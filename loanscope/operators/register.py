@@ -88,3 +88,12 @@ def unscored_rows(loans: DataFrame, scores: DataFrame, key: str = REGISTER_KEY)
     """Register rows whose id matches no scored loan (null ids included)."""
     ids = scores.select(F.col("credito").alias("_k")).where(F.col("_k").isNotNull())
     return loans.join(ids, loans[key] == ids["_k"], "left_anti")
+
+
+def outlier_details(loans: DataFrame, outliers: DataFrame, scores: DataFrame, key: str = REGISTER_KEY, keep: tuple = ()) -> DataFrame:
+    """Register details of outlier loans: every matching register row with ``side``
+    and the loan's score and raw components (exact-text join; null ids never match)."""
+    tagged = outliers.select("credito", "side").join(scores.select("credito", "risk_score", *COMPONENTS), "credito")
+    cols = list(keep) if keep else loans.columns
+    joined = loans.join(tagged, loans[key] == tagged["credito"], "inner")
+    return joined.select("side", *[loans[c] for c in cols], "risk_score", *COMPONENTS)

@@ -81,20 +81,37 @@ def is_late(grace_days: int | Column) -> Column:
     return F.coalesce(late, F.lit(False))
 
 
-def category_rows(ledger: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """Exact, case-sensitive product filter; pushed into the Parquet scan."""
-    return ledger.where(F.col(CATEGORY_COLUMN) == F.lit(category))
+def filter_category(payments: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Exact, case-sensitive product filter; pushed into the Parquet scan.
+
+    It runs before scoring, so it sets the population the scores are scaled over.
+    """
+    return payments.where(F.col(CATEGORY_COLUMN) == F.lit(category))
+
+
+def flag_late_payment(payments: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS) -> DataFrame:
+    """Add ``late_payment`` (0/1): paid strictly after due date + grace, time of day included.
+
+    0 when either date is null or invalid, so an unpaid instalment is not late.
+    """
+    t = {f.name: f.dataType for f in payments.schema.fields}
+    paid = to_timestamp_ntz("fechaPagoRecibido", t["fechaPagoRecibido"])
+    due = to_timestamp_ntz("fechaEsperadaPago", t["fechaEsperadaPago"])
+    late = F.coalesce(paid > due + F.make_dt_interval(days=F.lit(int(grace_days))), F.lit(False))
+    return payments.withColumn("late_payment", late.cast("int"))
+
+
+def flag_collection_activity(payments: DataFrame) -> DataFrame:
+    """Add ``collection_activity`` (0/1): collection fee above 0; null, invalid and negative give 0."""
+    t = payments.schema["cobranzaTrans"].dataType
+    fee = to_double("cobranzaTrans", t)
+    return payments.withColumn("collection_activity", F.coalesce(fee > 0, F.lit(False)).cast("int"))
 
 
 def flag_instalments(ledger: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS) -> DataFrame:
-    """Per ledger line: ``late_payment`` and ``collection_activity`` as 0/1 ints."""
-    lines = typed_lines(ledger)
-    return lines.select(
-        F.col("seq").alias("row_seq"),
-        "credito",
-        is_late(grace_days).cast("int").alias("late_payment"),
-        F.coalesce(F.col("collection") > 0, F.lit(False)).cast("int").alias("collection_activity"),
-    )
+    """Per ledger line: ``row_seq``, ``credito``, ``late_payment`` and ``collection_activity``."""
+    flagged = flag_collection_activity(flag_late_payment(ledger, grace_days))
+    return flagged.select("row_seq", "credito", "late_payment", "collection_activity")
 
 
 def partial_state_aggs(grace_days: Sequence[int] = (DEFAULT_GRACE_DAYS,)) -> list[Column]:
@@ -146,12 +163,32 @@ def risk_components(
     A null ``credito`` forms one loan with a null id. Every line counts,
     repeated lines included.
     """
-    rows = category_rows(ledger, category) if category is not None else ledger
+    rows = filter_category(ledger, category) if category is not None else ledger
     lines = typed_lines(rows, order_by=order_by, keep=by)
     state = lines.groupBy(*by, "credito").agg(*partial_state_aggs((grace_days,)))
     return state.select(*by, "credito", *components_from_state(grace_days))
 
 
+def late_payment_ratio(payments: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
+    """``(credito, late_payment_ratio)``: late lines over lines with a valid due date; 0 if none."""
+    return risk_components(payments, grace_days, category).select("credito", "late_payment_ratio")
+
+
+def payment_coverage_ratio(payments: DataFrame, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
+    """``(credito, payment_coverage_ratio)``: sum paid over sum due; 1 when nothing is due."""
+    return risk_components(payments, category=category).select("credito", "payment_coverage_ratio")
+
+
+def outstanding_balance_ratio(payments: DataFrame, category: str | None = DEFAULT_CATEGORY, order_by: str = "row_seq") -> DataFrame:
+    """``(credito, outstanding_balance_ratio)``: last valid balance over first valid principal in sheet order."""
+    return risk_components(payments, category=category, order_by=order_by).select("credito", "outstanding_balance_ratio")
+
+
+def collection_activity_count(payments: DataFrame, category: str | None = DEFAULT_CATEGORY) -> DataFrame:
+    """``(credito, collection_activity_count)``: lines with a collection fee above 0."""
+    return risk_components(payments, category=category).select("credito", "collection_activity_count")
+
+
 def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "_scaled") -> DataFrame:
     """Add ``<col><suffix>`` = (x - min) / (max - min) over all rows (per ``by``).
 
@@ -201,7 +238,7 @@ def scores_from_components(
 def validate_ledger(ledger: DataFrame, category: str = DEFAULT_CATEGORY) -> None:
     """Refuse a ledger lacking required columns or rows of the scored category."""
     require_columns(ledger)
-    if category_rows(ledger, category).isEmpty():
+    if filter_category(ledger, category).isEmpty():
         raise ValueError(f"ledger has no rows of category {category!r}")
 
 
@@ -232,7 +269,7 @@ def grace_sensitivity(ledger: DataFrame, graces: Sequence[int] = tuple(range(31)
     One per-loan aggregation counts late lines for every grace period at once;
     the per-period totals are then a tiny second aggregation.
     """
-    lines = typed_lines(category_rows(ledger, category))
+    lines = typed_lines(filter_category(ledger, category))
     state = lines.groupBy("credito").agg(*partial_state_aggs(graces))
     entries = F.array(
         *[
@@ -279,7 +316,7 @@ def scenario_scores(
     if n_scen > MAX_SCENARIOS:
         raise ValueError(f"{n_scen} scenarios exceed the limit of {MAX_SCENARIOS}")
     graces = sorted({int(r[0]) for r in scenarios.select(grace_col).distinct().collect() if r[0] is not None})
-    lines = typed_lines(category_rows(ledger, category))
+    lines = typed_lines(filter_category(ledger, category))
     state = lines.groupBy("credito").agg(*partial_state_aggs(graces))
     n_late = None
     for g in graces:

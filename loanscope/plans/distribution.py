@@ -72,12 +72,10 @@ def approx_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_details(spark: SparkSession, data_dir: str, outliers: DataFrame, job: str) -> DataFrame:
-    s = scores(spark, data_dir)
-    tagged = outliers.select("credito", "side").join(s, on="credito", how="inner")
-    loans = register_table(spark, data_dir).select("numeroCredito", "source_file", "nombreCliente")
-    details = loans.join(tagged, loans["numeroCredito"] == tagged["credito"], "inner").select(*DETAIL_COLUMNS)
+    loans = register_table(spark, data_dir)
+    details = reg.outlier_details(loans, outliers, scores(spark, data_dir), keep=("numeroCredito", "source_file", "nombreCliente"))
     path = f"{new_run_dir(spark, job)}/details"
-    write_outlier_details(details, path)
+    write_outlier_details(details.select(*DETAIL_COLUMNS), path)
     return read_outlier_details(spark, path).select(*DETAIL_COLUMNS)
 
 

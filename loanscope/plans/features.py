@@ -8,8 +8,6 @@ from the ledger for every statistic.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +18,7 @@ from loanscope.operators.scoring import COMPONENTS
 from loanscope.plans.common import AS_OF, register_table, scores
 from loanscope.sources.tables import materialize
 
-LONG_KEEP = ("numeroCredito", "_row_id", "risk_score") + COMPONENTS
-
-
-@dataclass
-class Prepared:
-    scored: DataFrame
-    ftable: DataFrame
-    long: DataFrame
-    fills: DataFrame
-    filled: DataFrame
-
-
+Prepared = feat.Prepared
 checkpointed = materialize
 
 
@@ -42,13 +29,8 @@ def scored_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str, features=feat.DEFAULT_FEATURES) -> Prepared:
-    scored = checkpointed(scored_register_rows(spark, data_dir))
-    features = [f for f in features if f in scored.columns]
-    ftable = feat.feature_table(scored, features)
-    long = feat.long_features(scored, features, LONG_KEEP)
-    fills = feat.imputation_values(long, ftable)
-    filled = checkpointed(feat.fill_long(long, fills, ftable))
-    return Prepared(scored, ftable, long, fills, filled)
+    """Scored register rows and filled feature tables, materialised once per job."""
+    return feat.prepare_features(scored_register_rows(spark, data_dir), features, checkpoint=checkpointed)
 
 
 def _with_bins(p: Prepared) -> DataFrame:

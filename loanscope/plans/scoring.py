@@ -36,7 +36,7 @@ def scaled_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instalment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late (grace 5 days) and collection flags of every motorcycle ledger line."""
-    return scoring.flag_instalments(scoring.category_rows(ledger(spark, data_dir)))
+    return scoring.flag_instalments(scoring.filter_category(ledger(spark, data_dir)))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:

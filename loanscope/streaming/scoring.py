@@ -32,7 +32,7 @@ from loanscope.operators.scoring import (
     DEFAULT_WEIGHTS,
     SCORE_COLUMNS,
     COMPONENTS,
-    category_rows,
+    filter_category,
     components_from_state,
     partial_state_aggs,
     scores_from_components,
@@ -106,7 +106,7 @@ def start_component_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     rows = reader.parquet(as_stream_path(source_path))
-    lines = typed_lines(category_rows(rows, category))
+    lines = typed_lines(filter_category(rows, category))
     state = lines.groupBy("credito").agg(*partial_state_aggs((grace_days,)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +166,7 @@ def incremental_scores(
             done[r["source_file"]] = int(r["version"])
     version = max(done.values(), default=-1)
     state = spark.read.parquet(f"{base}/state/v={version}") if version >= 0 else None
-    lines_all = typed_lines(category_rows(ledger, category), keep=["source_file"])
+    lines_all = typed_lines(filter_category(ledger, category), keep=["source_file"])
     for wb in order:
         if wb in done:
             continue

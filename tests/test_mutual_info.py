@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from loanscope.functions.stats import digamma_scalar as psi
@@ -94,3 +95,28 @@ def test_count_at_most(spark):
     for i, a in enumerate(qs):
         g = i % 2
         assert got[(g, i)] == int(((groups == g) & (pts <= a)).sum())
+
+
+def test_operator_ranking_matches_job(spark, sf0001):
+    from loanscope.operators import mutual_info as mi_ops
+    from loanscope.plans import mutual_info as mi_jobs
+    from loanscope.plans.common import register_with_age, scores
+
+    job = {r["feature"]: (r["rank"], r["mi"], r["estimator"]) for r in mi_jobs.rank_features_mi_binned(spark, sf0001).collect()}
+    loans = register_with_age(spark, sf0001)
+    op = {r["feature"]: (r["rank"], r["mi"], r["estimator"]) for r in mi_ops.rank_features_mi(loans, scores(spark, sf0001), bins=3).collect()}
+    assert set(op) == set(job)
+    for f in op:
+        assert op[f][2] == job[f][2]
+        if op[f][2] == "discrete":
+            assert op[f][1] == pytest.approx(job[f][1], abs=1e-12)
+
+
+def test_insight_matrix_wide(spark, sf0001):
+    from loanscope.operators.features import prepare_insight_features
+    from loanscope.plans.common import register_with_age, scores
+
+    wide = prepare_insight_features(register_with_age(spark, sf0001), scores(spark, sf0001), bins=3)
+    assert "numeroCredito" in wide.columns and "risk_score_binned" in wide.columns
+    nulls = wide.select([F.count_if(F.col(c).isNull()).alias(c) for c in ("genero", "ingresosMensuales", "age")]).collect()[0]
+    assert tuple(nulls) == (0, 0, 0)

@@ -165,3 +165,24 @@ def test_batch_segments_against_pandas(spark, sf001):
             assert r["n_segment"] == len(members)
             assert r["segment_avg"] == pytest.approx(members[m].astype(float).mean(), rel=1e-9)
             assert r["overall_avg"] == pytest.approx(overall[m].astype(float).mean(), rel=1e-9)
+
+
+def test_wide_feature_preparation(spark):
+    from loanscope.operators import features as feat
+
+    df = spark.createDataFrame(
+        [(1, 1.0, "b", True), (2, None, "a", None), (3, 3.0, None, False), (4, 10.0, "b", True), (5, 2.0, "a", True)],
+        "id int, x double, t string, flag boolean",
+    )
+    med = {r["id"]: r["x"] for r in feat.impute_median(df, ["x"]).collect()}
+    assert med[2] == 2.5 and med[1] == 1.0
+    mode = {r["id"]: r["t"] for r in feat.impute_mode(df, ["t"]).collect()}
+    assert mode[3] == "a"
+    codes = {r["id"]: r["t"] for r in feat.ordinal_encode(df, ["t"]).collect()}
+    assert codes == {1: 1, 2: 0, 3: None, 4: 1, 5: 0}
+    binned = {r["id"]: r["x_binned"] for r in feat.quantile_bin(df.where("x IS NOT NULL"), "x", 2).collect()}
+    assert binned == {1: 0, 3: 1, 4: 1, 5: 0}
+    ranker = {r["feature"]: (r["n_distinct"], r["is_discrete"]) for r in feat.classify_features(df, ["x", "t", "flag"]).collect()}
+    assert ranker == {"x": (5, True), "t": (3, True), "flag": (3, True)}
+    insights = {r["feature"]: r["n_distinct"] for r in feat.classify_features(df, ["x", "t", "flag"], mode="insights").collect()}
+    assert insights == {"x": 5, "t": 2, "flag": 2}
