@@ -333,6 +333,7 @@ def prepare_mi_features(
     scores: DataFrame,
     features: Sequence[str] = DEFAULT_FEATURES,
     checkpoint=None,
+    mode: str = "ranker",
 ) -> DataFrame:
     """All-numeric long matrix for MI ranking: ``(numeroCredito, _row_id, feature,
     value, is_discrete, risk_score)``; text coded in sorted order, discrete when
@@ -340,16 +341,25 @@ def prepare_mi_features(
     rows = loans if "_row_id" in loans.columns else loans.withColumn("_row_id", F.monotonically_increasing_id())
     scored = attach_scores(rows, scores)
     usable = [f for f in features if f in scored.columns and isinstance(scored.schema[f].dataType, (NumericType, BooleanType, StringType))]
-    return mi_matrix(prepare_features(scored, usable, checkpoint))
+    return mi_matrix(prepare_features(scored, usable, checkpoint), mode)
 
 
-def mi_matrix(p: Prepared) -> DataFrame:
-    """The MI matrix from prepared feature tables."""
+def mi_matrix(p: Prepared, mode: str = "ranker") -> DataFrame:
+    """The MI matrix from prepared feature tables.
+
+    ``mode='ranker'`` counts a numeric feature's distinct values before
+    filling (null counted as one); ``mode='insights'`` counts them after.
+    """
     codes = ordinal_codes(p.filled)
-    raw = raw_distinct_with_null(p.long)
-    kinds = p.ftable.join(raw, "feature", "left").select(
-        "feature", ((F.col("kind") == "text") | (F.col("n_distinct_raw") < DISCRETE_LIMIT)).alias("is_discrete")
-    )
+    if mode == "insights":
+        kinds = feature_kinds(p.filled).select("feature", "is_discrete")
+    elif mode == "ranker":
+        raw = raw_distinct_with_null(p.long)
+        kinds = p.ftable.join(raw, "feature", "left").select(
+            "feature", ((F.col("kind") == "text") | (F.col("n_distinct_raw") < DISCRETE_LIMIT)).alias("is_discrete")
+        )
+    else:
+        raise ValueError("mode must be 'ranker' or 'insights'")
     coded = p.filled.join(codes.withColumnRenamed("level", "value_text"), ["feature", "value_text"], "left")
     value = F.when(F.col("kind") == "text", F.col("code").cast("double")).otherwise(F.col("value_num"))
     rows = coded.select("numeroCredito", "_row_id", "feature", value.alias("value"), "risk_score")
