@@ -38,7 +38,9 @@ def _with_bins(p: Prepared) -> DataFrame:
 
 
 def _test_features(p: Prepared, max_levels=feat.MAX_LEVELS) -> DataFrame:
-    return feat.test_features(feat.feature_kinds(p.filled), max_levels)
+    """The features to test, as a small local table (one row per feature)."""
+    names = sorted(r[0] for r in feat.test_features(feat.feature_kinds(p.filled), max_levels).collect())
+    return p.filled.sparkSession.createDataFrame([(n,) for n in names], "feature string")
 
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +94,9 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return assoc.contingency_table(_with_bins(p), _test_features(p))
 
 
-def _chi(p: Prepared) -> DataFrame:
-    return assoc.chi_square_with_shape(assoc.contingency_table(_with_bins(p), _test_features(p)))
+def _chi(p: Prepared, tested: DataFrame | None = None) -> DataFrame:
+    tested = tested if tested is not None else _test_features(p)
+    return assoc.chi_square_with_shape(assoc.contingency_table(_with_bins(p), tested))
 
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +116,8 @@ def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _group_tests(p: Prepared) -> DataFrame:
-    return assoc.group_tests(assoc.anova_oneway(p.filled, _test_features(p)), _chi(p))
+    tested = _test_features(p)
+    return assoc.group_tests(assoc.anova_oneway(p.filled, tested), _chi(p, tested))
 
 
 def group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +142,5 @@ def feature_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_score_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score and components per level of every discrete feature."""
     p = prepare(spark, data_dir)
-    return assoc.level_means(p.filled, feat.feature_kinds(p.filled).where("is_discrete").select("feature"))
+    names = sorted(r[0] for r in feat.feature_kinds(p.filled).where("is_discrete").select("feature").collect())
+    return assoc.level_means(p.filled, spark.createDataFrame([(n,) for n in names], "feature string"))
