@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loanscope.operators import association as assoc
 from loanscope.operators import features as feat
 from loanscope.operators import register as reg
-from loanscope.operators.scoring import COMPONENTS
 from loanscope.plans.common import AS_OF, register_table, scores
 from loanscope.sources.tables import materialize
 

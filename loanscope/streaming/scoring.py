@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanscope.operators import scoring
 from loanscope.operators.scoring import (
     DEFAULT_CATEGORY,
     DEFAULT_GRACE_DAYS,
     DEFAULT_WEIGHTS,
     SCORE_COLUMNS,
-    COMPONENTS,
     filter_category,
     components_from_state,
     partial_state_aggs,

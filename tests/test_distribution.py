@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from loanscope.functions import stats
 from loanscope.functions.stats import exact_quantiles

@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from loanscope.functions.parsing import parse_amount, parse_date
 from loanscope.operators import distribution as dist

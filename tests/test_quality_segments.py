@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from loanscope.operators import quality
 from loanscope.operators import register as reg
