@@ -33,7 +33,7 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[str], out
     ranged = df.repartitionByRange(P, *by, *order).withColumn("_pid", F.spark_partition_id().cast("bigint"))
     ranged = ranged.sortWithinPartitions(*by, *order)
     schema = StructType(
-        [f for f in ranged.schema.fields if f.name != "_pid"]
+        [StructField(f.name, f.dataType, True) for f in ranged.schema.fields if f.name != "_pid"]
         + [StructField("_pid", LongType()), StructField("_local", LongType()), StructField("_summary", BooleanType())]
     )
 

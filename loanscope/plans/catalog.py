@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.plans import distribution, features, ingest, mutual_info, quality, register, scoring, streaming
+from loanscope.plans import distribution, features, ingest, monitoring, mutual_info, quality, register, scoring, streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "risk_components": scoring.risk_components,
@@ -79,4 +79,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_risk_components": streaming.streaming_risk_components,
     "streaming_risk_scores": streaming.streaming_risk_scores,
     "incremental_risk_scores": streaming.incremental_risk_scores,
+    "workbook_score_summary": monitoring.workbook_score_summary,
+    "scenario_rank_stability": monitoring.scenario_rank_stability,
 }

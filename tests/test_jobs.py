@@ -90,6 +90,8 @@ SCHEMAS = {
     "streaming_risk_components": f"credito string, {COMPS}",
     "streaming_risk_scores": f"credito string, {SCORE}",
     "incremental_risk_scores": f"credito string, {SCORE}",
+    "workbook_score_summary": "source_file string, n_loans bigint, mean_risk_score double, n_high bigint, share_high double",
+    "scenario_rank_stability": "escenario_id bigint, n_loans bigint, spearman double",
 }
 
 # The neighbour estimators are covered at small scale in test_mutual_info.
