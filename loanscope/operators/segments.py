@@ -178,3 +178,45 @@ def batch_segment_performance(scored: DataFrame, scores: DataFrame, segments: di
         ]
     )
     return wide.select(F.inline(entries)).where(F.col("n_segment") > 0)
+
+
+def batch_segment_tests(scored: DataFrame, segments: dict[int, Segment], metric: str = "risk_score") -> DataFrame:
+    """Welch two-sample t-test of ``metric`` inside each segment against the rest.
+
+    ``(segment_id, n_segment, n_rest, mean_segment, mean_rest, t_statistic,
+    df, p_value)``; one aggregation pass for all segments. Segments with fewer
+    than two rows on either side, or no variance on both, get null statistics.
+    """
+    from loanscope.functions.stats import regularized_beta
+
+    x = F.col(metric).cast("double")
+    aggs = [F.count(x).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_ss")]
+    for sid, seg in segments.items():
+        pred = segment_predicate(scored, seg)
+        inside = F.when(pred, x)
+        aggs += [F.count(inside).alias(f"_n_{sid}"), F.sum(inside).alias(f"_s_{sid}"), F.sum(inside * inside).alias(f"_ss_{sid}")]
+    wide = scored.agg(*aggs)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(sid).cast("bigint").alias("segment_id"),
+                F.col(f"_n_{sid}").alias("n1"),
+                F.coalesce(F.col(f"_s_{sid}"), F.lit(0.0)).alias("s1"),
+                F.coalesce(F.col(f"_ss_{sid}"), F.lit(0.0)).alias("ss1"),
+            )
+            for sid in segments
+        ]
+    )
+    long = wide.select("_n", "_s", "_ss", F.inline(entries))
+    n1, n2 = F.col("n1"), F.col("_n") - F.col("n1")
+    s2, ss2 = F.col("_s") - F.col("s1"), F.col("_ss") - F.col("ss1")
+    m1, m2 = F.try_divide(F.col("s1"), n1), F.try_divide(s2, n2)
+    v1 = F.greatest(F.try_divide(F.col("ss1") - n1 * m1 * m1, n1 - 1), F.lit(0.0))
+    v2 = F.greatest(F.try_divide(ss2 - n2 * m2 * m2, n2 - 1), F.lit(0.0))
+    se2 = v1 / n1 + v2 / n2
+    ok = (n1 >= 2) & (n2 >= 2) & (se2 > 0)
+    t = F.when(ok, (m1 - m2) / F.sqrt(se2))
+    dof = F.when(ok, se2 * se2 / ((v1 / n1) ** 2 / (n1 - 1) + (v2 / n2) ** 2 / (n2 - 1)))
+    out = long.select("segment_id", n1.cast("bigint").alias("n_segment"), n2.cast("bigint").alias("n_rest"), m1.alias("mean_segment"), m2.alias("mean_rest"), t.alias("t_statistic"), dof.alias("df"))
+    p = regularized_beta(F.col("df") / (F.col("df") + F.col("t_statistic") ** 2), F.col("df") / 2.0, F.lit(0.5))
+    return out.withColumn("p_value", F.when(F.col("t_statistic").isNotNull(), p))

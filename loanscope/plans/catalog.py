@@ -81,4 +81,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incremental_risk_scores": streaming.incremental_risk_scores,
     "workbook_score_summary": monitoring.workbook_score_summary,
     "scenario_rank_stability": monitoring.scenario_rank_stability,
+    "segment_comparison_tests": monitoring.segment_comparison_tests,
+    "workbook_drift": monitoring.workbook_drift,
 }

@@ -51,3 +51,33 @@ def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = average_ranks(average_ranks(paired, "risk_score", "_r"), "_base", "_rb")
     corr = F.try_divide(F.covar_samp("_r", "_rb"), F.stddev_samp("_r") * F.stddev_samp("_rb"))
     return ranked.groupBy("escenario_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_loans"), corr.alias("spearman"))
+
+
+def segment_comparison_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved segment's scores against the rest of the scored register
+    rows: Welch t statistic, degrees of freedom and two-sided p-value, so a
+    segment's difference from the portfolio can be judged, not only read."""
+    from loanscope.operators import segments as seg
+    from loanscope.plans.common import scored_register_full
+    from loanscope.sources.tables import SEGMENTS
+
+    segments = seg.segments_from_table(read_table(spark, data_dir, SEGMENTS))
+    return seg.batch_segment_tests(scored_register_full(spark, data_dir), segments)
+
+
+def workbook_drift(spark: SparkSession, data_dir: str, bins: int = 3) -> DataFrame:
+    """Per workbook and score class (equal-frequency classes over all scored
+    loans): the workbook's loans in the class, their share of the workbook,
+    and the class's share of the whole portfolio."""
+    from loanscope.operators.features import with_score_bin
+
+    s = scores(spark, data_dir).select("credito", "risk_score")
+    binned = with_score_bin(s, s, bins=bins)
+    total = binned.groupBy("score_bin").agg(F.count(F.lit(1)).alias("_k")).crossJoin(F.broadcast(binned.agg(F.count(F.lit(1)).alias("_all"))))
+    portfolio = total.select("score_bin", (F.col("_k") / F.col("_all")).alias("portfolio_share"))
+    pairs = scoring.filter_category(ledger(spark, data_dir)).groupBy("source_file", "credito").agg(F.count(F.lit(1)).alias("_lines"))
+    rows = pairs.join(binned, pairs["credito"].eqNullSafe(binned["credito"])).drop(binned["credito"])
+    per = rows.groupBy("source_file", "score_bin").agg(F.count(F.lit(1)).cast("bigint").alias("n_loans"))
+    per_wb = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("_wb"))
+    out = per.join(per_wb, "source_file").join(F.broadcast(portfolio), "score_bin")
+    return out.select("source_file", "score_bin", "n_loans", (F.col("n_loans") / F.col("_wb")).alias("share"), "portfolio_share")

@@ -92,6 +92,8 @@ SCHEMAS = {
     "incremental_risk_scores": f"credito string, {SCORE}",
     "workbook_score_summary": "source_file string, n_loans bigint, mean_risk_score double, n_high bigint, share_high double",
     "scenario_rank_stability": "escenario_id bigint, n_loans bigint, spearman double",
+    "segment_comparison_tests": "segment_id bigint, n_segment bigint, n_rest bigint, mean_segment double, mean_rest double, t_statistic double, df double, p_value double",
+    "workbook_drift": "source_file string, score_bin int, n_loans bigint, share double, portfolio_share double",
 }
 
 # The neighbour estimators are covered at small scale in test_mutual_info.
