@@ -32,13 +32,17 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     by: Sequence[str] = (),
     count_name: str = "n",
+    extra_aggs: dict | None = None,
+    keep_empty_groups: bool = False,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``by`` group.
 
     Returns one row per group with at least one non-null value: the ``by``
-    columns, ``count_name`` (non-null count) and one column per probability.
-    Nulls and NaN are skipped. Memory per group is bounded by
-    ``max(SMALL_GROUP_ROWS, ~8 n / BRACKET_ACCURACY)`` values.
+    columns, ``count_name`` (non-null count), one column per probability and
+    the ``extra_aggs`` (name → aggregate over ``_v``, the non-null values,
+    computed in the same first pass). Nulls and NaN are skipped; groups with no
+    value are dropped unless ``keep_empty_groups`` (count 0, null quantiles). Memory per
+    group is bounded by ``max(SMALL_GROUP_ROWS, ~8 n / BRACKET_ACCURACY)`` values.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -50,15 +54,19 @@ def exact_quantiles(
             raise ValueError(f"probability {p} outside [0, 1]")
 
     v = F.col(value).cast("double")
-    base = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
+    every = df.select(*by, F.when(~F.isnan(v), v).alias("_v"))
+    base = every.where(F.col("_v").isNotNull())
 
     # Three sketch errors plus two ranks of the smallest bracketed group.
     margin = 3.0 / BRACKET_ACCURACY + 2.0 / SMALL_GROUP_ROWS
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
-    stats = base.groupBy(*by).agg(
+    extra_aggs = extra_aggs or {}
+    extra_names = list(extra_aggs)
+    stats = (every if keep_empty_groups else base).groupBy(*by).agg(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", lows + highs, BRACKET_ACCURACY).alias("_ap"),
+        *[agg.alias(name) for name, agg in extra_aggs.items()],
     )
     small = F.col("_n") <= SMALL_GROUP_ROWS
     brackets = F.array(
@@ -71,7 +79,8 @@ def exact_quantiles(
             for i in range(len(probs))
         ]
     )
-    stats = stats.select(*by, "_n", brackets.alias("_br"))
+    extras = stats.select(*by, F.col("_n").alias(count_name), *extra_names)
+    stats = stats.where(F.col("_n") > 0).select(*by, "_n", brackets.alias("_br"))
     if by:
         joined = base.join(stats, on=by, how="inner")
     else:
@@ -96,7 +105,12 @@ def exact_quantiles(
         F.max("_n").alias(count_name),
         *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)],
     )
-    return out.where(F.col(count_name).isNotNull())
+    out = out.where(F.col(count_name).isNotNull()).drop(count_name)
+    if by:
+        return extras.join(out, on=by, how="left" if keep_empty_groups else "inner")
+    return extras.join(out, how="left" if keep_empty_groups else "inner").where(
+        F.lit(keep_empty_groups) | (F.col(count_name) > 0)
+    )
 
 
 # Digamma at 1..9 from psi(1) = -Euler-Mascheroni constant and psi(n + 1) = psi(n) + 1/n.

@@ -35,16 +35,16 @@ def describe_long(long_df: DataFrame, by: Sequence[str], value: str = "value") -
     Groups whose values are all null get a row with count 0 and null statistics.
     """
     by = list(by)
-    base = long_df.groupBy(*by).agg(
-        F.count(value).alias("count"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
-    )
-    q = exact_quantiles(long_df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=by, count_name="_qn")
-    joined = base.join(q, on=by, how="left")
-    return joined.select(*by, *[F.col(c) for c in DESCRIBE_COLUMNS])
+    # All statistics come out of the quantile pass; groups whose values are
+    # all null are added back with a zero count.
+    extra = {
+        "mean": F.avg("_v"),
+        "std": F.stddev_samp("_v"),
+        "min": F.min("_v"),
+        "max": F.max("_v"),
+    }
+    q = exact_quantiles(long_df, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=by, count_name="count", extra_aggs=extra, keep_empty_groups=bool(by))
+    return q.select(*by, F.col("count").cast("bigint").alias("count"), *[F.col(c) for c in DESCRIBE_COLUMNS if c != "count"])
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
