@@ -75,8 +75,9 @@ def _export_details(spark: SparkSession, data_dir: str, outliers: DataFrame, job
     loans = register_table(spark, data_dir)
     details = reg.outlier_details(loans, outliers, scores(spark, data_dir), keep=("numeroCredito", "source_file", "nombreCliente"))
     path = f"{new_run_dir(spark, job)}/details"
-    write_outlier_details(details.select(*DETAIL_COLUMNS), path)
-    return read_outlier_details(spark, path).select(*DETAIL_COLUMNS)
+    details = details.select(*DETAIL_COLUMNS)
+    write_outlier_details(details, path)
+    return read_outlier_details(spark, path, schema=details.schema).select(*DETAIL_COLUMNS)
 
 
 def outlier_details_export(spark: SparkSession, data_dir: str) -> DataFrame:

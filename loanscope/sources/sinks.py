@@ -34,8 +34,13 @@ def write_outlier_details(details: DataFrame, path: str, fmt: str = "parquet", m
     return [path]
 
 
-def read_outlier_details(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read written outlier details back, ``side`` restored from the folder names."""
-    df = spark.read.format(fmt).load(path)
+def read_outlier_details(spark, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read written outlier details back, ``side`` restored from the folder names.
+
+    Pass the written ``schema`` so that an export without any side reads back
+    as an empty table.
+    """
+    reader = spark.read.format(fmt)
+    df = (reader.schema(schema) if schema is not None else reader).load(path)
     cols = [c for c in df.columns if c != "side"]
     return df.select(F.col("side").cast("string").alias("side"), *cols)
