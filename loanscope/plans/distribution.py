@@ -9,7 +9,7 @@ from loanscope.functions.stats import exact_quantiles
 from loanscope.operators import distribution as dist
 from loanscope.operators import register as reg
 from loanscope.operators import scoring
-from loanscope.plans.common import ledger, register_table, scores
+from loanscope.plans.common import ledger, register_table, scores, scores_once
 from loanscope.sources.sinks import read_outlier_details, write_outlier_details
 from loanscope.sources.tables import SCENARIOS, new_run_dir, read_table
 
@@ -71,9 +71,11 @@ def approx_outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.approx_outliers_iqr(scores(spark, data_dir), "risk_score", keep=["credito", "risk_score"])
 
 
-def _export_details(spark: SparkSession, data_dir: str, outliers: DataFrame, job: str) -> DataFrame:
+def _export_details(spark: SparkSession, data_dir: str, method, job: str) -> DataFrame:
+    s = scores_once(spark, data_dir)
+    outliers = method(s, "risk_score", keep=["credito", "risk_score"])
     loans = register_table(spark, data_dir)
-    details = reg.outlier_details(loans, outliers, scores(spark, data_dir), keep=("numeroCredito", "source_file", "nombreCliente"))
+    details = reg.outlier_details(loans, outliers, s, keep=("numeroCredito", "source_file", "nombreCliente"))
     path = f"{new_run_dir(spark, job)}/details"
     details = details.select(*DETAIL_COLUMNS)
     write_outlier_details(details, path)
@@ -82,12 +84,12 @@ def _export_details(spark: SparkSession, data_dir: str, outliers: DataFrame, job
 
 def outlier_details_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register details of IQR outlier loans, each side written as its own output."""
-    return _export_details(spark, data_dir, score_outliers_iqr(spark, data_dir), "outlier_details_iqr")
+    return _export_details(spark, data_dir, dist.outliers_iqr, "outlier_details_iqr")
 
 
 def outlier_details_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register details of three-sigma outlier loans, each side written as its own output."""
-    return _export_details(spark, data_dir, score_outliers_zscore(spark, data_dir), "outlier_details_zscore")
+    return _export_details(spark, data_dir, dist.outliers_zscore, "outlier_details_zscore")
 
 
 def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanscope.operators import distribution as dist
 from loanscope.operators import scoring
 from loanscope.operators.ordering import positions_within
-from loanscope.plans.common import ledger, scores
+from loanscope.plans.common import ledger, scores, scores_once
 from loanscope.sources.tables import SCENARIOS, read_table
 
 
@@ -19,7 +19,7 @@ def workbook_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Loans are scored over the whole portfolio; a loan listed in several
     workbooks (a fleet credit line) counts in each of them.
     """
-    s = scores(spark, data_dir)
+    s = scores_once(spark, data_dir)
     high = dist.outliers_iqr(s, "risk_score", keep=["credito"]).where(F.col("side") == "high").select("credito", F.lit(1).alias("_high"))
     pairs = scoring.filter_category(ledger(spark, data_dir)).groupBy("source_file", "credito").agg(F.count(F.lit(1)).alias("_lines"))
     rows = pairs.join(s.select("credito", "risk_score"), pairs["credito"].eqNullSafe(s["credito"])).drop(s["credito"])
@@ -62,7 +62,7 @@ def segment_comparison_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     from loanscope.sources.tables import SEGMENTS
 
     segments = seg.segments_from_table(read_table(spark, data_dir, SEGMENTS))
-    return seg.batch_segment_tests(scored_register_full(spark, data_dir), segments)
+    return seg.batch_segment_tests(scored_register_full(spark, data_dir, scores_once(spark, data_dir)), segments)
 
 
 def workbook_drift(spark: SparkSession, data_dir: str, bins: int = 3) -> DataFrame:
@@ -71,7 +71,7 @@ def workbook_drift(spark: SparkSession, data_dir: str, bins: int = 3) -> DataFra
     and the class's share of the whole portfolio."""
     from loanscope.operators.features import with_score_bin
 
-    s = scores(spark, data_dir).select("credito", "risk_score")
+    s = scores_once(spark, data_dir).select("credito", "risk_score")
     binned = with_score_bin(s, s, bins=bins)
     total = binned.groupBy("score_bin").agg(F.count(F.lit(1)).alias("_k")).crossJoin(F.broadcast(binned.agg(F.count(F.lit(1)).alias("_all"))))
     portfolio = total.select("score_bin", (F.col("_k") / F.col("_all")).alias("portfolio_share"))

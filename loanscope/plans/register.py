@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanscope.operators import register as reg
 from loanscope.operators import segments as seg
 from loanscope.operators.scoring import COMPONENTS
-from loanscope.plans.common import register_table, scored_register_full, scores
+from loanscope.plans.common import register_table, scored_register_full, scores, scores_once
 from loanscope.sources.tables import SEGMENTS, read_table
 
 SCORED_REGISTER_COLUMNS = ("numeroCredito", "source_file", "age", "risk_score") + COMPONENTS
@@ -56,10 +56,12 @@ def segment_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Young riders' mean score and components against the whole portfolio."""
-    return seg.segment_performance(scored_register_full(spark, data_dir), scores(spark, data_dir), YOUNG_RIDERS)
+    s = scores_once(spark, data_dir)
+    return seg.segment_performance(scored_register_full(spark, data_dir, s), s, YOUNG_RIDERS)
 
 
 def batch_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved segment compared with the whole portfolio in one run."""
     segments = seg.segments_from_table(read_table(spark, data_dir, SEGMENTS))
-    return seg.batch_segment_performance(scored_register_full(spark, data_dir), scores(spark, data_dir), segments)
+    s = scores_once(spark, data_dir)
+    return seg.batch_segment_performance(scored_register_full(spark, data_dir, s), s, segments)
