@@ -32,6 +32,10 @@ def workbook_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Identifier of the default scoring inside the scenario computation.
+BASE_ID = -(2**63)
+
+
 def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario: Spearman rank correlation of its loan scores with the
     default scoring (grace 5 days; weights 0.4, 0.4, 0.2, 0), to show which
@@ -39,8 +43,16 @@ def scenario_rank_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     scenario whose scores are all equal gets a null correlation.
     """
     led = ledger(spark, data_dir)
-    scen = scoring.scenario_scores(led, read_table(spark, data_dir, SCENARIOS)).select("escenario_id", "credito", "risk_score")
-    base = scoring.risk_scores(led, validate=False).select("credito", F.col("risk_score").alias("_base"))
+    scenarios = read_table(spark, data_dir, SCENARIOS)
+    # The default scoring rides along as one more scenario, so the ledger is
+    # aggregated once for all of them.
+    default = spark.createDataFrame(
+        [(BASE_ID, 5, 0.4, 0.4, 0.2, 0.0)], "escenario_id bigint, diasGracia int, pesoMora double, pesoCobertura double, pesoSaldo double, pesoCobranza double"
+    )
+    cols = ["escenario_id", "diasGracia", "pesoMora", "pesoCobertura", "pesoSaldo", "pesoCobranza"]
+    both = scoring.scenario_scores(led, scenarios.select(*cols).unionByName(default)).select("escenario_id", "credito", "risk_score")
+    scen = both.where(F.col("escenario_id") != BASE_ID)
+    base = both.where(F.col("escenario_id") == BASE_ID).select("credito", F.col("risk_score").alias("_base"))
     paired = scen.join(base, scen["credito"].eqNullSafe(base["credito"])).drop(base["credito"])
 
     def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:

@@ -8,7 +8,7 @@ from loanscope.operators import register as reg
 from loanscope.operators import segments as seg
 from loanscope.operators.scoring import COMPONENTS
 from loanscope.plans.common import register_table, scored_register_full, scores, scores_once
-from loanscope.sources.tables import SEGMENTS, read_table
+from loanscope.sources.tables import SEGMENTS, materialize, read_table
 
 SCORED_REGISTER_COLUMNS = ("numeroCredito", "source_file", "age", "risk_score") + COMPONENTS
 
@@ -43,7 +43,7 @@ def segment_variables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choosable levels of each segment variable and the age range."""
-    scored = scored_register_full(spark, data_dir)
+    scored = materialize(scored_register_full(spark, data_dir))
     variables = [r["variable"] for r in seg.segment_variables(scored, register_table(spark, data_dir).columns).collect()]
     return seg.segment_domains(scored, variables)
 
