@@ -34,7 +34,8 @@ _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times (ECMA-376, 18.8.30).
 _BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-MAX_WORKBOOKS = 1_000_000
+# Workbook order travels with the decoding tasks; this bounds its size.
+MAX_WORKBOOKS = 200_000
 ROW_BITS = 32
 
 
