@@ -108,3 +108,15 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
         expect = np.quantile(vals[groups == g], probs)
         assert [got[g][f"q{i}"] for i in range(len(probs))] == pytest.approx(list(expect), rel=1e-12, abs=1e-12)
         assert got[g]["n"] == int((groups == g).sum())
+
+
+def test_bracketed_quantiles_on_real_scores(spark, monkeypatch, sf001):
+    """Force the large-group path (sketch bracket + counted offsets) on real scores."""
+    from helpers import approx_equal_rows, duck_rows, rows_of
+    from loanscope.plans.catalog import JOBS
+    from loanscope.plans.oracle_sql import ORACLE_SQL
+
+    monkeypatch.setattr(stats, "SMALL_GROUP_ROWS", 50)
+    for name in ("describe_scores", "score_box_stats", "grouped_box_stats"):
+        got = rows_of(JOBS[name](spark, sf001), places=9)
+        assert approx_equal_rows(got, duck_rows(sf001, ORACLE_SQL[name], places=9)), name
