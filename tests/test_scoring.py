@@ -16,7 +16,7 @@ def ledger_row(seq, credito, cat, due, paid, amount_due, paid_amt, balance, prin
     return (seq, wb, credito, cat, None, due, paid, None, None, None, amount_due, paid_amt, balance, principal, collection)
 
 
-# Worked ledger: grace boundary, unpaid rows, junk cells, zero denominators,
+# Worked ledger, made up for the test: grace boundary, unpaid rows, junk cells, zero denominators,
 # sheet order against date order, and rows of other categories.
 WORKED = [
     ledger_row(1, "A", "MOTOS", "2024-01-10", "2024-01-15", "100", "100", "900", None, "0"),
