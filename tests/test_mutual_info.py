@@ -61,9 +61,10 @@ def test_ross_all_unique_labels_is_zero(spark):
     assert mi.mi_ross(df, ["feature"], "label", "v", "rid").collect() == [] or mi.mi_ross(df, ["feature"], "label", "v", "rid").collect()[0]["mi"] == 0.0
 
 
-@pytest.mark.parametrize("n,strip", [(400, 2048), (2500, 300)])
-def test_estimators_match_brute_force(spark, monkeypatch, n, strip):
+@pytest.mark.parametrize("n,strip,window_rows", [(400, 2048, 500_000), (2500, 300, 50)])
+def test_estimators_match_brute_force(spark, monkeypatch, n, strip, window_rows):
     monkeypatch.setattr(nb, "STRIP_ROWS", strip)
+    monkeypatch.setattr(mi, "WINDOW_LABEL_ROWS", window_rows)
     rng = np.random.default_rng(11)
     x = rng.normal(size=n)
     y = 0.6 * x + rng.normal(size=n)
