@@ -38,31 +38,41 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[str], out
     )
 
     def number(batches):
-        seen: dict = {}
+        # Rows arrive sorted by group: number each contiguous run.
+        totals: dict = {}
+        carry_key, carry = None, 0
         pid = None
         for pdf in batches:
-            if pdf.empty:
+            n = len(pdf)
+            if n == 0:
                 continue
             pid = int(pdf["_pid"].iloc[0])
-            keys = pd.Series(list(zip(*[pdf[c] for c in by])) if by else [()] * len(pdf), dtype=object)
-            codes, uniques = pd.factorize(keys)
-            local = np.zeros(len(pdf), dtype=np.int64)
-            for gi, g in enumerate(uniques):
-                idx = np.nonzero(codes == gi)[0]
-                base = seen.get(g, 0)
-                local[idx] = base + np.arange(1, len(idx) + 1)
-                seen[g] = base + len(idx)
+            keycols = [pdf[c].to_numpy(dtype=object) for c in by]
+            change = np.zeros(n, dtype=bool)
+            change[0] = True
+            for arr in keycols:
+                change[1:] |= arr[1:] != arr[:-1]
+            starts = np.flatnonzero(change)
+            gid = np.cumsum(change) - 1
+            local = np.arange(1, n + 1, dtype=np.int64) - starts[gid]
+            first_key = tuple(arr[0] for arr in keycols)
+            if carry_key is not None and first_key == carry_key:
+                local[gid == 0] += carry
+            ends = np.append(starts[1:] - 1, n - 1)
+            for s0, e in zip(starts, ends):
+                totals[tuple(arr[s0] for arr in keycols)] = int(local[e])
+            carry_key, carry = tuple(arr[n - 1] for arr in keycols), int(local[n - 1])
             res = pdf[cols].copy()
             res["_pid"] = pid
             res["_local"] = local
             res["_summary"] = False
             yield res
-        if pid is not None and seen:
-            summ = pd.DataFrame({c: [None] * len(seen) for c in cols})
+        if pid is not None and totals:
+            summ = pd.DataFrame({c: [None] * len(totals) for c in cols})
             for i, c in enumerate(by):
-                summ[c] = [g[i] for g in seen]
+                summ[c] = [g[i] for g in totals]
             summ["_pid"] = pid
-            summ["_local"] = list(seen.values())
+            summ["_local"] = list(totals.values())
             summ["_summary"] = True
             yield summ
 
