@@ -5,12 +5,11 @@ functions. Minima are banded; documents that share a band are compared by
 signature and then on their full sets, and linked documents are gathered into
 components by alternating large-star and small-star steps.
 
-Copies with equal sets are folded into one representative first. A band value
-shared by many representatives is searched through pivots: the most typical
-member is compared with all others, and only members that stay unlinked go on
-to the next round with new pivots, until every band holds one component or has
-no pair left to compare. So a group of thousands of copies costs about one
-comparison per member, and no link is given up.
+Copies with equal sets are folded into one representative first. In a band value
+shared by many, the most typical member is compared with all others, which joins
+most of a group of copies at one comparison per member. Members that are still in
+different components are then compared by signature in blocks of bounded size
+that send on only likely pairs, so no link is given up.
 """
 
 from __future__ import annotations
@@ -120,20 +119,55 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
 
 
+def _least_rate(percent: int, minima: int) -> float:
+    """Share of equal minima below which two sets are surely less alike: 4.5 standard errors under the threshold."""
+    rate = percent / 100
+    return rate - 4.5 * (rate * (1 - rate) / minima) ** 0.5
+
+
 def _alike(percent: int):
-    """Signature verification: True unless the share of equal minima is six standard errors below the threshold."""
+    """Signature verification of one pair a row."""
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        out, wanted = np.zeros(len(left), bool), percent / 100
-        for i, (a, b) in enumerate(zip(left, right)):
-            x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-            out[i] = np.mean(x == y) >= wanted - 6 * np.sqrt(wanted * (1 - wanted) / len(x))
-        return pd.Series(out)
+        same = [np.mean(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) for a, b in zip(left, right)]
+        return pd.Series(np.array(same) >= _least_rate(percent, len(left.iloc[0]) if len(left) else 1))
 
     return alike
 
 
+def _likely_pairs(open_members: DataFrame, percent: int, rows: int, block: int = 2000) -> DataFrame:
+    """Pairs of members of one band value whose signatures match though their roots differ.
+
+    ``open_members`` has band, value, node, root and signature. Large band values
+    are cut into blocks, and each pair of blocks is one group. A pair that shares
+    several bands is given for the first of them only.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, roots, own = (table[c].to_numpy() for c in ("node", "root", "own"))
+        low, high, band = table["low"][0].as_py(), table["high"][0].as_py(), table["band"][0].as_py()
+        marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        found = []
+        for i in left:
+            others = right[(roots[right] != roots[i]) & ((low != high) | (nodes[right] > nodes[i]))]
+            if not len(others):
+                continue
+            same = marks[others] == marks[i]
+            near = same.mean(1) >= _least_rate(percent, marks.shape[1])
+            shared = same[near].reshape(near.sum(), marks.shape[1] // rows, rows).all(2).argmax(1)
+            found += [(nodes[i], nodes[j]) for j in others[near][shared == band]]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pairs.min(1), "b": pairs.max(1)}) if len(pairs) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+
+    blocks = open_members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = open_members.join(blocks, ["band", "value"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    return dealt.select("band", "value", "low", "high", "own", "node", "root", "signature").groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _confirmed(shingle: int, percent: int):
     """Exact comparison of the full shingle sets of two texts."""
 
@@ -151,16 +185,10 @@ def _confirmed(shingle: int, percent: int):
     return confirmed
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are near-duplicates."""
-
-    def with_column(df: DataFrame, column: str) -> DataFrame:
-        for end in ("a", "b"):
-            df = df.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
-        return df
-
-    likely = with_column(pairs, "signature").filter(_alike(percent)("signature_a", "signature_b")).select("a", "b")
-    return with_column(likely, "text").filter(_confirmed(shingle, percent)("text_a", "text_b")).select("a", "b")
+def _with(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+    return pairs
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 50, rows: int = 7) -> DataFrame:
@@ -194,22 +222,19 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     nodes = wanted.join(texts, wanted["doc_id"].eqNullSafe(texts["doc_id"]) & (wanted["text_hash"] == texts["text_hash"]))
     nodes = stored(nodes.select("node", "signature", "text").dropDuplicates(["node"]), "near-duplicate-nodes")
 
-    links, roots, pivots = None, waiting.select("node", F.col("node").alias("root")).limit(0), 1
-    while True:
-        state = waiting.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = state.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        order = Window.partitionBy("band", "value").orderBy(F.desc("typical"), "node")
-        state = stored(state.join(split.select("band", "value"), ["band", "value"]).withColumn("rank", F.row_number().over(order)), "near-duplicate-waiting")
-        if state.isEmpty():
-            break
-        chosen = state.filter(F.col("rank") <= pivots).select("band", "value", F.col("node").alias("pivot"), F.col("root").alias("pivot_root"), F.col("rank").alias("pivot_rank"))
-        pairs = state.join(chosen, ["band", "value"]).filter("rank > pivot_rank and root != pivot_root")
-        pairs = pairs.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        found = _links(pairs, nodes, shingle, percent)
-        links = stored(found if links is None else links.union(found), "near-duplicate-links")
-        roots = components(links)
-        waiting = state.filter(F.col("rank") > pivots).select("band", "value", "node", "typical")
-        pivots *= 2
+    confirmed = _confirmed(shingle, percent)("text_a", "text_b")
+    pivots = waiting.groupBy("band", "value").agg(F.max_by("node", F.struct("typical", "node")).alias("pivot"))
+    pairs = waiting.join(pivots, ["band", "value"]).filter("node != pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
+    likely = _with(pairs, nodes, "signature").filter(_alike(percent)("signature_a", "signature_b")).select("a", "b")
+    links = stored(_with(likely, nodes, "text").filter(confirmed).select("a", "b"), "near-duplicate-links")
+
+    state = waiting.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = state.groupBy("band", "value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
+    split = split.filter("least < most and members > 2").select("band", "value")  # two members have met already
+    state = state.join(split, ["band", "value"]).join(nodes.select("node", "signature"), "node")
+    more = _likely_pairs(state, percent, rows)
+    more = stored(_with(more, nodes, "text").filter(confirmed).select("a", "b"), "near-duplicate-links")
+    roots = components(links.union(more))
 
     groups = heads.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
