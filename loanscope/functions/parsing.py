@@ -28,11 +28,11 @@ from pyspark.sql.types import (
 )
 
 # Accepted date layouts: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, MM/dd/yyyy.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?$"
-US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
+ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:[0-5]\d)?\z"
+US_DATE_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4}\z"
 US_DATE_REWRITE = (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2")
 # Accepted amount layout: optional '-', digits, optionally '.' and digits.
-AMOUNT_PATTERN = r"^-?\d+(\.\d+)?$"
+AMOUNT_PATTERN = r"^-?\d+(\.\d+)?\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -107,7 +107,8 @@ def loan_key(c: Column | str, dtype: DataType) -> Column:
     if isinstance(dtype, StringType):
         return col
     if isinstance(dtype, (DoubleType, FloatType, DecimalType)):
-        return F.when(col == F.floor(col), col.cast("bigint").cast("string")).otherwise(col.cast("string"))
+        text = F.when(col == F.floor(col), col.cast("bigint").cast("string")).otherwise(col.cast("string"))
+        return text if isinstance(dtype, DecimalType) else F.when(~F.isnan(col), text)
     return col.cast("string")
 
 

@@ -1,10 +1,9 @@
 """Statistical building blocks expressed as Spark columns and aggregates.
 
 * :func:`exact_quantiles` computes interpolated quantiles (position
-  ``(n - 1) * p`` of the sorted values) per group without gathering a large
-  group into one buffer: an approximate sketch brackets each target rank, the
-  rows below the bracket are counted, and only the few values inside the
-  bracket are sorted.
+  ``(n - 1) * p`` of the sorted values) per group from counts alone: rows are
+  counted by distinct value, distinct values by coarse cell, and only the
+  cells that hold a wanted position are looked into.
 * :func:`digamma_int` evaluates the digamma function at positive integers.
 * :func:`chi2_sf` and :func:`f_sf` give p-values through the regularised
   gamma and beta functions of commons-math3, which ships with Spark; they are
@@ -16,13 +15,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this many values are bracketed whole (exact, bounded memory).
-SMALL_GROUP_ROWS = 100_000
-# percentile_approx accuracy used to bracket ranks in larger groups.
-BRACKET_ACCURACY = 10_000
+# Splits a double so that its 11 leading bits remain (Veltkamp's constant for 53 - 11 bits).
+CELL_SPLIT = 2.0**42 + 1.0
+
+
+def value_cell(v: Column) -> Column:
+    """``v`` rounded to 11 significant bits: equal or greater for greater values."""
+    scaled = v * F.lit(CELL_SPLIT)
+    return F.when(F.abs(v) < 1e290, scaled - (scaled - v)).otherwise(v)
 
 
 def exact_quantiles(
@@ -39,10 +42,13 @@ def exact_quantiles(
 
     Returns one row per group with at least one non-null value: the ``by``
     columns, ``count_name`` (non-null count), one column per probability and
-    the ``extra_aggs`` (name → aggregate over ``_v``, the non-null values,
-    computed in the same first pass). Nulls and NaN are skipped; groups with no
-    value are dropped unless ``keep_empty_groups`` (count 0, null quantiles). Memory per
-    group is bounded by ``max(SMALL_GROUP_ROWS, ~8 n / BRACKET_ACCURACY)`` values.
+    the ``extra_aggs`` (name → aggregate over ``_v``, the non-null values).
+    Nulls and NaN are skipped; groups with no value are dropped unless
+    ``keep_empty_groups`` (count 0, null quantiles).
+
+    Rows are shuffled only as counts of distinct values, so neither a large
+    group nor a frequent value meets in one task. A group has at most a few
+    ten thousand cells; one cell's distinct values are sorted, never collected.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -55,62 +61,33 @@ def exact_quantiles(
 
     v = F.col(value).cast("double")
     every = df.select(*by, F.when(~F.isnan(v), v).alias("_v"))
-    base = every.where(F.col("_v").isNotNull())
-
-    # Three sketch errors plus two ranks of the smallest bracketed group.
-    margin = 3.0 / BRACKET_ACCURACY + 2.0 / SMALL_GROUP_ROWS
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    extra_aggs = extra_aggs or {}
-    extra_names = list(extra_aggs)
-    stats = (every if keep_empty_groups else base).groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", lows + highs, BRACKET_ACCURACY).alias("_ap"),
-        *[agg.alias(name) for name, agg in extra_aggs.items()],
-    )
-    small = F.col("_n") <= SMALL_GROUP_ROWS
-    brackets = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("_i"),
-                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_ap")[i]).alias("_a"),
-                F.when(small, F.lit(float("inf"))).otherwise(F.col("_ap")[len(probs) + i]).alias("_b"),
-            )
-            for i in range(len(probs))
-        ]
-    )
-    extras = stats.select(*by, F.col("_n").alias(count_name), *extra_names)
-    stats = stats.where(F.col("_n") > 0).select(*by, "_n", brackets.alias("_br"))
-    if by:
-        joined = base.join(stats, on=by, how="inner")
-    else:
-        joined = base.crossJoin(F.broadcast(stats))
-    exploded = joined.select(*by, "_v", "_n", F.inline("_br"))
-    inside = (F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))
-    per_prob = exploded.groupBy(*by, "_i").agg(
-        F.max("_n").alias("_n"),
-        F.count_if(F.col("_v") < F.col("_a")).alias("_below"),
-        F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias("_vals"),
-    )
-    prob_of = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
-    pos = (F.col("_n") - 1).cast("double") * prob_of
-    lo = F.floor(pos)
-    hi = F.ceil(pos)
-    v_lo = F.try_element_at("_vals", (lo - F.col("_below") + 1).cast("int"))
-    v_hi = F.try_element_at("_vals", (hi - F.col("_below") + 1).cast("int"))
-    q = v_lo + (pos - lo) * (v_hi - v_lo)
-    checked = F.when(v_lo.isNull() | v_hi.isNull(), F.raise_error(F.lit("quantile rank fell outside its bracket"))).otherwise(q)
-    per_prob = per_prob.select(*by, "_i", "_n", checked.alias("_q"))
-    out = per_prob.groupBy(*by).agg(
-        F.max("_n").alias(count_name),
-        *[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)],
-    )
-    out = out.where(F.col(count_name).isNotNull()).drop(count_name)
-    if by:
-        return extras.join(out, on=by, how="left" if keep_empty_groups else "inner")
-    return extras.join(out, how="left" if keep_empty_groups else "inner").where(
-        F.lit(keep_empty_groups) | (F.col(count_name) > 0)
-    )
+    stats = every.groupBy(*by).agg(F.count("_v").alias(count_name), *[agg.alias(name) for name, agg in (extra_aggs or {}).items()])
+    if not keep_empty_groups:
+        stats = stats.where(F.col(count_name) > 0)
+
+    counts = every.where(F.col("_v").isNotNull()).groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_cell", value_cell(F.col("_v")))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = counts.groupBy(*by, "_cell").agg(F.sum("_c").alias("_m"))
+    cells = cells.select(*by, "_cell", "_m", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_start"), F.sum("_m").over(group).alias("_n"))
+    position = lambda p: (F.col("_n") - 1).cast("double") * F.lit(p)
+    ranks = F.array(*[f(position(p)).cast("bigint") for p in probs for f in (F.floor, F.ceil)])
+    holds = lambda start, size: F.exists("_ranks", lambda r: (r >= start) & (r < start + size))
+    wanted = cells.withColumn("_ranks", ranks).where(holds(F.col("_start"), F.col("_m"))).drop("_m")
+
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"w.{c}")) for c in [*by, "_cell"]]
+    inside = counts.alias("c").join(wanted.alias("w"), same).select(*[F.col(f"c.{c}") for c in [*by, "_cell", "_v", "_c"]], "_start", "_n", "_ranks")
+    within = Window.partitionBy(*by, "_cell").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    inside = inside.withColumn("_first", F.col("_start") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+    at = lambda i: F.max(F.when((F.col("_ranks")[i] >= F.col("_first")) & (F.col("_ranks")[i] < F.col("_first") + F.col("_c")), F.col("_v")))
+    found = inside.groupBy(*by).agg(F.max("_n").alias("_n"), *[at(i).alias(f"_r{i}") for i in range(2 * len(probs))])
+    low, high = (lambda i: F.col(f"_r{2 * i}")), (lambda i: F.col(f"_r{2 * i + 1}"))
+    quantiles = [(low(i) + (position(p) - F.floor(position(p))) * (high(i) - low(i))).alias(name) for i, (p, name) in enumerate(zip(probs, names))]
+    found = found.select(*[F.col(c).alias(f"_by_{c}") for c in by], *quantiles)
+    how = "left" if keep_empty_groups else "inner"
+    if not by:
+        return stats.join(found, how=how)
+    return stats.join(found, [F.col(c).eqNullSafe(F.col(f"_by_{c}")) for c in by], how).drop(*[f"_by_{c}" for c in by])
 
 
 # Digamma at 1..9 from psi(1) = -Euler-Mascheroni constant and psi(n + 1) = psi(n) + 1/n.

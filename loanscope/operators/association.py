@@ -119,7 +119,7 @@ def chi_square_with_shape(table: DataFrame, bin_col: str = "score_bin") -> DataF
         F.count_distinct(bin_col).alias("_k"),
     )
     cells = table.join(row_tot, ["feature", "level"]).join(col_tot, ["feature", bin_col]).join(shape, "feature")
-    expected = F.col("_rt") * F.col("_ct") / F.col("_n").cast("double")
+    expected = F.col("_rt").cast("double") * F.col("_ct") / F.col("_n")
     dof = (F.col("_r") - 1) * (F.col("_k") - 1)
     diff = F.abs(F.col("n") - expected)
     d = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from loanscope.sources.tables import materialize
+
 # Shipped by value so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -76,7 +78,8 @@ def positions_within(df: DataFrame, by: Sequence[str], order: Sequence[str], out
             summ["_summary"] = True
             yield summ
 
-    numbered = ranged.mapInPandas(number, schema)
+    # Written once: range boundaries are sampled, so a second evaluation could divide the rows differently.
+    numbered = materialize(ranged.mapInPandas(number, schema))
     totals = numbered.where("_summary").select(*by, "_pid", F.col("_local").alias("_total"))
     w = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, "_pid", F.coalesce(F.sum("_total").over(w), F.lit(0)).alias("_offset"))

@@ -132,10 +132,18 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -
     """``(column, n_distinct_approx)`` from mergeable HLL sketches.
 
     Relative standard error about 1.04 / sqrt(2^lg_config_k) (0.8% at 14);
-    small cardinalities are counted exactly by the sketch's list mode.
+    small cardinalities are counted exactly by the sketch's list mode. The
+    sketch skips empty text, which is counted apart.
     """
     cols = df.columns
-    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_hll_input(df, c), lg_config_k)).alias(f"_d{i}") for i, c in enumerate(cols)])
+
+    def distinct(c: str):
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_hll_input(df, c), lg_config_k))
+        if isinstance(df.schema[c].dataType, (StringType, BinaryType)):
+            estimate = estimate + F.coalesce(F.max((F.length(c) == 0).cast("int")), F.lit(0))
+        return estimate
+
+    wide = df.agg(*[distinct(c).alias(f"_d{i}") for i, c in enumerate(cols)])
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("n_distinct_approx")) for i, c in enumerate(cols)])
     return wide.select(F.inline(entries))
 

@@ -37,8 +37,10 @@ def fractional_age(loans: DataFrame, as_of=None, birth_col: str = BIRTH_DATE) ->
     """Whole days from birth to ``as_of`` divided by 365.25 (null for invalid dates)."""
     dtype = loans.schema[birth_col].dataType
     birth = to_timestamp_ntz(F.col(birth_col), dtype)
-    seconds = F.timestamp_diff("SECOND", birth, _as_of_column(as_of))
-    days = F.floor(seconds.cast("double") / 86400.0)
+    until = _as_of_column(as_of)
+    # Calendar days, less one where the time of day is not reached yet; no time zone takes part.
+    short = F.date_format(until, "HH:mm:ss") < F.date_format(birth, "HH:mm:ss")
+    days = F.datediff(until.cast("date"), birth.cast("date")) - short.cast("int")
     return days / DAYS_PER_YEAR
 
 

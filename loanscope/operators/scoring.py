@@ -281,11 +281,10 @@ def grace_sensitivity(ledger: DataFrame, graces: Sequence[int] = tuple(range(31)
             for g in graces
         ]
     )
-    long = state.select(F.inline(entries))
-    return long.groupBy("grace_days").agg(
-        F.sum("_late").cast("bigint").alias("late_rows"),
-        F.avg("_ratio").alias("mean_late_ratio"),
-    )
+    totals = state.select(F.inline(entries)).groupBy("grace_days").agg(F.sum("_late").alias("_late"), F.avg("_ratio").alias("mean_late_ratio"))
+    # Without rows of the category every period has no late line and no mean.
+    periods = ledger.sparkSession.range(1).select(F.explode(F.array(*[F.lit(int(g)) for g in graces])).alias("grace_days"))
+    return periods.join(totals, "grace_days", "left").select("grace_days", F.coalesce("_late", F.lit(0)).cast("bigint").alias("late_rows"), "mean_late_ratio")
 
 
 SCENARIO_WEIGHT_COLUMNS = {
@@ -294,7 +293,6 @@ SCENARIO_WEIGHT_COLUMNS = {
     "outstanding_balance_ratio": "pesoSaldo",
     "collection_activity_count": "pesoCobranza",
 }
-MAX_SCENARIOS = 10_000
 
 
 def scenario_scores(
@@ -309,16 +307,12 @@ def scenario_scores(
 
     The ledger is aggregated once per loan, counting late lines for each
     distinct grace period of the scenario table; the per-loan state is then
-    paired with the scenarios (a parameter table, size-checked before it is
-    broadcast) and scaled within each scenario.
+    paired with every scenario and scaled within each. No scenarios, no rows.
     """
-    n_scen = scenarios.count()
-    if n_scen > MAX_SCENARIOS:
-        raise ValueError(f"{n_scen} scenarios exceed the limit of {MAX_SCENARIOS}")
     graces = sorted({int(r[0]) for r in scenarios.select(grace_col).distinct().collect() if r[0] is not None})
     lines = typed_lines(filter_category(ledger, category))
     state = lines.groupBy("credito").agg(*partial_state_aggs(graces))
-    n_late = None
+    n_late = F.lit(None).cast("bigint") if not graces else None
     for g in graces:
         cond = F.col(grace_col) == g
         n_late = F.when(cond, F.col(f"n_late_{g}")) if n_late is None else n_late.when(cond, F.col(f"n_late_{g}"))
@@ -327,7 +321,7 @@ def scenario_scores(
         F.col(grace_col),
         *[F.col(c).cast("double").alias(f"_w_{comp}") for comp, c in weight_cols.items()],
     )
-    paired = state.crossJoin(F.broadcast(scen)).withColumn("n_late_sc", n_late)
+    paired = state.crossJoin(scen).withColumn("n_late_sc", n_late)
     comps = paired.select(
         "_sid",
         "credito",

@@ -162,7 +162,7 @@ def batch_segment_performance(scored: DataFrame, scores: DataFrame, segments: di
         aggs.append(F.count_if(pred).alias(f"_n_{sid}"))
         aggs.extend(F.avg(F.when(pred, F.col(m))).alias(f"_a_{sid}_{m}") for m in METRICS)
     if not aggs:
-        raise ValueError("no segments defined")
+        return scored.sparkSession.createDataFrame([], "segment_id bigint, metric string, segment_avg double, overall_avg double, n_segment bigint")
     wide = scored.agg(*aggs).crossJoin(overall_means(scores))
     entries = F.array(
         *[
@@ -189,6 +189,9 @@ def batch_segment_tests(scored: DataFrame, segments: dict[int, Segment], metric:
     """
     from loanscope.functions.stats import regularized_beta
 
+    if not segments:
+        columns = "segment_id bigint, n_segment bigint, n_rest bigint, mean_segment double, mean_rest double, t_statistic double, df double, p_value double"
+        return scored.sparkSession.createDataFrame([], columns)
     x = F.col(metric).cast("double")
     aggs = [F.count(x).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_ss")]
     for sid, seg in segments.items():

@@ -14,7 +14,6 @@ checkpoint folder (``spark.checkpoint.dir``), one fresh sub-folder per run.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is set as the checkpoint folder; a cluster session must name one.
+    When the session names none, a folder beside its warehouse serves.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,11 +47,9 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="loanscope-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    beside = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(beside)
+    return sc.getCheckpointDir() or beside
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

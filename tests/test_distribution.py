@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from loanscope.functions import stats
 from loanscope.functions.stats import exact_quantiles
@@ -95,9 +97,7 @@ def test_quantile_bins_refuse_constant(spark):
         feat.with_score_bin(df, df, score="x").collect()
 
 
-@pytest.mark.parametrize("small", [100_000, 300])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
-    monkeypatch.setattr(stats, "SMALL_GROUP_ROWS", small)
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(size=3000), np.repeat(0.5, 500), rng.integers(0, 5, 200).astype(float)])
     groups = rng.integers(0, 3, len(vals))
@@ -110,13 +110,18 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small):
         assert got[g]["n"] == int((groups == g).sum())
 
 
-def test_bracketed_quantiles_on_real_scores(spark, monkeypatch, sf001):
-    """Force the large-group path (sketch bracket + counted offsets) on real scores."""
-    from helpers import approx_equal_rows, duck_rows, rows_of
-    from loanscope.plans.catalog import JOBS
-    from loanscope.plans.oracle_sql import ORACLE_SQL
+def test_exact_quantiles_with_many_ties(spark):
+    """Four tenths of 150,000 values are equal; the rest spans many magnitudes and both signs."""
+    rng = np.random.default_rng(4)
+    vals = np.concatenate([np.zeros(60_000), rng.normal(size=60_000) * 10.0 ** rng.integers(-8, 9, 60_000), 1e9 + rng.random(30_000)])
+    df = spark.createDataFrame(pd.DataFrame({"v": rng.permutation(vals)}))
+    probs = [0.0, 0.1, 0.25, 0.4, 0.5, 0.75, 0.9, 0.999, 1.0]
+    got = exact_quantiles(df, "v", probs).first()
+    assert [got[f"q{i}"] for i in range(len(probs))] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12, abs=1e-12)
 
-    monkeypatch.setattr(stats, "SMALL_GROUP_ROWS", 50)
-    for name in ("describe_scores", "score_box_stats", "grouped_box_stats"):
-        got = rows_of(JOBS[name](spark, sf001), places=9)
-        assert approx_equal_rows(got, duck_rows(sf001, ORACLE_SQL[name], places=9)), name
+
+def test_value_cells_keep_order(spark):
+    rng = np.random.default_rng(5)
+    vals = np.sort(np.concatenate([rng.normal(size=5000), 2.0 ** np.arange(-20, 20), np.nextafter(2.0 ** np.arange(-20, 20), 0), [np.inf, -np.inf, 1e300]]))
+    cells = [r[0] for r in spark.createDataFrame(pd.DataFrame({"v": vals})).coalesce(1).select(stats.value_cell(F.col("v"))).collect()]
+    assert cells == sorted(cells)
