@@ -63,7 +63,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.0, l1: f
     identity terms, of ``penalty`` times the squared change of its score when they
     are swapped. The L1 term ``l1`` leaves words without steady evidence at 0.
     """
-    buckets, first = _word_buckets(texts)
+    rows = [b[f[i] : f[i + 1]] for _, some in slices(texts) for b, f in [_word_buckets(some)] for i in range(len(some))]
     swaps = _term_buckets()
     rng = np.random.default_rng(5)
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
@@ -79,7 +79,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.0, l1: f
 
     for _ in range(epochs):
         for i in rng.permutation(len(texts)):
-            own = buckets[first[i] : first[i + 1]]
+            own = rows[i]
             at = np.append(own, BUCKETS)
             step(at, np.full(len(at), 1 / (1 + np.exp(-np.clip(weigh(at).sum(), -30, 30))) - toxic[i]))
             terms = [int(b) for b in own if int(b) in swaps]
