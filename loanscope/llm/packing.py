@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, bisect_right, insort
 
 import numpy as np
@@ -126,10 +127,27 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
     return steps, used
 
 
+#: Ids of stretches of text that this worker has met, by tokenizer file.
+_KNOWN: dict[str, dict[str, bytes]] = {}
+_KNOWN_AT_MOST = 1_000_000  # about 250 MB
+
+
+def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
+    """32-bit ids of each stretch; those met before are not tokenized again."""
+    known = _KNOWN.setdefault(name, {})
+    if len(known) > _KNOWN_AT_MOST:
+        known.clear()
+    fresh = [s for s in stretches if s not in known]
+    for at in range(0, len(fresh), 10_000):
+        some = fresh[at : at + 10_000]
+        known.update((s, array("I", e.ids).tobytes()) for s, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False)))
+    return [known[s] for s in stretches]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids and ``end_id``, cut every ``capacity``: doc_id, piece, start, length, ids_crc32, part.
 
-    Words are tokenized once per slice of texts: the tokenizer treats stretches
+    Each different word is tokenized once: the tokenizer treats stretches
     between spaces and line feeds independently, so its ids for a text are those
     of its stretches in order.
     """
@@ -137,12 +155,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches):
         model, part = Tokenizer.from_file(tokenizer), TaskContext.get().partitionId()
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                stretches = pc.split_pattern_regex(pc.fill_null(texts, "").cast(pa.large_string()), "[ \n]")
+            for at, texts in slices(batch.column("text"), 8_000_000):
+                spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
+                stretches = pc.split_pattern(spaced, " ")
                 coded = pc.dictionary_encode(stretches.flatten())
-                encoded = [np.array(e.ids, np.uint32) for e in model.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-                sizes = np.array([len(e) for e in encoded], np.int64)
-                ids = np.concatenate(encoded) if encoded else np.zeros(0, np.uint32)
+                encoded = _encoded(model, tokenizer, coded.dictionary.to_pylist())
+                sizes = np.array([len(e) // 4 for e in encoded], np.int64)
+                ids = np.frombuffer(b"".join(encoded), np.uint32)
                 begin = np.concatenate(([0], np.cumsum(sizes)))
                 order = coded.indices.to_numpy()
                 each = sizes[order]
