@@ -129,7 +129,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
 
 #: Ids of stretches of text that this worker has met, by tokenizer file.
 _KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 1_000_000  # about 250 MB
+_KNOWN_AT_MOST = 250_000  # about 60 MB
 
 
 def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
@@ -155,7 +155,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches):
         model, part = Tokenizer.from_file(tokenizer), TaskContext.get().partitionId()
         for batch in batches:
-            for at, texts in slices(batch.column("text"), 8_000_000):
+            for at, texts in slices(batch.column("text"), 4_000_000):
                 spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
                 stretches = pc.split_pattern(spaced, " ")
                 coded = pc.dictionary_encode(stretches.flatten())
