@@ -129,7 +129,7 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
 
 #: Ids of stretches of text that this worker has met, by tokenizer file.
 _KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 250_000  # about 60 MB
+_KNOWN_AT_MOST = 100_000  # about 25 MB
 
 
 def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
@@ -138,8 +138,8 @@ def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
     if len(known) > _KNOWN_AT_MOST:
         known.clear()
     fresh = [s for s in stretches if s not in known]
-    for at in range(0, len(fresh), 10_000):
-        some = fresh[at : at + 10_000]
+    for at in range(0, len(fresh), 2_000):
+        some = fresh[at : at + 2_000]
         known.update((s, array("I", e.ids).tobytes()) for s, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False)))
     return [known[s] for s in stretches]
 
@@ -155,7 +155,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches):
         model, part = Tokenizer.from_file(tokenizer), TaskContext.get().partitionId()
         for batch in batches:
-            for at, texts in slices(batch.column("text"), 4_000_000):
+            for at, texts in slices(batch.column("text")):
                 spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
                 stretches = pc.split_pattern(spaced, " ")
                 coded = pc.dictionary_encode(stretches.flatten())
