@@ -18,6 +18,7 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -129,14 +130,28 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
 
 #: Ids of stretches of text that this worker has met, by tokenizer file.
 _KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 100_000  # about 25 MB
+_KNOWN_AT_MOST = 200_000  # about 50 MB
 
 
-def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
+#: Where a stretch ends inside a word: before a sign, and after one that is no apostrophe.
+#: Bars are left alone, as special tokens like <|endoftext|> hold them.
+_EDGES = (r"([A-Za-z0-9])([!-/:-@\[-`{}~])", r"([!-&(-/:-@\[-`{}~])([A-Za-z0-9])")
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    """The tokenizer of file ``name``, read once a worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    return Tokenizer.from_file(name)
+
+
+def _encoded(name: str, stretches: list[str]) -> list[bytes]:
     """32-bit ids of each stretch; those met before are not tokenized again."""
-    known = _KNOWN.setdefault(name, {})
-    if len(known) > _KNOWN_AT_MOST:
+    model, known = _tokenizer(name), _KNOWN.setdefault(name, {})
+    if len(known) > _KNOWN_AT_MOST:  # words in use stay
+        used = {s: known[s] for s in stretches if s in known}
         known.clear()
+        known.update(used)
     fresh = [s for s in stretches if s not in known]
     for at in range(0, len(fresh), 2_000):
         some = fresh[at : at + 2_000]
@@ -147,19 +162,22 @@ def _encoded(model: Tokenizer, name: str, stretches: list[str]) -> list[bytes]:
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids and ``end_id``, cut every ``capacity``: doc_id, piece, start, length, ids_crc32, part.
 
-    Each different word is tokenized once: the tokenizer treats stretches
-    between spaces and line feeds independently, so its ids for a text are those
-    of its stretches in order.
+    The tokenizer drops white space and always starts a new token
+    between a letter or digit and a sign (but not after an apostrophe, as in
+    "it's"). Its ids for a text are therefore those of these stretches in order,
+    and a stretch that returns, whatever stands around it, is tokenized once.
     """
 
     def cut(batches):
-        model, part = Tokenizer.from_file(tokenizer), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
+                for edge in _EDGES:
+                    spaced = pc.replace_substring_regex(spaced, edge, r"\1 \2")
                 stretches = pc.split_pattern(spaced, " ")
                 coded = pc.dictionary_encode(stretches.flatten())
-                encoded = _encoded(model, tokenizer, coded.dictionary.to_pylist())
+                encoded = _encoded(tokenizer, coded.dictionary.to_pylist())
                 sizes = np.array([len(e) // 4 for e in encoded], np.int64)
                 ids = np.frombuffer(b"".join(encoded), np.uint32)
                 begin = np.concatenate(([0], np.cumsum(sizes)))
