@@ -1,16 +1,20 @@
 """Command line: ``python -m loanscope JOB DATA_DIR [--output PATH] [--format parquet|csv|json]``.
 
 Runs one job over the portfolio tables in ``DATA_DIR`` and writes its result
-to ``--output`` (or shows the first rows when no output is given).
+to ``--output`` (or shows the first rows when no output is given). The job
+``settings_run`` also takes every field of its settings, such as
+``--grace-days 10 --z-threshold 2``.
 """
 
 from __future__ import annotations
 
 import argparse
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from loanscope.plans.catalog import JOBS
+from loanscope.plans.settings import Settings
 
 
 def main(argv=None) -> None:
@@ -19,9 +23,15 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("--output")
     parser.add_argument("--format", default="parquet")
+    for f in fields(Settings):
+        parser.add_argument("--" + f.name.replace("_", "-"), type=type(f.default), help=f"of settings_run (default {f.default})")
     args = parser.parse_args(argv)
+    chosen = {f.name: getattr(args, f.name) for f in fields(Settings) if getattr(args, f.name) is not None}
+    if chosen and args.job != "settings_run":
+        parser.error("settings apply to settings_run only")
     spark = SparkSession.builder.appName(f"loanscope-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    job = JOBS[args.job]
+    result = job(spark, args.data_dir, Settings(**chosen)) if chosen else job(spark, args.data_dir)
     if args.output:
         result.write.format(args.format).save(args.output)
     else:

@@ -189,19 +189,24 @@ def collection_activity_count(payments: DataFrame, category: str | None = DEFAUL
     return risk_components(payments, category=category).select("credito", "collection_activity_count")
 
 
-def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "_scaled") -> DataFrame:
+def minmax_scale(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), suffix: str = "_scaled", few_groups: bool = False) -> DataFrame:
     """Add ``<col><suffix>`` = (x - min) / (max - min) over all rows (per ``by``).
 
     A constant column (or a null value) scales to 0. Minima and maxima come
     from a one-row (per group) aggregate joined back; with no groups it is
-    broadcast, having exactly one row.
+    broadcast, having exactly one row. ``few_groups`` says that the number of
+    groups has a small bound, such as calendar months, and broadcasts them too,
+    so that rows aren't shuffled on a few keys.
     """
     by = list(by)
     stats = df.groupBy(*by).agg(
         *[F.min(c).alias(f"_min_{c}") for c in cols],
         *[F.max(c).alias(f"_max_{c}") for c in cols],
     )
-    joined = df.join(stats, on=by, how="inner") if by else df.crossJoin(F.broadcast(stats))
+    if by:
+        joined = df.join(F.broadcast(stats) if few_groups else stats, on=by, how="inner")
+    else:
+        joined = df.crossJoin(F.broadcast(stats))
     scaled = []
     for c in cols:
         lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
@@ -229,9 +234,10 @@ def scores_from_components(
     components: DataFrame,
     weights: Mapping[str, float | Column] = DEFAULT_WEIGHTS,
     by: Sequence[str] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Scale components over the portfolio (per ``by``) and weight them."""
-    scaled = minmax_scale(components, COMPONENTS, by=by)
+    scaled = minmax_scale(components, COMPONENTS, by=by, few_groups=few_groups)
     return scaled.select(*by, "credito", weighted_score(weights).alias("risk_score"), *COMPONENTS)
 
 

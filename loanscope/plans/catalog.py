@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.plans import distribution, features, ingest, monitoring, mutual_info, quality, register, scoring, streaming
+from loanscope.plans import distribution, features, ingest, monitoring, mutual_info, portfolio, quality, register, scoring, settings, streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "risk_components": scoring.risk_components,
@@ -83,4 +83,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scenario_rank_stability": monitoring.scenario_rank_stability,
     "segment_comparison_tests": monitoring.segment_comparison_tests,
     "workbook_drift": monitoring.workbook_drift,
+    "rank_features_mi_insights": mutual_info.rank_features_mi_insights,
+    "arrears_worklist": portfolio.arrears_worklist,
+    "vintage_curves": portfolio.vintage_curves,
+    "collection_stage_transitions": portfolio.collection_stage_transitions,
+    "score_history": portfolio.score_history,
+    "clean_register": portfolio.clean_register,
+    "settings_run": settings.settings_run,
+    "custom_settings_run": settings.custom_settings_run,
 }

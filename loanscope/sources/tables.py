@@ -5,6 +5,7 @@ The portfolio arrives as Parquet tables in one folder:
 * ``cuotas``: payment ledger, one row per ledger line, cells as text;
 * ``creditos``: loan register, one row per listed loan per workbook;
 * ``cargas``: workbook upload log;
+* ``recepciones``: when each ledger line reached head office;
 * ``escenarios``: saved scoring parameter sets;
 * ``segmentos``: saved segment definitions, one row per constraint.
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 LEDGER = "cuotas"
 REGISTER = "creditos"
 UPLOADS = "cargas"
+ARRIVALS = "recepciones"
 SCENARIOS = "escenarios"
 SEGMENTS = "segmentos"
 

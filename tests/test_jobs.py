@@ -94,6 +94,14 @@ SCHEMAS = {
     "scenario_rank_stability": "escenario_id bigint, n_loans bigint, spearman double",
     "segment_comparison_tests": "segment_id bigint, n_segment bigint, n_rest bigint, mean_segment double, mean_rest double, t_statistic double, df double, p_value double",
     "workbook_drift": "source_file string, score_bin int, n_loans bigint, share double, portfolio_share double",
+    "rank_features_mi_insights": RANK,
+    "arrears_worklist": "credito string, n_overdue bigint, overdue_amount double, oldest_due timestamp_ntz, days_overdue bigint, risk_score double",
+    "vintage_curves": "vintage date, months_on_book int, n_loans bigint, n_due bigint, n_late bigint, cumulative_late_ratio double",
+    "collection_stage_transitions": "from_stage string, to_stage string, n bigint, share double",
+    "score_history": f"month date, credito string, {SCORE}, previous_score double",
+    "clean_register": "numeroCredito string, source_file string, nombreCliente string, fechaNacimiento date, genero string, estadoCivil string, personasACargo int, nivelEducativo string, ocupacion string, tipoVivienda string, ciudad string, departamento string, ingresosMensuales double, puntajeBuro int, montoFinanciado double, plazoMeses int, tasaMensual double, cuotaInicial double, marcaMoto string, cilindraje int, canalVenta string, concesionario string, fechaSolicitud timestamp_ntz, licenciaConduccion boolean, clienteNuevo boolean, n_rows bigint",
+    "settings_run": "credito string, risk_score double, side string, score_bin int",
+    "custom_settings_run": "credito string, risk_score double, side string, score_bin int",
 }
 
 # The neighbour estimators are covered at small scale in test_mutual_info.
