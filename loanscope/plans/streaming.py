@@ -1,36 +1,51 @@
-"""Streaming and incremental scoring jobs over the ledger."""
+"""Streaming and incremental jobs over the ledger.
+
+Each takes a ``work_dir``. Given the same one again, in any session, a job goes
+on where it stopped; without one it starts afresh in a new folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.plans.common import ledger
-from loanscope.sources.tables import LEDGER, UPLOADS, new_run_dir, read_table, table_path
+from loanscope.sources.tables import ARRIVALS, LEDGER, UPLOADS, new_run_dir, read_table, table_path
+from loanscope.streaming import collections
 from loanscope.streaming import scoring as st
+from loanscope.streaming.versions import Versions
 
 
-def _run_stream(spark: SparkSession, data_dir: str, produce: str) -> DataFrame:
-    run = new_run_dir(spark, f"streaming_{produce}")
+def _run_stream(spark: SparkSession, data_dir: str, produce: str, work_dir: str | None) -> DataFrame:
+    run = work_dir or new_run_dir(spark, f"streaming_{produce}")
     schema = ledger(spark, data_dir).schema
     q = st.start_component_stream(spark, table_path(data_dir, LEDGER), schema, f"{run}/out", f"{run}/checkpoint", produce=produce)
     q.awaitTermination()
-    latest = st.latest_batch_path(f"{run}/out", spark)
+    out = Versions(spark, f"{run}/out")
+    latest = out.latest()
     if latest is None:
         raise RuntimeError("the stream produced no batch")
-    return spark.read.parquet(latest)
+    return out.read(latest)
 
 
-def streaming_risk_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_risk_components(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per-loan components maintained by a stream over the ledger rows."""
-    return _run_stream(spark, data_dir, "components")
+    return _run_stream(spark, data_dir, "components", work_dir)
 
 
-def streaming_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_risk_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """All loans rescored after every micro-batch of arriving ledger rows."""
-    return _run_stream(spark, data_dir, "scores")
+    return _run_stream(spark, data_dir, "scores", work_dir)
 
 
-def incremental_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_risk_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Scores kept current as workbooks arrive in upload order."""
-    run = new_run_dir(spark, "incremental_scores")
+    run = work_dir or new_run_dir(spark, "incremental_scores")
     return st.incremental_scores(spark, read_table(spark, data_dir, UPLOADS), ledger(spark, data_dir), run)
+
+
+def daily_collections_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Cash collected per office and day, kept current while ledger lines arrive."""
+    run = work_dir or new_run_dir(spark, "daily_collections")
+    arrivals = read_table(spark, data_dir, ARRIVALS)
+    collections.start_collections_stream(spark, table_path(data_dir, LEDGER), ledger(spark, data_dir).schema, arrivals, run).awaitTermination()
+    return collections.office_collections(spark, run, read_table(spark, data_dir, UPLOADS))

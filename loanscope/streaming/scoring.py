@@ -19,6 +19,7 @@ the state therefore lives as long as the loan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ from loanscope.operators.scoring import (
     scores_from_components,
     typed_lines,
 )
+from loanscope.streaming.versions import Log, Versions, as_stream_path
 
 STATE_COLUMNS = (
     "credito",
@@ -51,34 +53,6 @@ STATE_COLUMNS = (
 )
 
 
-def as_stream_path(path: str) -> str:
-    """A path the file stream source accepts.
-
-    The source watches folders; a single ``.parquet`` file is turned into a
-    glob matching exactly that file, so its folder is watched for it alone.
-    """
-    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
-
-
-def latest_batch_path(output_path: str, spark: SparkSession) -> str | None:
-    """Folder of the highest completed batch under ``output_path``, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(output_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            best = n if best is None or n > best else best
-    return None if best is None else f"{output_path.rstrip('/')}/batch={best}"
-
-
 def start_component_stream(
     spark: SparkSession,
     source_path: str,
@@ -107,10 +81,12 @@ def start_component_stream(
     lines = typed_lines(filter_category(rows, category))
     state = lines.groupBy("credito").agg(*partial_state_aggs((grace_days,)))
 
+    versions = Versions(spark, output_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         comps = batch.select("credito", *components_from_state(grace_days))
         out = scores_from_components(comps, weights).select(*SCORE_COLUMNS) if produce == "scores" else comps
-        out.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
+        versions.write(out, batch_id)
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -133,9 +109,6 @@ def _merge_state(previous: DataFrame | None, partial: DataFrame) -> DataFrame:
     )
 
 
-MAX_UPLOADS = 1_000_000
-
-
 def incremental_scores(
     spark: SparkSession,
     uploads: DataFrame,
@@ -146,44 +119,36 @@ def incremental_scores(
 ) -> DataFrame:
     """Merge workbooks one at a time in upload order and keep the scores current.
 
-    ``work_dir`` holds ``state/v=<n>`` (per-loan state after the n-th merge),
-    ``scores/v=<n>`` and ``merged/`` (the log of merged workbooks). Calling
-    again with the same ``work_dir`` resumes after the last logged merge, and
-    a workbook already in the log is never merged twice. Returns the latest
-    scores.
+    ``work_dir`` holds per-loan state (``state``) and ``scores``, one version a
+    merge, and ``merged``, the log of merged workbooks. Calling again with the
+    same ``work_dir`` resumes after the last logged merge, and a workbook in the
+    log is never merged twice. The ledger is read once a call, for all workbooks
+    still to merge. Returns the latest scores.
     """
-    n_uploads = uploads.count()
-    if n_uploads > MAX_UPLOADS:
-        raise ValueError(f"{n_uploads} uploads exceed the limit of {MAX_UPLOADS}")
-    order = [r[0] for r in uploads.orderBy("cargado_en", "source_file").select("source_file").collect()]
     base = work_dir.rstrip("/")
-    log_path = f"{base}/merged"
-    done: dict[str, int] = {}
-    if _exists(spark, log_path):
-        for r in spark.read.parquet(log_path).collect():
-            done[r["source_file"]] = int(r["version"])
-    version = max(done.values(), default=-1)
-    state = spark.read.parquet(f"{base}/state/v={version}") if version >= 0 else None
-    lines_all = typed_lines(filter_category(ledger, category), keep=["source_file"])
-    for wb in order:
-        if wb in done:
-            continue
+    log = Log(spark, f"{base}/merged", "source_file string, version int")
+    states, scores = Versions(spark, f"{base}/state"), Versions(spark, f"{base}/scores")
+    last = log.read().agg(F.max("version")).first()[0]
+    version = -1 if last is None else last
+    pending = uploads.select("cargado_en", "source_file").join(log.read(), "source_file", "left_anti")
+    # Reduced to one row per workbook and loan, stored by workbook.
+    lines = typed_lines(filter_category(ledger, category), keep=["source_file"]).join(pending.select("source_file"), "source_file", "left_semi")
+    partials = lines.groupBy("source_file", "credito").agg(*partial_state_aggs((DEFAULT_GRACE_DAYS,)))
+    arrivals = [] if pending.isEmpty() else pending.orderBy("cargado_en", "source_file").toLocalIterator()
+    by_workbook = None
+    for arrival in arrivals:
+        if by_workbook is None:
+            path = f"{base}/partials/{uuid.uuid4().hex}"
+            partials.write.partitionBy("source_file").parquet(path)
+            by_workbook = spark.read.schema(partials.schema).parquet(path)
+        workbook = arrival["source_file"]
+        partial = by_workbook.where(F.col("source_file") == workbook).drop("source_file")
+        merged = _merge_state(states.read(version) if version >= 0 else None, partial)
         version += 1
-        partial = lines_all.where(F.col("source_file") == wb).groupBy("credito").agg(*partial_state_aggs((DEFAULT_GRACE_DAYS,)))
-        merged = _merge_state(state, partial)
-        state_path = f"{base}/state/v={version}"
-        merged.write.mode("overwrite").parquet(state_path)
-        state = spark.read.parquet(state_path)
-        comps = state.select("credito", *components_from_state(DEFAULT_GRACE_DAYS))
-        scores_from_components(comps, weights).select(*SCORE_COLUMNS).write.mode("overwrite").parquet(f"{base}/scores/v={version}")
-        spark.createDataFrame([(wb, version)], "source_file string, version int").write.mode("append").parquet(log_path)
-        done[wb] = version
+        states.write(merged, version)
+        components = states.read(version).select("credito", *components_from_state(DEFAULT_GRACE_DAYS))
+        scores.write(scores_from_components(components, weights).select(*SCORE_COLUMNS), version)
+        log.append([(workbook, version)])
     if version < 0:
         raise ValueError("no workbook has been merged")
-    return spark.read.parquet(f"{base}/scores/v={version}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return scores.read(version)

@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.operators import scoring
+from loanscope.plans import streaming as jobs
+from loanscope.streaming import collections
 from loanscope.streaming import scoring as st
+from loanscope.streaming.versions import Versions
 
 from helpers import rows_of
 
@@ -39,15 +42,15 @@ def test_stream_equals_batch_and_survives_restart(spark, sf0001, tmp_dir, produc
     out, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     q = st.start_component_stream(spark, src, ledger.schema, out, ckpt, produce=produce, max_files_per_trigger=1)
     q.awaitTermination()
-    first = st.latest_batch_path(out, spark)
+    first = Versions(spark, out).latest()
     arrive(staged[2], 2)
     arrive(staged[3], 3)
     q = st.start_component_stream(spark, src, ledger.schema, out, ckpt, produce=produce, max_files_per_trigger=1)
     q.awaitTermination()
-    last = st.latest_batch_path(out, spark)
+    last = Versions(spark, out).latest()
     assert first != last
     expected = scoring.risk_scores(ledger) if produce == "scores" else scoring.risk_components(ledger)
-    got = spark.read.parquet(last)
+    got = Versions(spark, out).read(last)
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
 
 
@@ -64,3 +67,30 @@ def test_incremental_merge_any_order_and_resume(spark, sf0001, tmp_dir):
     assert rows_of(got) == rows_of(expected) == rows_of(again)
     log = spark.read.parquet(f"{work}/merged")
     assert log.count() == len(files) and log.select("source_file").distinct().count() == len(files)
+
+
+def test_daily_collections_count_each_line_once_across_stops(spark, sf0001, tmp_dir):
+    ledger = spark.read.parquet(f"{sf0001}/cuotas.parquet")
+    arrivals = spark.read.parquet(f"{sf0001}/recepciones.parquet")
+    uploads = spark.read.parquet(f"{sf0001}/cargas.parquet").limit(2)
+    src, work = f"{tmp_dir}/src", f"{tmp_dir}/work"
+    # Every part arrives, and the first one again at the end.
+    parts = split_files(spark, ledger, f"{tmp_dir}/staged", 3)
+    for i, part in enumerate([*parts, parts[0]]):
+        spark.read.schema(ledger.schema).parquet(part).coalesce(1).write.mode("append").parquet(src)
+        if i != 1:
+            collections.start_collections_stream(spark, src, ledger.schema, arrivals, work, max_files_per_trigger=1).awaitTermination()
+    got = collections.office_collections(spark, work, uploads)
+
+    lines = scoring.typed_lines(scoring.filter_category(ledger), keep=["source_file"]).dropDuplicates(["seq"]).where("paid IS NOT NULL")
+    lines = lines.join(uploads, "source_file", "left").join(arrivals.withColumnRenamed("row_seq", "seq"), "seq", "left")
+    expected = lines.groupBy("oficina", F.to_date("paid").alias("payment_day")).agg(
+        F.count("*"), F.sum(F.coalesce("amount_paid", F.lit(0.0))), F.max("recibido_en")
+    )
+    assert rows_of(got, 3) == rows_of(expected, 3) != []
+
+
+@pytest.mark.parametrize("job", ["streaming_risk_scores", "incremental_risk_scores", "daily_collections_stream"])
+def test_a_job_called_again_with_its_work_folder_repeats_nothing(spark, sf0001, tmp_dir, job):
+    first = rows_of(getattr(jobs, job)(spark, sf0001, f"{tmp_dir}/work"), 3)
+    assert rows_of(getattr(jobs, job)(spark, sf0001, f"{tmp_dir}/work"), 3) == first != []
