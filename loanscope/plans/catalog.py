@@ -90,6 +90,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "collection_stage_transitions": portfolio.collection_stage_transitions,
     "score_history": portfolio.score_history,
     "clean_register": portfolio.clean_register,
+    "applicant_risk_predictions": portfolio.applicant_risk_predictions,
     "settings_run": settings.settings_run,
     "custom_settings_run": settings.custom_settings_run,
 }

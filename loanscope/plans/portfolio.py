@@ -1,10 +1,10 @@
-"""Portfolio reports: arrears, vintages, roll rates, score history, clean register."""
+"""Portfolio reports, the clean register and predictions for applicants."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanscope.operators import history, instalments
+from loanscope.operators import applicant_model, history, instalments
 from loanscope.operators import register_cleaning as cleaning
 from loanscope.plans.common import AS_OF, ledger, register_table, scores
 from loanscope.sources.sinks import write_table
@@ -37,3 +37,19 @@ def clean_register(spark: SparkSession, data_dir: str, output_path: str | None =
     clean, quarantine = cleaning.clean_register(register_table(spark, data_dir), read_table(spark, data_dir, UPLOADS))
     write_table(quarantine, f"{path}/quarantine")
     return spark.read.parquet(write_table(clean, f"{path}/clean"))
+
+
+def applicant_risk_predictions(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Expected score of every listed loan and application.
+
+    Writes the ``predictions``, the fitted ``model`` for later applications and
+    its ``error`` on loans it did not see; returns the written predictions.
+    """
+    path = output_path or new_run_dir(spark, "applicant_risk")
+    predicted, model = applicant_model.predict_register(register_table(spark, data_dir), scores(spark, data_dir))
+    write_table(predicted.select("numeroCredito", "source_file", "risk_score", "predicted_score"), f"{path}/predictions")
+    if model is not None:
+        model.save(f"{path}/model")
+    written = spark.read.parquet(f"{path}/predictions")
+    write_table(applicant_model.prediction_error(written), f"{path}/error")
+    return written

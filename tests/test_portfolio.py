@@ -5,9 +5,10 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from loanscope.operators import distribution, features, scoring
+from loanscope.operators import applicant_model, distribution, features, scoring
 from loanscope.operators.cleaning import coerce_ledger
 from loanscope.operators.register_cleaning import clean_register
 from loanscope.plans import portfolio, settings
@@ -144,3 +145,14 @@ def test_own_settings_change_scores_sides_and_bins(spark, sf0001):
     outliers = distribution.outliers_zscore(expected, "risk_score", keep=["credito"], threshold=2)
     assert rows_of(run.where("side IS NOT NULL").select("credito", "side")) == rows_of(outliers.select("credito", "side"))
     assert {r[0] for r in run.select("score_bin").distinct().collect()} - {None} == {0, 1, 2, 3, 4}
+
+
+def test_applicant_predictions_beat_the_mean_on_unseen_loans(spark, sf001, tmp_dir):
+    predicted = portfolio.applicant_risk_predictions(spark, sf001, f"{tmp_dir}/risk")
+    register = spark.read.parquet(f"{sf001}/creditos.parquet")
+    assert predicted.count() == register.count()
+    assert predicted.where("predicted_score IS NULL OR predicted_score NOT BETWEEN 0 AND 1").isEmpty()
+    error = spark.read.parquet(f"{tmp_dir}/risk/error").first()
+    assert error["model_error"] <= 0.95 * error["mean_error"]
+    later = applicant_model.predict(PipelineModel.load(f"{tmp_dir}/risk/model"), applicant_model.application_features(register))
+    assert later.where("predicted_score IS NULL").isEmpty()
