@@ -136,28 +136,29 @@ def _alike(percent: int):
     return alike
 
 
-def _likely_pairs(open_members: DataFrame, percent: int, rows: int, block: int = 2000) -> DataFrame:
+def _likely_pairs(open_members: DataFrame, percent: int, block: int = 2000) -> DataFrame:
     """Pairs of members of one band value whose signatures match though their roots differ.
 
-    ``open_members`` has band, value, node, root and signature. Large band values
-    are cut into blocks, and each pair of blocks is one group. A pair that shares
-    several bands is given for the first of them only.
+    ``open_members`` has band, value, node, root, signature and bands (the node's
+    values of all bands). Large band values are cut into blocks, and each pair of
+    blocks is one group. A pair that shares several bands is given for the first
+    of them only.
     """
 
     def compare(table: pa.Table) -> pa.Table:
         nodes, roots, own = (table[c].to_numpy() for c in ("node", "root", "own"))
         low, high, band = table["low"][0].as_py(), table["high"][0].as_py(), table["band"][0].as_py()
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+        values = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
         found = []
         for i in left:
             others = right[(roots[right] != roots[i]) & ((low != high) | (nodes[right] > nodes[i]))]
             if not len(others):
                 continue
-            same = marks[others] == marks[i]
-            near = same.mean(1) >= _least_rate(percent, marks.shape[1])
-            shared = same[near].reshape(near.sum(), marks.shape[1] // rows, rows).all(2).argmax(1)
-            found += [(nodes[i], nodes[j]) for j in others[near][shared == band]]
+            near = others[(marks[others] == marks[i]).mean(1) >= _least_rate(percent, marks.shape[1])]
+            first = (values[near] == values[i]).argmax(1)
+            found += [(nodes[i], nodes[j]) for j in near[first == band]]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs.min(1), "b": pairs.max(1)}) if len(pairs) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
 
@@ -165,7 +166,7 @@ def _likely_pairs(open_members: DataFrame, percent: int, rows: int, block: int =
     dealt = open_members.join(blocks, ["band", "value"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return dealt.select("band", "value", "low", "high", "own", "node", "root", "signature").groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.select("band", "value", "low", "high", "own", "node", "root", "signature", "bands").groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(shingle: int, percent: int):
@@ -231,8 +232,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     state = waiting.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = state.groupBy("band", "value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
     split = split.filter("least < most and members > 2").select("band", "value")  # two members have met already
-    state = state.join(split, ["band", "value"]).join(nodes.select("node", "signature"), "node")
-    more = _likely_pairs(state, percent, rows)
+    state = state.join(split, ["band", "value"]).join(heads.select("node", "signature", "bands"), "node")
+    more = _likely_pairs(state, percent)
     more = stored(_with(more, nodes, "text").filter(confirmed).select("a", "b"), "near-duplicate-links")
     roots = components(links.union(more))
 

@@ -141,6 +141,13 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == brute_groups(texts, 4, 80)
 
 
+def test_pair_is_compared_though_an_earlier_band_agrees_in_low_bytes_only(spark):
+    signature = bytearray(range(4))  # low bytes agree everywhere, the first band's full minima do not
+    rows = [(1, 50, node, node, signature, [10 + node, 50]) for node in (1, 2)]
+    members = spark.createDataFrame(rows, "band int, value long, node long, root long, signature binary, bands array<long>")
+    assert [tuple(r) for r in near_duplicates._likely_pairs(members, 80).collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)]
     roots = near_duplicates.components(spark.createDataFrame(edges, "a long, b long")).collect()
