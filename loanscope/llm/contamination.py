@@ -6,6 +6,11 @@ documents and benchmark items. A document holds an item if most of the item's
 windows occur in it and the placeholders stand for consistent values: wherever
 the item repeats a value, the document repeats one too.
 
+Capitals show names only inside sentences, so texts are read in three ways: with no
+names, which finds copies in any letter case; with names inside sentences; and
+with the words that open sentences as names too. In the last way an item's opening
+word may change only if the item itself shows that it is a name.
+
 A bit table of fixed size over the benchmark's windows keeps other windows from
 being shuffled; the exact join follows.
 """
@@ -33,10 +38,13 @@ _SMALL = np.isin(np.arange(256), range(97, 123))
 _PART = _DIGIT | _UPPER | _SMALL | (np.arange(256) >= 128)
 _STOP = np.isin(np.arange(256), list(b".!?:;\n"))
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (101, 102, 103))
+#: What counts as a name in each reading of a text.
+NO_NAMES, INNER_NAMES, ALL_NAMES = range(3)
+_READING = np.array([0x5851F42D4C957F2D, 0, 0x14057B7EF767814F], np.uint64)  # keeps the windows of readings apart
 
 
 class Templates:
-    """Template words of a slice of texts: ``hashes``, the placeholder values behind them (0: none) and their ``owner``."""
+    """Words of a slice of texts with their ``values`` (hashes), their ``owner`` and what they can stand for."""
 
     def __init__(self, texts: pa.Array):
         raw = Words(texts, lower=False)
@@ -57,50 +65,76 @@ class Templates:
         stops = np.concatenate(([0], np.cumsum(_STOP[data] & ~part)))
         opens = np.ones(len(starts), bool)  # first word of a sentence
         opens[1:] = (owner[1:] != owner[:-1]) | (stops[starts[1:]] > stops[ends[:-1]])
-        name = titled & ~opens
         unit = np.zeros(len(starts), bool)
         unit[1:] = number[:-1] & (owner[1:] == owner[:-1]) & np.isin(values[1:], _UNIT_HASHES)
-        slot = number | name | unit
-        kept = np.ones(len(starts), bool)  # a name of several words is one placeholder, with the value of its first word
-        kept[1:] = ~(name[1:] & name[:-1])
-        self.hashes = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, values)))[kept]
-        self.values = np.where(slot, values, np.uint64(0))[kept]
-        self.owner = owner[kept]
-
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash, first word (counted in its text) and text of every window."""
-        hashes = windows(self.hashes, size)
+        self.values, self.owner, self.number, self.unit = values, owner, number, unit
+        self.titled, self.name, self.opener = titled, titled & ~opens, titled & opens
+
+    def known_openers(self) -> np.ndarray:
+        """Words opening a sentence that their text shows to be names: they are one inside a sentence, or open several and are never written small."""
+        keys = mix(self.values + self.owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        opening, counts = np.unique(keys[self.opener], return_counts=True)
+        repeated = np.setdiff1d(opening[counts > 1], keys[~self.titled])
+        return self.opener & (np.isin(keys, keys[self.name]) | np.isin(keys, repeated))
+
+    def windows(self, size: int, reading: int) -> tuple[np.ndarray, ...]:
+        """Hash, first word (counted in its text), text and place among the template words of every window; and the template words' positions."""
+        name = (np.zeros(len(self.name), bool), self.name, self.titled)[reading]
+        words = np.where(self.number, _NUMBER, np.where(name, _NAME, np.where(self.unit, _UNIT, self.values)))
+        kept = np.ones(len(words), bool)  # a name of several words is one placeholder, with the value of its first word
+        if reading != NO_NAMES:
+            kept[1:] = ~(self.name[1:] & self.name[:-1])
+        kept = np.flatnonzero(kept)
+        owner = self.owner[kept]
+        hashes = windows(words[kept], size) ^ _READING[reading]
         at = np.arange(len(hashes))
-        at = at[self.owner[at] == self.owner[at + size - 1]] if len(at) else at
-        first = np.searchsorted(self.owner, self.owner[at])
-        return hashes[at], at - first, self.owner[at]
+        at = at[owner[at] == owner[at + size - 1]] if len(at) else at
+        return hashes[at], at - np.searchsorted(owner, owner[at]), owner[at], at, kept
 
 
 _UNIT_HASHES = Words(pa.array([" ".join(UNITS)])).hashes
 
 
 def template_windows(table: DataFrame, key: str, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of every text: key, window, place, slots (values of its placeholders); only those in the ``wanted`` bits."""
+    """Windows of every text in every reading: key, reading, window, place, slots (values of its placeholders) and fixed.
+
+    With ``wanted`` only windows in those bits are given. Without it the texts are
+    benchmark items: ``fixed`` marks opening words that must stay as they are, and
+    openings are read as names only in items with an opening word that may change.
+    """
 
     def cut(batches):
         for batch in batches:
             for at, texts in slices(batch.column("text")):
                 templates = Templates(texts)
-                hashes, place, owner = templates.windows(size)
-                start = np.searchsorted(templates.owner, owner) + place
-                if wanted is not None:
-                    bit = mix(hashes) >> np.uint64(64 - FILTER_BITS)
-                    keep = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                known = templates.known_openers() if wanted is None else templates.opener
+                for reading in (NO_NAMES, INNER_NAMES, ALL_NAMES):
+                    hashes, place, owner, start, kept = templates.windows(size, reading)
+                    if wanted is not None:
+                        bit = mix(hashes) >> np.uint64(64 - FILTER_BITS)
+                        keep = (wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    else:
+                        keep = np.isin(owner, templates.owner[known]) | (reading != ALL_NAMES)
                     hashes, place, owner, start = hashes[keep], place[keep], owner[keep], start[keep]
-                slots = templates.values[(start[:, None] + np.arange(size)).ravel()].view(np.int64)
-                offsets = np.arange(0, len(slots) + 1, size, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).slice(at, len(texts)).take(pa.array(owner)), pa.array(hashes.view(np.int64)), pa.array(place.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(slots))],
-                    [key, "window", "place", "slots"],
-                )
+                    words = kept[(start[:, None] + np.arange(size)).ravel()]
+                    opener = templates.opener[words] & (reading == ALL_NAMES)
+                    slot = templates.number[words] | templates.unit[words] | (templates.name[words] & (reading != NO_NAMES)) | opener
+                    slots = np.where(slot, templates.values[words], np.uint64(0)).view(np.int64)
+                    offsets = pa.array(np.arange(0, len(slots) + 1, size, dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            batch.column(key).slice(at, len(texts)).take(pa.array(owner)),
+                            pa.array(np.full(len(hashes), reading, np.int32)),
+                            pa.array(hashes.view(np.int64)),
+                            pa.array(place.astype(np.int32)),
+                            pa.ListArray.from_arrays(offsets, pa.array(slots)),
+                            pa.ListArray.from_arrays(offsets, pa.array(opener & ~known[words])),
+                        ],
+                        [key, "reading", "window", "place", "slots", "fixed"],
+                    )
 
     kind = dict(table.select(key).dtypes)[key]
-    return table.select(key, "text").mapInArrow(cut, f"{key} {kind}, window long, place int, slots array<long>")
+    return table.select(key, "text").mapInArrow(cut, f"{key} {kind}, reading int, window long, place int, slots array<long>, fixed array<boolean>")
 
 
 def _bit_table(items: DataFrame) -> np.ndarray:
@@ -124,22 +158,25 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     """Benchmark items found in documents: doc_id, item_id and coverage (share of the item's windows).
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item counts as
-    found if at least ``percent`` percent of its distinct windows occur with
-    consistent placeholder values. Null and empty texts, rows without an id, and
+    found if in one reading at least ``percent`` percent of its distinct windows occur
+    with consistent placeholder values; coverage is that of the best reading. Null and empty texts, rows without an id, and
     items shorter than a window match nothing. Repeated rows give no repeated pairs.
     """
     items = stored(template_windows(benchmark.filter("item_id is not null"), "item_id", window), "benchmark-windows")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
-    found = template_windows(docs.filter("doc_id is not null"), "doc_id", window, _bit_table(items))
-    own = items.select("item_id", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    sizes = items.groupBy("item_id", "reading").agg(F.countDistinct("window").alias("windows"))
+    found = template_windows(docs.filter("doc_id is not null"), "doc_id", window, _bit_table(items)).drop("reading", "fixed")
+    own = items.select("item_id", "reading", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"), "fixed")
+    met = found.join(own, "window").filter("not exists(arrays_zip(fixed, item_slots, slots), x -> x.fixed and x.item_slots != x.slots)")
     # Windows at one distance between document and item belong to one occurrence.
-    met = stored(found.join(own, "window").withColumn("shift", F.col("place") - F.col("item_place")), "benchmark-matches")
-    values = met.select("doc_id", "item_id", "shift", F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("v"))
-    values = values.filter("v.theirs != 0").select("doc_id", "item_id", "shift", "v.theirs", "v.ours").distinct()
-    torn = values.groupBy("doc_id", "item_id", "shift", "theirs").count().filter("count > 1").select("doc_id", "item_id", "shift").distinct()
-    steady = met.join(torn, ["doc_id", "item_id", "shift"], "left_anti")
-    covered = steady.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("met")).join(sizes, "item_id")
-    return covered.filter(F.col("met") * 100 >= F.col("windows") * percent).select("doc_id", "item_id", (F.col("met") / F.col("windows")).alias("coverage"))
+    occurrence = ["doc_id", "item_id", "reading", "shift"]
+    met = stored(met.withColumn("shift", F.col("place") - F.col("item_place")).drop("fixed"), "benchmark-matches")
+    values = met.select(*occurrence, F.explode(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))).alias("v"))
+    values = values.filter("v.theirs != 0").select(*occurrence, "v.theirs", "v.ours").distinct()
+    torn = values.groupBy(*occurrence, "theirs").count().filter("count > 1").select(*occurrence).distinct()
+    steady = met.join(torn, occurrence, "left_anti")
+    covered = steady.groupBy("doc_id", "item_id", "reading").agg(F.countDistinct("window").alias("met")).join(sizes, ["item_id", "reading"])
+    covered = covered.filter(F.col("met") * 100 >= F.col("windows") * percent)
+    return covered.groupBy("doc_id", "item_id").agg(F.max(F.col("met") / F.col("windows")).alias("coverage"))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -246,6 +246,16 @@ def test_benchmark_questions_are_found_with_other_numbers_and_names(spark):
     assert not {r.doc_id for r in contamination.contaminated_documents(docs, items).collect()} & {3, 4, 5}
 
 
+def test_benchmark_questions_are_found_in_any_case_and_with_other_names_opening_sentences(spark):
+    question = "Tom has 5 apples. Tom buys 3 more apples at the shop. How many apples does Tom have now?"
+    trivia = "What is the capital of France?"
+    texts = [question.replace("Tom", "Anna"), question.upper(), question.lower(), "It is the capital of Spain.", trivia.upper()]
+    docs = spark.createDataFrame([(i, f"Some words before. {text} Some words after.") for i, text in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(8, question), (9, trivia)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.coverage for r in contamination.contaminated_documents(docs, items).collect()}
+    assert found == {(0, 8): 1.0, (1, 8): 1.0, (2, 8): 1.0, (4, 9): 1.0}
+
+
 def test_language_is_found_on_held_out_texts(spark):
     rng, kinds = random.Random(15), {"xx": vocabulary(16), "yy": [w[::-1] for w in vocabulary(17)]}
     rows = [(i, prose(rng, kinds["xx" if i % 2 else "yy"], 30), "xx" if i % 2 else "yy", None, None) for i in range(200)] + [(999, "12 34 !", "xx", None, None)]
