@@ -30,29 +30,36 @@ BUCKETS = 1 << 20
 _PLAIN = np.isin(np.arange(256), list(range(48, 58)) + list(range(97, 123)) + list(range(128, 256)))
 
 
-def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_buckets(texts: pa.Array, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of each text's words and word beginnings, and where each text's begin.
 
     Beginnings of 4 to 8 bytes catch insults in all their forms. Punctuation divides words.
+    Words that are or begin with one of ``without`` (hashes) are left out.
     """
     words = Words(texts)
     spaced = np.where(_PLAIN[words.bytes], words.bytes, 32).astype(np.uint8)
     clean = Words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(words.offsets.astype(np.int64)), pa.py_buffer(spaced)))
-    keys = [clean.owner * BUCKETS + (clean.hashes % np.uint64(BUCKETS)).astype(np.int64)]
+    keep = np.ones(len(clean.starts), bool) if without is None else ~np.isin(clean.hashes, without)
+    parts = [(np.arange(len(keep)), clean.hashes)]
     for size in range(4, 9):
-        long = clean.ends - clean.starts > size
+        long = np.flatnonzero(clean.ends - clean.starts > size)
         starts = clean.starts[long]
-        keys.append(clean.owner[long] * BUCKETS + (clean.span_hashes(starts, starts + size) % np.uint64(BUCKETS)).astype(np.int64))
+        parts.append((long, clean.span_hashes(starts, starts + size)))
+        if without is not None:
+            keep[long[np.isin(parts[-1][1], without)]] = False
+    keys = [clean.owner[at[keep[at]]] * BUCKETS + (hashes[keep[at]] % np.uint64(BUCKETS)).astype(np.int64) for at, hashes in parts]
     keys = np.unique(np.concatenate(keys))
     return keys % BUCKETS, np.searchsorted(keys, np.arange(len(texts) + 1) * BUCKETS)
 
 
-def _term_buckets() -> dict[int, list[int]]:
-    """For the bucket of each identity term, the buckets of the other terms of its kind."""
+def _term_buckets() -> dict[int, tuple[np.ndarray, list[np.ndarray]]]:
+    """For the bucket of each identity term, all buckets of the term and those of each other term of its kind."""
     out = {}
     for terms in IDENTITY_TERMS.values():
-        buckets = (Words(pa.array(terms)).hashes % np.uint64(BUCKETS)).astype(np.int64).tolist()
-        out |= {b: [x for x in buckets if x != b] for b in buckets}
+        names = (Words(pa.array(terms)).hashes % np.uint64(BUCKETS)).astype(np.int64).tolist()
+        buckets, first = _word_buckets(pa.array(terms))
+        full = [buckets[first[i] : first[i + 1]] for i in range(len(terms))]
+        out |= {name: (full[i], full[:i] + full[i + 1 :]) for i, name in enumerate(names)}
     return out
 
 
@@ -61,10 +68,15 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.0, l1: f
 
     Each step takes the gradient of a text's log loss and, where the text holds
     identity terms, of ``penalty`` times the squared change of its score when they
-    are swapped. The L1 term ``l1`` leaves words without steady evidence at 0.
+    are swapped, with all the buckets that the terms have. The L1 term ``l1`` leaves words without steady evidence at 0.
     """
     rows = [b[f[i] : f[i + 1]] for _, some in slices(texts) for b, f in [_word_buckets(some)] for i in range(len(some))]
     swaps = _term_buckets()
+    names, every = np.array(list(swaps)), np.unique(np.concatenate([own for own, _ in swaps.values()]))
+    terms = {i: found for i, own in enumerate(rows) if len(found := own[np.isin(own, names)])}
+    hashes = Words(pa.array([" ".join(sum(IDENTITY_TERMS.values(), []))])).hashes
+    # Buckets of terms that other words of the text have too; a swap leaves these as they are.
+    stay = {i: np.intersect1d(_word_buckets(texts.slice(i, 1), hashes)[0], every) for i in terms}
     rng = np.random.default_rng(5)
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     limit = np.append(np.full(BUCKETS, l1), 0.0)
@@ -82,11 +94,11 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, penalty: float = 1.0, l1: f
             own = rows[i]
             at = np.append(own, BUCKETS)
             step(at, np.full(len(at), 1 / (1 + np.exp(-np.clip(weigh(at).sum(), -30, 30))) - toxic[i]))
-            terms = [int(b) for b in own if int(b) in swaps]
-            if terms:
-                other = [int(rng.choice(swaps[b])) for b in terms]
-                both = np.unique(terms + other)
-                sign = np.isin(both, terms).astype(float) - np.isin(both, other)
+            if i in terms:
+                before = np.concatenate([swaps[b][0] for b in terms[i].tolist()])
+                after = np.concatenate([swaps[b][1][rng.integers(len(swaps[b][1]))] for b in terms[i].tolist()])
+                both = np.setdiff1d(np.setxor1d(before, after), stay[i])
+                sign = np.where(np.isin(both, before), 1.0, -1.0)
                 step(both, 2 * penalty * (weigh(both) @ sign) * sign)
     return weigh(np.arange(BUCKETS + 1))
 

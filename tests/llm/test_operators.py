@@ -340,3 +340,14 @@ def test_identity_terms_do_not_carry_toxicity(spark):
     docs, marks = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
     scores = {p: {r.doc_id: r.score for r in toxicity.score_toxicity(docs, marks, F.col("doc_id") < 600, penalty=p).collect()} for p in (0.0, 3.0)}
     assert scores[3.0][1000] < scores[0.0][1000] and scores[3.0][1000] < 0.5 < scores[3.0][1001]
+
+
+def test_swapping_an_identity_term_hardly_changes_the_whole_score():
+    # Invented sentences; in the toxic ones one group is named far more often.
+    rng, words, texts = random.Random(24), vocabulary(25), []
+    for i in range(900):
+        group = "christian" if rng.random() < (0.1 if i % 3 else 0.8) else rng.choice(["hindu", "buddhist"])
+        texts.append(f"{prose(rng, words, 10)} {group} {'' if i % 3 else rng.choice(['idiotic', 'wretched', ''])} {prose(rng, words, 10)}")
+    weights = toxicity.fit_toxicity(pa.array(texts, pa.large_string()), np.array([i % 3 == 0 for i in range(900)], float))
+    scores = [weights[toxicity._word_buckets(pa.array([f"the {group} family"]))[0]].sum() for group in ("christian", "hindu", "buddhist")]
+    assert max(scores) - min(scores) < 0.5
