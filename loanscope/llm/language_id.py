@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanscope.llm.common import documents, id_remainder
@@ -91,12 +91,27 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return min(np.geomspace(0.05, 20, 60), key=loss) if len(labels) else 1.0
 
 
+def _examples(usable: DataFrame, most: int) -> pd.DataFrame:
+    """About ``most`` labelled texts, shared evenly among the labels and at least one of each: text, label, place (from 1 in its label)."""
+    drawn = usable.withColumn("draw", F.xxhash64("doc_id", "text"))
+    sizes = drawn.groupBy("label").agg(F.approx_count_distinct("draw").alias("size")).persist()
+    counts = np.array([r["size"] for r in sizes.select("size").collect()])
+    quota = max(1, int(np.searchsorted([np.minimum(counts, q).sum() for q in range(1, most + 1)], most, "right")))
+    # A share drawn by hash, with room to spare, keeps the ranking of a frequent label small.
+    share = F.pmod("draw", F.lit(1 << 31)) / F.lit(1 << 31) * F.col("size") < 1.5 * quota + 50
+    drawn = drawn.join(F.broadcast(sizes), "label").filter(share).select("label", "draw", "text").distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))
+    chosen = drawn.withColumn("place", place).filter(F.col("place") <= quota).select("text", "label", "place").toPandas()
+    sizes.unpersist()
+    return chosen.sort_values(["place", "label"], ignore_index=True)
+
+
 def identify_languages(docs: DataFrame, train: Column, label: str = "lang", train_rows: int = 4000, l1: float = 0.02, l2: float = 0.1) -> DataFrame:
     """Predict the language of every text: doc_id, learnt, lang_pred and score.
 
     Takes doc_id, text and the ``label`` column, which is read only where ``train``
-    holds and it is not null. Weights come from at most ``train_rows`` such texts
-    (every fifth of them sets the temperature), document frequencies from all.
+    holds and it is not null. Weights come from about ``train_rows`` such texts,
+    some of every label (every fifth of a label sets the temperature), document frequencies from all.
     Every row gets a result. Texts that are null or have no letter are ``und`` with
     score 0, and so is everything when there is nothing to learn from.
     """
@@ -104,8 +119,7 @@ def identify_languages(docs: DataFrame, train: Column, label: str = "lang", trai
     usable = rows.filter("learnt and label is not null and text is not null")
     frequency, seen = _frequencies(usable)
     inverse = np.log((1 + seen) / (1 + frequency)) + 1
-    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-    sample = usable.join(chosen, "doc_id", "left_semi").select("text", "label").limit(train_rows).toPandas()
+    sample = _examples(usable, train_rows)
     kinds = sorted(sample["label"].unique())
     table = np.zeros((BUCKETS, max(len(kinds), 1)))
     if kinds:
@@ -114,7 +128,7 @@ def identify_languages(docs: DataFrame, train: Column, label: str = "lang", trai
         for text in sample["text"]:
             at, count = np.unique(np.concatenate(list(_buckets(Words(pa.array([text]))))), return_counts=True)
             vectors.append((at, count * inverse[at] / max(count.sum(), 1) * 10))
-        held = np.arange(len(vectors)) % 5 == 4
+        held = sample["place"].to_numpy() % 5 == 0
         weights = fit_ftrl([v for v, h in zip(vectors, held) if not h], labels[~held], len(kinds), l1, l2)
         scores = np.array([vectors[i][1] @ weights[vectors[i][0]] for i in np.flatnonzero(held)]).reshape(-1, len(kinds))
         table = weights * inverse[:, None] * 10 / fit_temperature(scores, labels[held])

@@ -264,6 +264,13 @@ def test_language_is_found_on_held_out_texts(spark):
     assert found[999].lang_pred == "und" and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rare_language_is_learnt_too(spark):
+    rng, kinds = random.Random(26), {"xx": vocabulary(16), "yy": [w[::-1] for w in vocabulary(17)], "zz": [w.translate(str.maketrans("aeiou", "wqkvh")) for w in vocabulary(27)]}
+    rows = [(i, prose(rng, kinds[lang], 30), lang, None, None) for i in range(600) for lang in ["zz" if i % 150 == 0 or i >= 590 else "xx" if i % 2 else "yy"]]
+    found = language_id.identify_languages(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") < 590, train_rows=30).collect()
+    assert {r.lang_pred for r in found if r.doc_id >= 590} == {"zz"}
+
+
 def test_shards_are_near_equal_with_a_frequent_value(spark):
     rng = random.Random(18)
     rows = [(i, "x" * rng.randint(0, 200), "en" if i % 3 else "fr", "hot" if i % 3 == 0 else str(i % 50), None) for i in range(3000)]
