@@ -57,10 +57,11 @@ class Words:
     """Words of a slice of texts; a null text has none.
 
     ``first[i]:first[i + 1]`` are the positions of text i's words in ``starts``,
-    ``ends`` (byte positions) and ``hashes``.
+    ``ends`` (byte positions) and ``hashes``. ``separators`` marks the bytes that
+    stand between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = True):
+    def __init__(self, texts: pa.Array, lower: bool = True, separators: np.ndarray = _SPACE):
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
@@ -68,7 +69,7 @@ class Words:
         self.n_texts = len(texts)
         self.offsets = offsets - offsets[0]
         self.bytes = _LOWER[data] if lower else data
-        self.in_word = ~_SPACE[data]
+        self.in_word = ~separators[data]
         n = len(data)
         edge = np.zeros(n + 1, bool)
         edge[self.offsets] = True
@@ -92,6 +93,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.starts, self.ends)
 
+    @cached_property
+    def spelled(self) -> pa.DictionaryArray:
+        """The words themselves, each distinct one stored once."""
+        offsets = np.concatenate((np.zeros(1, np.int64), np.cumsum(self.ends - self.starts)))
+        letters = pa.py_buffer(np.ascontiguousarray(self.bytes[self.in_word]))
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts), [None, pa.py_buffer(offsets), letters]).dictionary_encode()
+
     @cached_property
     def counts(self) -> np.ndarray:
         """Words per text."""
