@@ -6,10 +6,10 @@ ends. Only these longest windows are counted; ``ROLLUP`` then sums them over eve
 shorter prefixes. A prefix of k words is a phrase of k words, and the empty prefix
 counts all words of a language.
 
-Windows are also padded from the first word, or pair of neighbours, that is too
-rare to be in a frequent phrase. That takes one pass before, which counts words and
-pairs in a table of cells. Several may share a cell, so its count is never too low,
-and no frequent phrase is lost.
+Windows are also padded from the first word, pair or triple of neighbours that is too
+rare to be in a frequent phrase. That takes two passes before: one counts words and
+pairs in a table of cells, the next counts triples of frequent pairs. Several may
+share a cell, so its count is never too low, and no frequent phrase is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,10 @@ _BETWEEN = _ENDS.copy()
 _BETWEEN[[ord(" "), ord("\t")]] = True
 
 
+def _is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
+
+
 class _Phrases:
     """Words of a slice of texts, their languages, and which words follow each other within a piece."""
 
@@ -51,6 +56,12 @@ class _Phrases:
         salt = np.array([zlib.crc32(x.encode()) for x in coded.dictionary.to_pylist()], np.uint64)[self.lang]
         self.word_cells = (mix(words.hashes ^ salt) % np.uint64(cells)).astype(np.int64)
         self.pair_cells = (mix(windows(words.hashes, 2) ^ salt[1:]) % np.uint64(cells)).astype(np.int64)
+        self.triple_cells = (mix(windows(words.hashes, 3) ^ salt[2:]) % np.uint64(cells)).astype(np.int64)
+
+    def frequent_pairs(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are frequent, and which are followed by one that makes a frequent pair with them."""
+        known = _is_set(bits, self.word_cells)
+        return known, self.follows & known[1:] & known[:-1] & _is_set(bits, self.pair_cells)
 
 
 def _phrases(batches, cells: int):
@@ -59,9 +70,11 @@ def _phrases(batches, cells: int):
             yield _Phrases(texts, batch.column("lang").slice(at, len(texts)), cells)
 
 
-def frequent_cells(texts: DataFrame, cells: int, least: int) -> np.ndarray:
+def frequent_cells(texts: DataFrame, cells: int, least: int, pairs: Broadcast | None = None) -> np.ndarray:
     """Which cells hold words or pairs that occur ``least`` times or more together.
 
+    With the result for ``pairs``, cells hold triples of two frequent pairs instead.
+
     Tasks count up to ``least`` only, in the smallest type that holds it: a sum of
     such counts reaches ``least`` just when the full sum does. The driver receives
     one bit a cell, 16 MB at most.
@@ -71,7 +84,12 @@ def frequent_cells(texts: DataFrame, cells: int, least: int) -> np.ndarray:
     def count(batches):
         totals = np.zeros(cells, np.int64)
         for phrases in _phrases(batches, cells):
-            found, n = np.unique(np.concatenate((phrases.word_cells, phrases.pair_cells[phrases.follows])), return_counts=True)
+            if pairs is None:
+                used = np.concatenate((phrases.word_cells, phrases.pair_cells[phrases.follows]))
+            else:
+                goes_on = phrases.frequent_pairs(pairs.value)[1]
+                used = phrases.triple_cells[goes_on[1:] & goes_on[:-1]]
+            found, n = np.unique(used, return_counts=True)
             totals[found] = np.minimum(totals[found] + n, least)
         blocks = totals.astype(kind).reshape(-1, BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
@@ -97,29 +115,27 @@ def frequent_cells(texts: DataFrame, cells: int, least: int) -> np.ndarray:
     return frequent.reshape(-1)
 
 
-def longest_windows(texts: DataFrame, frequent: np.ndarray, cells: int) -> DataFrame:
+def longest_windows(texts: DataFrame, pairs: Broadcast, triples: Broadcast, cells: int) -> DataFrame:
     """Counts of the window that each word opens: lang, w1 to w5 (padded with empty text), n.
 
-    A window ends before a word or pair that is rare by ``frequent``; one that opens
-    with a rare word is empty, but still counted.
+    A window ends before a rare word, pair or triple; one that opens with a rare word
+    is empty, but still counted.
     """
     names = [f"w{k + 1}" for k in range(LONGEST)]
-    bits = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def is_frequent(cell):
-        return (bits.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
 
     def count(batches):
         for phrases in _phrases(batches, cells):
             spelled = phrases.words.spelled
             word = spelled.indices.to_numpy().astype(np.int32)
-            known = is_frequent(phrases.word_cells)
-            goes_on = phrases.follows & known[1:] & is_frequent(phrases.pair_cells)
+            known, goes_on = phrases.frequent_pairs(pairs.value)
+            in_triple = _is_set(triples.value, phrases.triple_cells)
             # Column k + 1 leads by k words; a window that has ended stays padded.
             columns, is_open = [], known
             for k in range(LONGEST):
                 if k:
                     is_open = is_open[:-1] & goes_on[k - 1 :]
+                if k > 1:
+                    is_open = is_open & in_triple[k - 2 :]
                 column = np.full(len(word), len(spelled.dictionary), np.int32)
                 column[: len(is_open)][is_open] = word[k:][is_open]
                 columns.append(column)
@@ -169,7 +185,10 @@ def mine_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     texts = docs.select("text", "lang")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = min(max(CELLS[0], 1 << math.ceil(math.log2(size / 200 + 1))), CELLS[1])
-    counts = stored(phrase_counts(longest_windows(texts, frequent_cells(texts, cells, least), cells), least), "phrase-counts")
+    share = docs.sparkSession.sparkContext.broadcast
+    pairs = share(frequent_cells(texts, cells, least))
+    triples = share(frequent_cells(texts, cells, least, pairs))
+    counts = stored(phrase_counts(longest_windows(texts, pairs, triples, cells), least), "phrase-counts")
     totals = counts.where("length = 0").select("lang", F.col("n").alias("n"))
     phrases = counts.where("length > 0").select("lang", "length", "words", F.array_join("words", " ").alias("phrase"), F.col("n").alias("a"))
     candidates = phrases.where("length > 1")
