@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 import pytest
 
@@ -61,10 +62,9 @@ def test_ross_all_unique_labels_is_zero(spark):
     assert mi.mi_ross(df, ["feature"], "label", "v", "rid").collect() == [] or mi.mi_ross(df, ["feature"], "label", "v", "rid").collect()[0]["mi"] == 0.0
 
 
-@pytest.mark.parametrize("n,strip,window_rows", [(400, 2048, 500_000), (2500, 300, 50)])
-def test_estimators_match_brute_force(spark, monkeypatch, n, strip, window_rows):
-    monkeypatch.setattr(nb, "STRIP_ROWS", strip)
-    monkeypatch.setattr(mi, "WINDOW_LABEL_ROWS", window_rows)
+@pytest.mark.parametrize("n,cell_rows", [(400, 2048), (2500, 60)])
+def test_estimators_match_brute_force(spark, monkeypatch, n, cell_rows):
+    monkeypatch.setattr(nb, "CELL_ROWS", cell_rows)
     rng = np.random.default_rng(11)
     x = rng.normal(size=n)
     y = 0.6 * x + rng.normal(size=n)
@@ -85,6 +85,55 @@ def test_estimators_match_brute_force(spark, monkeypatch, n, strip, window_rows)
     assert ross["g"] == pytest.approx(ross_brute(lab % 2, xf), abs=1e-9)
 
 
+def far_and_near(n, rng):
+    """A dense crowd, a line of equal x, repeated points, and a few points far from all."""
+    x, y = rng.normal(size=n) * 2**40, rng.normal(size=n) * 2**40
+    x[: n // 5] = 2**39
+    x[-n // 10 :], y[-n // 10 :] = 2**41, -(2**41)
+    x[:6] = 2**58 * rng.normal(size=6)
+    return x.astype(np.int64), y.astype(np.int64)
+
+
+def test_cells_bound_the_neighbour_search(spark):
+    n, cell_rows, k = 3000, 50, 3
+    x, y = far_and_near(n, np.random.default_rng(3))
+    df = spark.createDataFrame([("f", i, int(a), int(b)) for i, (a, b) in enumerate(zip(x, y))] + [("few", i, i, 0) for i in range(3)], "feature string, rid long, x long, y long")
+    cells = nb.split_into_cells(df, ["feature"], cell_rows).groupBy("feature", "strip", "part").count().collect()
+    assert max(c["count"] for c in cells) <= cell_rows
+    d = np.maximum(np.abs(x[:, None] - x[None, :]), np.abs(y[:, None] - y[None, :]))
+    np.fill_diagonal(d, np.iinfo(np.int64).max)
+    found = {(r["feature"], r["rid"]): r["r"] for r in nb.knn_radius_2d(df, k, ["feature"], cell_rows=cell_rows).collect()}
+    assert found == {("f", i): int(r) for i, r in enumerate(np.sort(d, axis=1)[:, k - 1])} | {("few", i): 2**63 - 1 for i in range(3)}
+
+
+def test_searches_stay_local():
+    rng = np.random.default_rng(4)
+    side = 40
+    cells = [(s, s * side + c, s * 100, s * 100 + 99, c * 100, c * 100 + 99, 50) for s in range(side) for c in range(side)]
+    boxes = pd.DataFrame(cells, columns=["strip", "cell", "min_x", "max_x", "min_y", "max_y", "n"])
+    x, y = 2000 + rng.integers(0, 99, 200), 2000 + rng.integers(0, 99, 200)
+    for radius in (3, nb.INT64_MAX):  # also without any bound from the own cell
+        point, cell = nb._touched_cells(x, y, np.full(200, radius), 20 * side + 20, boxes, k=3)
+        assert np.bincount(point, minlength=200).max() <= 8
+
+
+@pytest.mark.parametrize("partitions", ["2", "40"])
+def test_neighbours_on_a_line(spark, partitions):
+    rng = np.random.default_rng(6)
+    label = np.repeat(["a", "b", "c", "d"], [300, 4, 1, 2])
+    v = rng.integers(0, 500, len(label))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        df = spark.createDataFrame([(g, i, int(x)) for i, (g, x) in enumerate(zip(label, v))], "label string, rid long, v long")
+        found = {r["rid"]: (r["n"], r["r"] if r["n"] else None) for r in nb.knn_radius_1d(df, 3, ["label"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for i in range(len(v)):
+        gaps = sorted(abs(int(v[j]) - int(v[i])) for j in np.flatnonzero(label == label[i]) if j != i)[:3]
+        assert found[i] == (len(gaps), gaps[-1] if gaps else None)
+
+
 def test_count_at_most(spark):
     rng = np.random.default_rng(5)
     pts = rng.integers(-50, 50, size=300)
