@@ -5,6 +5,10 @@ value_text, level, risk_score, score_bin, ...)``: one grouped aggregation per
 statistic, whatever the number of features. Group sizes per level and
 contingency cells are small aggregated tables; p-values are evaluated on
 those aggregated rows only.
+
+Where several statistics are wanted, :func:`feature_cells` reads the rows once and
+keeps counts and moments of the score per feature, value and score bin.
+:func:`cell_correlations`, :func:`cell_anova` and :func:`cell_contingency` merge them.
 """
 
 from __future__ import annotations
@@ -20,6 +24,32 @@ TREND_POINTS = 100
 Z_95 = 1.96
 
 
+def feature_cells(filled: DataFrame, target: str = "risk_score", bin_col: str = "score_bin") -> DataFrame:
+    """One pass over the rows: ``(feature, kind, value_num, value_text, level, score_bin, n, mean, m2)``.
+
+    ``m2`` is the sum of squared differences of the target from its ``mean``.
+    """
+    keys = ["feature", "kind", "value_num", "value_text", "level", bin_col]
+    return filled.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(target).alias("mean"), (F.var_pop(target) * F.count(target)).alias("m2"))
+
+
+def cell_correlations(cells: DataFrame) -> DataFrame:
+    """:func:`correlation_ranking` from :func:`feature_cells`."""
+    num = cells.where((F.col("kind") == "numeric") & F.col("value_num").isNotNull())
+    # Means are taken from the smallest value on, so a constant has no spread left by rounding.
+    lows = num.groupBy("feature").agg(F.min("value_num").alias("_x"), F.min("mean").alias("_y"))
+    rows = num.join(F.broadcast(lows), "feature")
+    means = rows.groupBy("feature").agg(
+        *[(F.min(low) + F.sum(F.col("n") * (F.col(c) - F.col(low))) / F.sum("n")).alias(f"_{c}") for c, low in (("value_num", "_x"), ("mean", "_y"))]
+    )
+    centred = num.join(F.broadcast(means), "feature")
+    dx, dy = F.col("value_num") - F.col("_value_num"), F.col("mean") - F.col("_mean")
+    sums = centred.groupBy("feature").agg(
+        F.sum(F.col("n") * dx * dy).alias("xy"), F.sum(F.col("n") * dx * dx).alias("xx"), F.sum(F.col("m2") + F.col("n") * dy * dy).alias("yy")
+    )
+    return _rank_correlations(sums.select("feature", F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")).alias("pearson")))
+
+
 def correlation_ranking(filled: DataFrame, target: str = "risk_score") -> DataFrame:
     """``(rank, feature, pearson)`` for numeric features, by |r| descending then name.
 
@@ -33,6 +63,10 @@ def correlation_ranking(filled: DataFrame, target: str = "risk_score") -> DataFr
             F.stddev_samp("value_num") * F.stddev_samp(target),
         ).alias("pearson")
     )
+    return _rank_correlations(per)
+
+
+def _rank_correlations(per: DataFrame) -> DataFrame:
     per = per.where(F.col("pearson").isNotNull() & ~F.isnan("pearson"))
     w = Window.orderBy(F.abs("pearson").desc(), F.col("feature").asc())
     return per.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "pearson")
@@ -97,7 +131,16 @@ def grouped_box_stats(filled: DataFrame, features: DataFrame, target: str = "ris
 def contingency_table(filled: DataFrame, features: DataFrame, bin_col: str = "score_bin") -> DataFrame:
     """``(feature, level, score_bin, n)`` with zero cells for every level x bin present."""
     rows = filled.join(F.broadcast(features.select("feature")), "feature")
-    counts = rows.groupBy("feature", "level", bin_col).agg(F.count(F.lit(1)).alias("n"))
+    return _with_empty_cells(rows.groupBy("feature", "level", bin_col).agg(F.count(F.lit(1)).alias("n")), bin_col)
+
+
+def cell_contingency(cells: DataFrame, features: DataFrame, bin_col: str = "score_bin") -> DataFrame:
+    """:func:`contingency_table` from :func:`feature_cells`."""
+    rows = cells.join(F.broadcast(features.select("feature")), "feature")
+    return _with_empty_cells(rows.groupBy("feature", "level", bin_col).agg(F.sum("n").alias("n")), bin_col)
+
+
+def _with_empty_cells(counts: DataFrame, bin_col: str) -> DataFrame:
     levels = counts.select("feature", "level").distinct()
     bins = counts.select(bin_col).distinct()
     grid = levels.crossJoin(F.broadcast(bins))
@@ -165,7 +208,24 @@ def anova_oneway(filled: DataFrame, features: DataFrame, target: str = "risk_sco
         F.count(F.lit(1)).alias("_nj"),
         F.avg(target).alias("_mj"),
         F.var_samp(target).alias("_vj"),
-    ).where(F.col("_nj") > 1)
+    )
+    return _anova(lv)
+
+
+def cell_anova(cells: DataFrame, features: DataFrame) -> DataFrame:
+    """:func:`anova_oneway` from :func:`feature_cells`."""
+    rows = cells.join(F.broadcast(features.select("feature")), "feature")
+    # A level has one part per score bin.
+    levels = rows.groupBy("feature", "level").agg(F.sum("n").alias("_nj"), F.min("mean").alias("_low"), F.collect_list(F.struct("n", "mean", "m2")).alias("_parts"))
+    above = F.aggregate("_parts", F.lit(0.0), lambda total, p: total + p["n"] * (p["mean"] - F.col("_low")))
+    levels = levels.withColumn("_mj", F.col("_low") + above / F.col("_nj"))
+    squares = F.aggregate("_parts", F.lit(0.0), lambda total, p: total + p["m2"] + p["n"] * (p["mean"] - F.col("_mj")) * (p["mean"] - F.col("_mj")))
+    return _anova(levels.select("feature", "level", "_nj", "_mj", F.try_divide(squares, F.col("_nj") - 1).alias("_vj")))
+
+
+def _anova(levels: DataFrame) -> DataFrame:
+    """ANOVA from the size, mean and variance of each level."""
+    lv = levels.where(F.col("_nj") > 1)
     tot = lv.groupBy("feature").agg(
         F.count(F.lit(1)).alias("_g"),
         F.sum("_nj").alias("_N"),

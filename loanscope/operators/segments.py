@@ -7,6 +7,10 @@ open). Levels are given as text and read in the column's own type, so ``'2'``
 matches the number 2 and ``'false'`` the boolean false; text matches exactly.
 A null value never matches. An empty or missing level list, or a constraint
 without a variable, imposes nothing; no constraints keep every row.
+
+Many segments at once are a table of constraints that is joined with the rows'
+values: a row is in a segment if it meets as many constraints as the segment has.
+Their number doesn't change the plan.
 """
 
 from __future__ import annotations
@@ -14,17 +18,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, FractionalType, NumericType, StringType
 
 from loanscope.functions.parsing import level_text
+from loanscope.functions.stats import regularized_beta
 from loanscope.operators.ordering import positions_within
 from loanscope.operators.scoring import COMPONENTS
+from loanscope.sources.tables import materialize
 
 METRICS = ("risk_score",) + COMPONENTS
 DISCRETE_LIMIT = 20
-MAX_SEGMENT_CONSTRAINTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -133,84 +138,109 @@ def segment_performance(scored: DataFrame, scores: DataFrame, segment: Segment |
     return both.select(F.inline(entries), "n_segment")
 
 
-def segments_from_table(definitions: DataFrame) -> dict[int, Segment]:
-    """Read saved segment definitions (one row per constraint) into segments.
+DEFINITION = "segment_id bigint, variable string, niveles array<string>, minimo double, maximo double"
+
+
+def segment_definitions(spark: SparkSession, segments: dict[int, Segment]) -> DataFrame:
+    """Segments as a table with a row per constraint, in the form in which they are saved."""
+    rows = [
+        (sid, c.variable, list(c.levels) if c.levels else None, None if c.minimum is None else float(c.minimum), None if c.maximum is None else float(c.maximum))
+        for sid, segment in segments.items()
+        for c in (segment.constraints or [Constraint(None)])
+    ]
+    return spark.createDataFrame(rows, DEFINITION)
+
+
+def _conditions(definitions: DataFrame, types: dict[str, DataType]) -> DataFrame:
+    """What each constraint asks for: allowed levels in the text form of the variable's type, and a numeric range."""
+    variable, levels = F.col("variable"), F.col("niveles")
+    wanted = levels
+    for kind in {t for t in types.values() if not isinstance(t, StringType)}:
+        names = [v for v, t in types.items() if t == kind]
+        wanted = F.when(variable.isin(names), F.transform(levels, lambda x: _value_text(x.try_cast(kind), kind))).otherwise(wanted)
+    numeric = [v for v, t in types.items() if isinstance(t, NumericType)]
+    return definitions.where(variable.isNotNull()).select(
+        F.col("segment_id").cast("bigint").alias("segment_id"), "variable", F.array_distinct(wanted).alias("wanted"), "minimo", "maximo",
+        F.coalesce(F.size(levels) > 0, F.lit(False)).alias("by_level"),
+        (variable.isin(numeric) & (F.col("minimo").isNotNull() | F.col("maximo").isNotNull())).alias("by_range"),
+        (~variable.isin(list(types))).alias("unknown"),
+    )
+
+
+def _value_text(value: Column, kind: DataType) -> Column:
+    """Text that is equal for equal values (-0.0 equals 0.0)."""
+    return (value + F.lit(0).cast(kind) if isinstance(kind, FractionalType) else value).cast("string")
+
 
-    Definitions are parameters, not data: their size is checked before they
-    are brought to the driver.
+def segment_totals(scored: DataFrame, definitions: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """``(segment_id, name...)``: the sum of each of ``sums`` over the rows of every segment that has any.
+
+    Rows with equal values in all constrained variables are added up first and
+    then judged together.
     """
-    n = definitions.count()
-    if n > MAX_SEGMENT_CONSTRAINTS:
-        raise ValueError(f"{n} segment constraints exceed the limit of {MAX_SEGMENT_CONSTRAINTS}")
-    out: dict[int, Segment] = {}
-    rows = definitions.select("segment_id", "variable", "niveles", "minimo", "maximo").distinct().collect()
-    for r in rows:
-        seg = out.setdefault(int(r["segment_id"]), Segment())
-        seg.constraints.append(Constraint(r["variable"], list(r["niveles"]) if r["niveles"] else None, r["minimo"], r["maximo"]))
-    return out
-
-
-def batch_segment_performance(scored: DataFrame, scores: DataFrame, segments: dict[int, Segment]) -> DataFrame:
-    """Every segment against the whole portfolio in one aggregation pass.
-
-    ``(segment_id, metric, segment_avg, overall_avg, n_segment)`` for each
-    segment with at least one row.
+    definitions = definitions.select("segment_id", "variable", "niveles", "minimo", "maximo").distinct()
+    named = {r[0] for r in definitions.select("variable").distinct().where(F.col("variable").isin(scored.columns)).collect()}
+    types = {c: scored.schema[c].dataType for c in scored.columns if c in named}
+    conditions = materialize(_conditions(definitions, types).withColumn("condition", F.monotonically_increasing_id()))
+    needed = conditions.groupBy("segment_id").agg(F.sum(sum(F.col(c).cast("int") for c in ("by_level", "by_range", "unknown"))).alias("needed"))
+    needed = definitions.select(F.col("segment_id").cast("bigint").alias("segment_id")).distinct().join(needed, "segment_id", "left").fillna(0, ["needed"])
+
+    keys = [F.col(c).alias(f"_v{i}") for i, c in enumerate(types)]
+    profiles = scored.groupBy(*keys).agg(*[F.sum(x).alias(name) for name, x in sums.items()])
+    profiles = materialize(profiles.withColumn("_profile", F.monotonically_increasing_id()))
+    entries = [
+        F.struct(F.lit(c).alias("variable"), _value_text(F.col(f"_v{i}"), t).alias("level"), (F.col(f"_v{i}") if isinstance(t, NumericType) else F.lit(None)).cast("double").alias("number"))
+        for i, (c, t) in enumerate(types.items())
+    ]
+    values = profiles.select("_profile", F.inline(F.array(*entries))) if entries else profiles.select("_profile", F.lit("").alias("variable"), F.lit("").alias("level"), F.lit(0.0).alias("number")).limit(0)
+
+    levels = conditions.where("by_level").select("segment_id", "condition", "variable", F.explode("wanted").alias("level"))
+    met = values.join(levels, ["variable", "level"]).select("_profile", "segment_id")
+    # Ranges share few variables, so each is dealt over many tasks.
+    deal = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranges = conditions.where("by_range").select("segment_id", "variable", "minimo", "maximo", F.explode(F.sequence(F.lit(0), F.lit(deal - 1))).alias("deal"))
+    inside = (F.col("minimo").isNull() | (F.col("number") >= F.col("minimo"))) & (F.col("maximo").isNull() | (F.col("number") <= F.col("maximo")))
+    dealt = values.where("number IS NOT NULL").withColumn("deal", F.pmod(F.xxhash64("_profile"), F.lit(deal)).cast("int"))
+    met = met.unionByName(dealt.join(ranges, ["variable", "deal"]).where(inside).select("_profile", "segment_id"))
+
+    members = met.groupBy("segment_id", "_profile").agg(F.count(F.lit(1)).alias("met")).join(needed, "segment_id").where("met = needed")
+    totals = [F.sum(name).alias(name) for name in sums]
+    found = members.join(profiles, "_profile").groupBy("segment_id").agg(*totals)
+    everything = profiles.agg(F.count(F.lit(1)).alias("_profiles"), *totals).where("_profiles > 0").drop("_profiles")
+    return found.unionByName(needed.where("needed = 0").select("segment_id").crossJoin(F.broadcast(everything)))
+
+
+def batch_segment_performance(scored: DataFrame, scores: DataFrame, segments: DataFrame | dict[int, Segment]) -> DataFrame:
+    """Every segment against the whole portfolio.
+
+    ``segments`` is a table of saved definitions or a dictionary. Returns
+    ``(segment_id, metric, segment_avg, overall_avg, n_segment)`` for each segment
+    with at least one row.
     """
-    aggs = []
-    for sid, seg in segments.items():
-        pred = segment_predicate(scored, seg)
-        aggs.append(F.count_if(pred).alias(f"_n_{sid}"))
-        aggs.extend(F.avg(F.when(pred, F.col(m))).alias(f"_a_{sid}_{m}") for m in METRICS)
-    if not aggs:
-        return scored.sparkSession.createDataFrame([], "segment_id bigint, metric string, segment_avg double, overall_avg double, n_segment bigint")
-    wide = scored.agg(*aggs).crossJoin(overall_means(scores))
+    if isinstance(segments, dict):
+        segments = segment_definitions(scored.sparkSession, segments)
+    sums = {"n_segment": F.lit(1)} | {f"_s_{m}": F.col(m).cast("double") for m in METRICS} | {f"_n_{m}": F.col(m).isNotNull().cast("int") for m in METRICS}
+    totals = segment_totals(scored, segments, sums).crossJoin(F.broadcast(overall_means(scores)))
     entries = F.array(
-        *[
-            F.struct(
-                F.lit(sid).cast("bigint").alias("segment_id"),
-                F.lit(m).alias("metric"),
-                F.col(f"_a_{sid}_{m}").alias("segment_avg"),
-                F.col(f"_all_{m}").alias("overall_avg"),
-                F.col(f"_n_{sid}").cast("bigint").alias("n_segment"),
-            )
-            for sid in segments
-            for m in METRICS
-        ]
+        *[F.struct(F.lit(m).alias("metric"), F.try_divide(F.col(f"_s_{m}"), F.col(f"_n_{m}")).alias("segment_avg"), F.col(f"_all_{m}").alias("overall_avg")) for m in METRICS]
     )
-    return wide.select(F.inline(entries)).where(F.col("n_segment") > 0)
+    return totals.select("segment_id", F.inline(entries), "n_segment").select("segment_id", "metric", "segment_avg", "overall_avg", "n_segment")
 
 
-def batch_segment_tests(scored: DataFrame, segments: dict[int, Segment], metric: str = "risk_score") -> DataFrame:
+def batch_segment_tests(scored: DataFrame, segments: DataFrame | dict[int, Segment], metric: str = "risk_score") -> DataFrame:
     """Welch two-sample t-test of ``metric`` inside each segment against the rest.
 
     ``(segment_id, n_segment, n_rest, mean_segment, mean_rest, t_statistic,
-    df, p_value)``; one aggregation pass for all segments. Segments with fewer
-    than two rows on either side, or no variance on both, get null statistics.
+    df, p_value)``, also for segments without rows. Segments with fewer than two
+    rows on either side, or no variance on both, get null statistics.
     """
-    from loanscope.functions.stats import regularized_beta
-
-    if not segments:
-        columns = "segment_id bigint, n_segment bigint, n_rest bigint, mean_segment double, mean_rest double, t_statistic double, df double, p_value double"
-        return scored.sparkSession.createDataFrame([], columns)
+    if isinstance(segments, dict):
+        segments = segment_definitions(scored.sparkSession, segments)
     x = F.col(metric).cast("double")
-    aggs = [F.count(x).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_ss")]
-    for sid, seg in segments.items():
-        pred = segment_predicate(scored, seg)
-        inside = F.when(pred, x)
-        aggs += [F.count(inside).alias(f"_n_{sid}"), F.sum(inside).alias(f"_s_{sid}"), F.sum(inside * inside).alias(f"_ss_{sid}")]
-    wide = scored.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(sid).cast("bigint").alias("segment_id"),
-                F.col(f"_n_{sid}").alias("n1"),
-                F.coalesce(F.col(f"_s_{sid}"), F.lit(0.0)).alias("s1"),
-                F.coalesce(F.col(f"_ss_{sid}"), F.lit(0.0)).alias("ss1"),
-            )
-            for sid in segments
-        ]
-    )
-    long = wide.select("_n", "_s", "_ss", F.inline(entries))
+    totals = segment_totals(scored, segments, {"n1": x.isNotNull().cast("int"), "s1": x, "ss1": x * x})
+    everyone = scored.agg(F.count(x).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_ss"))
+    ids = segments.select(F.col("segment_id").cast("bigint").alias("segment_id")).distinct()
+    long = ids.join(totals, "segment_id", "left").fillna(0, ["n1", "s1", "ss1"]).crossJoin(F.broadcast(everyone))
     n1, n2 = F.col("n1"), F.col("_n") - F.col("n1")
     s2, ss2 = F.col("_s") - F.col("s1"), F.col("_ss") - F.col("ss1")
     m1, m2 = F.try_divide(F.col("s1"), n1), F.try_divide(s2, n2)

@@ -114,27 +114,34 @@ def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:
     return assoc.anova_oneway(p.filled, _test_features(p))
 
 
-def _group_tests(p: Prepared) -> DataFrame:
-    tested = _test_features(p)
-    return assoc.group_tests(assoc.anova_oneway(p.filled, tested), _chi(p, tested))
+def insight_cells(p: Prepared, bins: int = 3) -> DataFrame:
+    """Counts and score moments per feature, value and score bin: all the tests below are made from these."""
+    return checkpointed(assoc.feature_cells(feat.with_score_bin(p.filled, p.scored.select("risk_score"), bins=bins)))
+
+
+def tests_from_cells(cells: DataFrame) -> DataFrame:
+    """ANOVA and chi-square of every discrete feature with 2 to 50 levels."""
+    names = sorted(r[0] for r in feat.test_features(feat.feature_kinds(cells)).collect())
+    tested = cells.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    return assoc.group_tests(assoc.cell_anova(cells, tested), assoc.chi_square_with_shape(assoc.cell_contingency(cells, tested)))
 
 
 def group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """ANOVA on the raw score and chi-square with V on the binned score, per discrete feature."""
-    return _group_tests(prepare(spark, data_dir))
+    return tests_from_cells(insight_cells(prepare(spark, data_dir)))
 
 
 def feature_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and group tests of every feature in one table."""
-    p = prepare(spark, data_dir)
-    pearson = assoc.correlation_ranking(p.filled).select(
+    cells = insight_cells(prepare(spark, data_dir))
+    pearson = assoc.cell_correlations(cells).select(
         "feature",
         F.lit("Pearson").alias("analysis"),
         F.col("pearson").alias("statistic"),
         F.lit(None).cast("double").alias("p_value"),
         F.lit(None).cast("double").alias("cramers_v"),
     )
-    tests = _group_tests(p).select("feature", F.col("test").alias("analysis"), "statistic", "p_value", "cramers_v")
+    tests = tests_from_cells(cells).select("feature", F.col("test").alias("analysis"), "statistic", "p_value", "cramers_v")
     return pearson.unionByName(tests)
 
 

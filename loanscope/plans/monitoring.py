@@ -73,8 +73,8 @@ def segment_comparison_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     from loanscope.plans.common import scored_register_full
     from loanscope.sources.tables import SEGMENTS
 
-    segments = seg.segments_from_table(read_table(spark, data_dir, SEGMENTS))
-    return seg.batch_segment_tests(scored_register_full(spark, data_dir, scores_once(spark, data_dir)), segments)
+    scored = scored_register_full(spark, data_dir, scores_once(spark, data_dir))
+    return seg.batch_segment_tests(scored, read_table(spark, data_dir, SEGMENTS))
 
 
 def workbook_drift(spark: SparkSession, data_dir: str, bins: int = 3) -> DataFrame:

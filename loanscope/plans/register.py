@@ -62,6 +62,5 @@ def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved segment compared with the whole portfolio in one run."""
-    segments = seg.segments_from_table(read_table(spark, data_dir, SEGMENTS))
     s = scores_once(spark, data_dir)
-    return seg.batch_segment_performance(scored_register_full(spark, data_dir, s), s, segments)
+    return seg.batch_segment_performance(scored_register_full(spark, data_dir, s), s, read_table(spark, data_dir, SEGMENTS))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from loanscope.functions.stats import digamma_int, digamma_scalar
 from loanscope.operators import association as assoc
 from loanscope.operators import mutual_info as mi
+from helpers import approx_equal_rows
 
 
 def cells(spark, table):
@@ -89,3 +90,31 @@ def test_digamma(spark):
     assert [r["d"] for r in got] == pytest.approx(expected, rel=1e-12)
     # psi(n) = -gamma + H(n-1) checked directly for a mid-size argument
     assert digamma_scalar(20) == pytest.approx(-0.5772156649015329 + sum(1.0 / k for k in range(1, 20)), rel=1e-13)
+
+
+def test_one_table_of_cells_gives_all_tests(spark, sf001):
+    from loanscope.operators import features as feat
+    from loanscope.plans import features as jobs
+
+    prepared = jobs.prepare(spark, sf001)
+    binned = feat.with_score_bin(prepared.filled, prepared.scored.select("risk_score"))
+    table = jobs.insight_cells(prepared)
+    tested = feat.test_features(feat.feature_kinds(binned))
+    assert {tuple(r) for r in feat.feature_kinds(table).collect()} == {tuple(r) for r in feat.feature_kinds(binned).collect()}
+    for rows, merged in [
+        (assoc.correlation_ranking(binned), assoc.cell_correlations(table)),
+        (assoc.anova_oneway(binned, tested), assoc.cell_anova(table, tested)),
+        (assoc.contingency_table(binned, tested), assoc.cell_contingency(table, tested)),
+    ]:
+        assert rows.columns == merged.columns
+        want, got = (sorted(map(tuple, x.collect()), key=repr) for x in (rows, merged))
+        assert approx_equal_rows(want, got, rel=1e-9)
+        assert want
+
+
+def test_cells_of_constant_values(spark, features):
+    rows = [("f", "numeric", x, None, str(x), b, y) for x, b, y in [(0.1, 0, 0.3)] * 7 + [(0.1, 1, 0.7)] * 3]
+    table = assoc.feature_cells(spark.createDataFrame(rows, "feature string, kind string, value_num double, value_text string, level string, score_bin int, risk_score double"))
+    assert assoc.cell_correlations(table).count() == 0
+    groups = table.withColumn("level", F.concat("level", F.col("score_bin").cast("string")))
+    assert assoc.cell_anova(groups, features).select("statistic", "p_value").collect() == [(float("inf"), 0.0)]

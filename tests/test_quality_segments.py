@@ -1,5 +1,9 @@
+import random
+
 import pytest
 
+from pyspark.sql import functions as F
+
 from loanscope.operators import quality
 from loanscope.operators import register as reg
 from loanscope.operators import segments as seg
@@ -135,7 +139,7 @@ def test_batch_segments_against_pandas(spark, sf001):
     pdf = scored.toPandas()
     overall = scores(spark, sf001).toPandas()
     defs = read_table(spark, sf001, "segmentos").toPandas()
-    got = {(r["segment_id"], r["metric"]): r for r in seg.batch_segment_performance(scored, scores(spark, sf001), seg.segments_from_table(read_table(spark, sf001, "segmentos"))).collect()}
+    got = {(r["segment_id"], r["metric"]): r for r in seg.batch_segment_performance(scored, scores(spark, sf001), read_table(spark, sf001, "segmentos")).collect()}
     for sid, rows in defs.groupby("segment_id"):
         mask = pd.Series(True, index=pdf.index)
         for _, c in rows.iterrows():
@@ -166,6 +170,46 @@ def test_batch_segments_against_pandas(spark, sf001):
             assert r["overall_avg"] == pytest.approx(overall[m].astype(float).mean(), rel=1e-9)
 
 
+def test_many_segments_need_no_larger_plan(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice(["a", "b", "c", None]), rng.choice([1.0, -0.0, 2.5, None]), rng.choice([True, False, None]), rng.randint(18, 60), rng.random()) for _ in range(300)]
+    columns = "grp string, size double, flag boolean, age int, risk_score double"
+    scored = spark.createDataFrame(rows, columns)
+
+    def constraint():
+        kind = rng.randint(0, 6)
+        low, high = rng.choice([None, rng.randint(15, 60)]), rng.choice([None, rng.randint(15, 60)])
+        return [
+            seg.Constraint("grp", rng.sample(["a", "b", "x"], rng.randint(0, 2))), seg.Constraint("size", ["0", "2.50"]), seg.Constraint("flag", ["true"]),
+            seg.Constraint("age", None, low, high), seg.Constraint("age", [str(a) for a in range(20, 50)], low, high), seg.Constraint(None), seg.Constraint("elsewhere" if rng.random() < 0.1 else "grp"),
+        ][kind]
+
+    lines = set()
+    for n in (4, 1500):
+        segments = {i: seg.Segment([constraint() for _ in range(rng.randint(0, 3))]) for i in range(n)}
+        totals = seg.segment_totals(scored, seg.segment_definitions(spark, segments), {"n": F.lit(1), "score": F.col("risk_score")})
+        lines.add(totals._jdf.queryExecution().optimizedPlan().toString().count("\n"))
+        found = {r["segment_id"]: (r["n"], r["score"]) for r in totals.collect()}
+        for i, s in segments.items():
+            inside = [r for r in rows if all(_meets(dict(zip(("grp", "size", "flag", "age"), r)), c) for c in s.constraints)]
+            assert (i in found) == bool(inside)
+            if inside:
+                assert found[i] == (len(inside), pytest.approx(sum(r[4] for r in inside)))
+    assert len(lines) == 1
+
+
+def _meets(row, c):
+    if c.variable is None:
+        return True
+    if c.variable not in row:
+        return False
+    value = row[c.variable]
+    read = {"grp": str, "size": float, "flag": lambda x: x == "true", "age": int}[c.variable]
+    if c.levels and value not in [read(x) for x in c.levels]:
+        return False
+    return (c.minimum is None or (value is not None and value >= c.minimum)) and (c.maximum is None or (value is not None and value <= c.maximum))
+
+
 def test_wide_feature_preparation(spark):
     from loanscope.operators import features as feat
 
