@@ -54,6 +54,13 @@ def parse_date(c: Column | str) -> Column:
     return canonical.try_cast("timestamp_ntz")
 
 
+def wall_clock_micros(t: Column) -> Column:
+    """A TIMESTAMP_NTZ as microseconds since 1970-01-01 00:00; no time zone takes part."""
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01")).cast("bigint")
+    minutes = (days * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def to_timestamp_ntz(c: Column | str, dtype: DataType) -> Column:
     """Coerce a column of any type to TIMESTAMP_NTZ (text goes through :func:`parse_date`)."""
     col = _as_col(c)

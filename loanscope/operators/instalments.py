@@ -5,6 +5,10 @@
 * :func:`vintage_curves`: how lateness builds up with loan age, per month of
   disbursement.
 * :func:`stage_transitions`: how often loans move between collection stages.
+* :func:`arrears_survival`: what share of loans never missed an instalment up to
+  an age, per group of loans.
+* :func:`portfolio_at_risk`: how much principal sits in loans with an instalment
+  long unpaid, month by month.
 
 One credit line can hold a large share of the ledger, so no step gathers the
 lines of a loan in one task: windows run over one row per loan and month, or
@@ -25,6 +29,12 @@ def _month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def is_overdue(as_of: str, grace_days: int = DEFAULT_GRACE_DAYS) -> Column:
+    """True for a typed line whose due date plus grace passed before ``as_of`` without any payment."""
+    passed = F.col("due") + F.make_dt_interval(days=F.lit(int(grace_days))) < F.lit(as_of).cast("timestamp_ntz")
+    return F.coalesce(passed & F.col("paid").isNull() & ~F.coalesce(F.col("amount_paid") > 0, F.lit(False)), F.lit(False))
+
+
 def arrears(ledger: DataFrame, scores: DataFrame, as_of: str, grace_days: int = DEFAULT_GRACE_DAYS, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """One row per loan with overdue lines at ``as_of``, beside its risk score.
 
@@ -33,9 +43,7 @@ def arrears(ledger: DataFrame, scores: DataFrame, as_of: str, grace_days: int =
     count once; an invalid amount due counts as 0.
     """
     until = F.lit(as_of).cast("timestamp_ntz")
-    passed = F.col("due") + F.make_dt_interval(days=F.lit(int(grace_days))) < until
-    unpaid = F.col("paid").isNull() & ~F.coalesce(F.col("amount_paid") > 0, F.lit(False))
-    lines = typed_lines(filter_category(ledger, category)).where(passed & unpaid)
+    lines = typed_lines(filter_category(ledger, category)).where(is_overdue(as_of, grace_days))
     lines = lines.select("seq", "credito", "due", "amount_due").dropDuplicates(["seq"])
     loans = lines.groupBy("credito").agg(
         F.count(F.lit(1)).alias("n_overdue"),
@@ -75,6 +83,75 @@ def vintage_curves(ledger: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS, cate
     return curve.withColumn("cumulative_late_ratio", ratio)
 
 
+def arrears_survival(
+    ledger: DataFrame, groups: DataFrame, by: str, as_of: str, grace_days: int = DEFAULT_GRACE_DAYS, category: str = DEFAULT_CATEGORY
+) -> DataFrame:
+    """Kaplan-Meier curve of the time to a loan's first missed instalment, per ``by``.
+
+    ``groups`` has one row per loan with ``credito`` and ``by`` (null is a group of
+    its own); other loans are left out. Time is in calendar months from the month of
+    the first valid disbursement. An instalment is missed if it was paid late or is
+    overdue at ``as_of``; loans that missed none leave the curve after their last
+    due month. Returns ``(by, months_on_book, n_at_risk, n_missed, share_clean)`` for
+    each age at which a loan first missed one.
+    """
+    rows = filter_category(ledger, category).where(F.col("credito").isNotNull())
+    disbursed = to_timestamp_ntz("fechaDesembolso", ledger.schema["fechaDesembolso"].dataType)
+    lines = typed_lines(rows, keep=["fechaDesembolso"]).withColumn("disbursed", disbursed)
+    month = _month_number(F.col("due"))
+    loans = lines.groupBy("credito").agg(
+        F.min(F.when(F.col("disbursed").isNotNull(), F.struct("seq", "disbursed"))).alias("first"),
+        F.min(F.when(is_late(grace_days) | is_overdue(as_of, grace_days), month)).alias("missed"),
+        F.max(month).alias("last"),
+    )
+    age = (F.coalesce("missed", "last") - _month_number(F.col("first.disbursed"))).cast("int")
+    ended = loans.join(groups.select("credito", by), "credito").select(by, age.alias("months_on_book"), F.col("missed").isNotNull().cast("int").alias("missed"))
+    ages = ended.where("months_on_book IS NOT NULL").groupBy(by, "months_on_book").agg(F.count(F.lit(1)).alias("n"), F.sum("missed").alias("n_missed"))
+    later = Window.partitionBy(by).orderBy(F.desc("months_on_book"))
+    earlier = Window.partitionBy(by).orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    curve = ages.withColumn("n_at_risk", F.sum("n").over(later)).where("n_missed > 0")
+    share = F.product(1 - F.col("n_missed") / F.col("n_at_risk")).over(earlier)
+    return curve.select(by, "months_on_book", "n_at_risk", "n_missed", share.alias("share_clean"))
+
+
+def portfolio_at_risk(ledger: DataFrame, until: str, days: int = 30, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Principal outstanding in loans with an instalment unpaid for over ``days``, at each month's end.
+
+    One row per month, before ``until``, in which a line falls due:
+    ``(month, n_loans, n_at_risk, outstanding, at_risk, share)``. Loans count from
+    their first due month on. A loan's balance is the last valid one by due date;
+    repeated lines count once. Each loan gives one row per month in which
+    something about it changes, and the portfolio's totals are sums of the changes.
+    """
+    lines = typed_lines(filter_category(ledger, category)).where("credito IS NOT NULL AND due IS NOT NULL").dropDuplicates(["seq"])
+    due, paid = _month_number(F.col("due")), _month_number(F.col("paid"))
+    counts = _month_number(F.col("due") + F.make_dt_interval(days=F.lit(int(days))))
+    unpaid = F.when(F.col("paid").isNotNull(), paid > counts).otherwise(~F.coalesce(F.col("amount_paid") > 0, F.lit(False)))
+    # Sums of changes must cancel exactly, so balances are decimals here.
+    balance = F.when(F.col("balance").isNotNull(), F.struct("due", "seq", F.col("balance").cast("decimal(28, 6)").alias("amount")))
+    nothing = F.lit(None).cast("struct<due: timestamp_ntz, seq: bigint, amount: decimal(28, 6)>")
+    events = F.array(
+        F.struct(due.alias("at"), balance.alias("balance"), F.lit(1).alias("n_due"), F.lit(0).alias("unpaid")),
+        F.struct(F.when(unpaid, counts).alias("at"), nothing.alias("balance"), F.lit(0).alias("n_due"), F.lit(1).alias("unpaid")),
+        F.struct(F.when(unpaid, paid).alias("at"), nothing.alias("balance"), F.lit(0).alias("n_due"), F.lit(-1).alias("unpaid")),
+    )
+    months = lines.select("credito", F.inline(events)).where("at IS NOT NULL").groupBy("credito", "at").agg(
+        F.max("balance").alias("balance"), F.sum("n_due").alias("n_due"), F.sum("unpaid").alias("unpaid")
+    )
+    loan = Window.partitionBy("credito").orderBy("at")
+    so_far = loan.rowsBetween(Window.unboundedPreceding, 0)
+    state = months.select("credito", "at", "n_due", F.coalesce(F.max("balance").over(so_far)["amount"], F.lit(0)).alias("owed"), (F.sum("unpaid").over(so_far) > 0).cast("int").alias("risky"))
+    state = state.withColumn("owed_at_risk", F.col("owed") * F.col("risky")).withColumn("known", F.lit(1))
+    totals = {"n_loans": "known", "n_at_risk": "risky", "outstanding": "owed", "at_risk": "owed_at_risk"}
+    changes = state.select("at", "n_due", *[(F.col(c) - F.coalesce(F.lag(c).over(loan), F.lit(0))).alias(n) for n, c in totals.items()])
+    monthly = changes.groupBy("at").agg(F.sum("n_due").alias("n_due"), *[F.sum(n).alias(n) for n in totals])
+    every_month = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = monthly.select("at", "n_due", *[F.sum(n).over(every_month).alias(n) for n in totals])
+    month = F.make_date(F.expr("(at - 1) div 12"), F.pmod(F.col("at") - 1, F.lit(12)) + 1, F.lit(1))
+    shown = running.where("n_due > 0").select(month.alias("month"), "n_loans", "n_at_risk", F.col("outstanding").cast("double").alias("outstanding"), F.col("at_risk").cast("double").alias("at_risk"))
+    return shown.where(F.col("month") < F.lit(until).cast("date")).withColumn("share", F.try_divide("at_risk", "outstanding"))
+
+
 def stage_transitions(ledger: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Moves between the collection stages of a loan's consecutive lines.
 

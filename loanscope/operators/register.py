@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanscope.functions.parsing import to_timestamp_ntz
+from loanscope.functions.parsing import to_timestamp_ntz, wall_clock_micros
 from loanscope.functions.stats import exact_quantiles
 from loanscope.operators.scoring import COMPONENTS
 
@@ -37,11 +37,8 @@ def fractional_age(loans: DataFrame, as_of=None, birth_col: str = BIRTH_DATE) ->
     """Whole days from birth to ``as_of`` divided by 365.25 (null for invalid dates)."""
     dtype = loans.schema[birth_col].dataType
     birth = to_timestamp_ntz(F.col(birth_col), dtype)
-    until = _as_of_column(as_of)
-    # Calendar days, less one where the time of day is not reached yet; no time zone takes part.
-    short = F.date_format(until, "HH:mm:ss") < F.date_format(birth, "HH:mm:ss")
-    days = F.datediff(until.cast("date"), birth.cast("date")) - short.cast("int")
-    return days / DAYS_PER_YEAR
+    elapsed = wall_clock_micros(_as_of_column(as_of)) - wall_clock_micros(birth)
+    return F.floor(elapsed / 86_400_000_000) / DAYS_PER_YEAR
 
 
 def derive_age(loans: DataFrame, as_of=None, birth_col: str = BIRTH_DATE, name: str = "age") -> DataFrame:

@@ -119,6 +119,41 @@ def segment_domains(scored: DataFrame, variables: Sequence[str], age: str = "age
     return ranked
 
 
+def risky_segments(scored: DataFrame, variables: Sequence[str], least_share: float = 0.01) -> DataFrame:
+    """Every two levels of different variables that occur together often, by their mean risk score.
+
+    ``variables`` are in order of position. Returns ``(rank, variable_a, level_a,
+    variable_b, level_b, n, mean_risk_score, riskier_part)`` for combinations in at
+    least ``least_share`` of the rows; ``riskier_part`` is the higher mean of the two
+    levels alone. A combination is never more frequent than its levels, so rarer levels
+    are left out before rows are combined; at most ``1 / least_share`` of a variable remain.
+    """
+    def levels(names):
+        return [F.struct(F.lit(i).alias("position"), F.lit(v).alias("variable"), level_text(v, scored.schema[v].dataType).alias("level")) for i, v in names]
+
+    score = F.col("risk_score")
+    n_rows = scored.count()
+    names = list(enumerate(variables))
+    alone = scored.select("risk_score", F.inline(F.array(*levels(names)))).where("level IS NOT NULL").groupBy("position", "variable", "level")
+    alone = materialize(alone.agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean")).where(F.col("n") >= least_share * n_rows))
+    frequent: dict[int, list[str]] = {}
+    for r in alone.select("position", "level").collect():
+        frequent.setdefault(r["position"], []).append(r["level"])
+
+    held = F.array(*[F.when(x["level"].isin(frequent[i]), x) for (i, _), x in zip(names, levels(names)) if i in frequent]) if frequent else F.array(*levels(names))
+    rows = scored.select("risk_score", F.filter(held, lambda x: x.isNotNull()).alias("held"))
+    pairs = F.flatten(F.transform("held", lambda a: F.transform(F.filter("held", lambda b: b["position"] > a["position"]), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    together = rows.select("risk_score", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_risk_score"))
+    together = together.where(F.col("n") >= least_share * n_rows).select("pair.a", "pair.b", "n", "mean_risk_score")
+    for side in ("a", "b"):
+        part = alone.select(F.struct("position", "variable", "level").alias(side), F.col("mean").alias(f"mean_{side}"))
+        together = together.join(F.broadcast(part), side)
+    columns = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in ("a", "b") for c in ("variable", "level")]
+    order = Window.orderBy(F.round("mean_risk_score", 9).desc(), "variable_a", "level_a", "variable_b", "level_b")
+    found = together.select(*columns, "n", "mean_risk_score", F.greatest("mean_a", "mean_b").alias("riskier_part"))
+    return found.select(F.row_number().over(order).alias("rank"), *found.columns)
+
+
 def overall_means(scores: DataFrame) -> DataFrame:
     return scores.agg(*[F.avg(m).alias(f"_all_{m}") for m in METRICS])
 

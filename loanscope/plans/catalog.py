@@ -92,5 +92,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "clean_register": portfolio.clean_register,
     "applicant_risk_predictions": portfolio.applicant_risk_predictions,
     "settings_run": settings.settings_run,
+    "analysis_run": settings.analysis_run,
     "custom_settings_run": settings.custom_settings_run,
+    "arrears_survival": portfolio.arrears_survival,
+    "portfolio_at_risk": portfolio.portfolio_at_risk,
+    "score_backtest": portfolio.score_backtest,
+    "dealer_track_record": portfolio.dealer_track_record,
+    "office_delay_quantiles": portfolio.office_delay_quantiles,
+    "borrower_exposure": portfolio.borrower_exposure,
+    "risky_segments": register.risky_segments,
+    "custom_analysis_run": settings.custom_analysis_run,
 }

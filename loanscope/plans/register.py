@@ -64,3 +64,10 @@ def batch_segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved segment compared with the whole portfolio in one run."""
     s = scores_once(spark, data_dir)
     return seg.batch_segment_performance(scored_register_full(spark, data_dir, s), s, read_table(spark, data_dir, SEGMENTS))
+
+
+def risky_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of two register levels held by at least 1% of the scored rows, riskiest first."""
+    scored = materialize(scored_register_full(spark, data_dir))
+    offered = seg.segment_variables(scored, register_table(spark, data_dir).columns).orderBy("position").collect()
+    return seg.risky_segments(scored, [r["variable"] for r in offered if r["variable"] != "age"])

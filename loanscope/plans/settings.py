@@ -1,4 +1,4 @@
-"""Scoring, outliers and score classes under one set of settings."""
+"""Scoring, outliers, score classes and the feature and segment views under the caller's settings."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanscope.operators import distribution, features, scoring
-from loanscope.plans.common import ledger, register_table
+from loanscope.operators import association, distribution, features, mutual_info, scoring, segments
+from loanscope.operators.register import attach_scores
+from loanscope.plans.common import ledger, register_table, register_with_age
 from loanscope.sources.tables import materialize
 
 
@@ -56,3 +57,65 @@ def settings_run(spark: SparkSession, data_dir: str, settings: Settings = Settin
 def custom_settings_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings run as the collections team reads the portfolio."""
     return settings_run(spark, data_dir, COLLECTIONS_VIEW)
+
+
+@dataclass(frozen=True)
+class Analysis:
+    """What an analyst may set for the insight, ranking and segment views together.
+
+    The views read the scores of ``settings``. ``insight_bins`` and ``ranking_bins``
+    cut the score into 2 to 10 classes of equal frequency; None keeps the raw score.
+    """
+
+    settings: Settings = Settings()
+    features: tuple[str, ...] = features.DEFAULT_FEATURES
+    insight_bins: int | None = None
+    ranking_bins: int | None = None
+    segment: tuple[segments.Constraint, ...] = ()
+
+    def __post_init__(self):
+        for bins in (self.insight_bins, self.ranking_bins):
+            if bins is not None and not 2 <= bins <= 10:
+                raise ValueError("a view takes 2 to 10 score bins, or none for the raw score")
+
+
+# Digital and trade-fair customers of middle age, seen with the collections team's scores.
+FIELD_SALES_VIEW = Analysis(
+    COLLECTIONS_VIEW,
+    ("ocupacion", "ciudad", "personasACargo", "ingresosMensuales", "puntajeBuro"),
+    ranking_bins=5,
+    segment=(segments.Constraint("canalVenta", ("DIGITAL", "FERIA")), segments.Constraint("age", None, 25, 45)),
+)
+
+
+def analysis_run(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+    """Insights, ranking and segment performance from one scoring.
+
+    ``(part, name, pearson, anova, p_value, mi, segment_avg, overall_avg, n_segment)``:
+    part ``feature`` has a row per chosen feature, part ``segment`` one per metric.
+    Columns of the other part, and statistics that a feature doesn't have, are null.
+    """
+    chosen = analysis.settings
+    scores = materialize(scoring.risk_scores(ledger(spark, data_dir), chosen.grace_days, chosen.weights))
+    loans = register_with_age(spark, data_dir).withColumn("_row_id", F.monotonically_increasing_id())
+    prepared = features.prepare_features(attach_scores(loans, scores), analysis.features)
+
+    filled, target = prepared.filled, "risk_score"
+    if analysis.insight_bins:
+        filled = features.with_score_bin(filled, prepared.scored.select("risk_score"), bins=analysis.insight_bins, name="_class")
+        filled, target = filled.withColumn("_class", F.col("_class").cast("double")), "_class"
+    tested = features.test_features(features.feature_kinds(filled))
+    anova = association.anova_oneway(filled, tested, target).select("feature", F.col("statistic").alias("anova"), "p_value")
+    ranking = mutual_info.rank_matrix_mi(materialize(features.mi_matrix(prepared)), prepared.scored, analysis.ranking_bins)
+    by_feature = prepared.ftable.select("feature")
+    for part in (association.correlation_ranking(filled, target).drop("rank"), anova, ranking.select("feature", "mi")):
+        by_feature = by_feature.join(part, "feature", "left")
+    segment = segments.segment_performance(prepared.scored, scores, analysis.segment)
+    return by_feature.select(F.lit("feature").alias("part"), F.col("feature").alias("name"), "pearson", "anova", "p_value", "mi").unionByName(
+        segment.withColumnRenamed("metric", "name").withColumn("part", F.lit("segment")), allowMissingColumns=True
+    )
+
+
+def custom_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis run as the field sales team reads the portfolio."""
+    return analysis_run(spark, data_dir, FIELD_SALES_VIEW)

@@ -19,6 +19,7 @@ TOP = "column string, rank int, value string, n bigint"
 MI = "feature string, mi double"
 RANK = "rank int, feature string, mi double, estimator string"
 
+ANALYSIS = "part string, name string, pearson double, anova double, p_value double, mi double, segment_avg double, overall_avg double, n_segment bigint"
 SCHEMAS = {
     "risk_components": f"credito string, {COMPS}",
     "risk_scores": f"credito string, {SCORE}",
@@ -103,11 +104,20 @@ SCHEMAS = {
     "clean_register": "numeroCredito string, source_file string, nombreCliente string, fechaNacimiento date, genero string, estadoCivil string, personasACargo int, nivelEducativo string, ocupacion string, tipoVivienda string, ciudad string, departamento string, ingresosMensuales double, puntajeBuro int, montoFinanciado double, plazoMeses int, tasaMensual double, cuotaInicial double, marcaMoto string, cilindraje int, canalVenta string, concesionario string, fechaSolicitud timestamp_ntz, licenciaConduccion boolean, clienteNuevo boolean, n_rows bigint",
     "applicant_risk_predictions": "numeroCredito string, source_file string, risk_score double, predicted_score double",
     "settings_run": "credito string, risk_score double, side string, score_bin int",
+    "analysis_run": ANALYSIS,
+    "custom_analysis_run": ANALYSIS,
+    "arrears_survival": "canalVenta string, months_on_book int, n_at_risk bigint, n_missed bigint, share_clean double",
+    "portfolio_at_risk": "month date, n_loans bigint, n_at_risk bigint, outstanding double, at_risk double, share double",
+    "score_backtest": "credito string, risk_score double, n_due bigint, missed_share double, expected_share double",
+    "dealer_track_record": "numeroCredito string, source_file string, concesionario string, fechaSolicitud timestamp_ntz, n_known bigint, late_ratio double",
+    "office_delay_quantiles": "oficina string, scope string, p double, n bigint, delay_days double",
+    "borrower_exposure": "borrower_id string, loans array<string>, n_loans bigint, outstanding double, max_risk_score double",
+    "risky_segments": "rank int, variable_a string, level_a string, variable_b string, level_b string, n bigint, mean_risk_score double, riskier_part double",
     "custom_settings_run": "credito string, risk_score double, side string, score_bin int",
 }
 
 # The neighbour estimators are covered at small scale in test_mutual_info.
-SLOW = {"mi_mixed", "mi_continuous", "rank_features_mi", "rank_features_mi_binned"}
+SLOW = {"mi_mixed", "mi_continuous", "rank_features_mi", "rank_features_mi_binned", "analysis_run"}
 
 
 def parse(schema):

@@ -229,3 +229,14 @@ def test_wide_feature_preparation(spark):
     assert ranker == {"x": (5, True), "t": (3, True), "flag": (3, True)}
     insights = {r["feature"]: r["n_distinct"] for r in feat.classify_features(df, ["x", "t", "flag"], mode="insights").collect()}
     assert insights == {"x": 5, "t": 2, "flag": 2}
+
+
+def test_age_at_midnight_in_a_zone_with_a_changed_offset(spark):
+    df = spark.createDataFrame([("1992-05-03",), ("1992-05-02",)], "fechaNacimiento string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        days = [r[0] for r in df.select(F.round(reg.fractional_age(df, "2025-07-01 00:00:00") * 365.25)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == [12112, 12113]
