@@ -130,7 +130,9 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
 
 #: Ids of stretches of text that this worker has met, by tokenizer file.
 _KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 200_000  # about 50 MB
+_KNOWN_AT_MOST = 400_000  # about 80 MB
+#: Bytes of text taken at once; in more text, more stretches return.
+BATCH_BYTES = 4_000_000
 
 
 #: Where a stretch ends inside a word: before a sign, and after one that is no apostrophe.
@@ -171,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     def cut(batches):
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
+            for at, texts in slices(batch.column("text"), BATCH_BYTES):
                 spaced = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), "\n", " ")
                 for edge in _EDGES:
                     spaced = pc.replace_substring_regex(spaced, edge, r"\1 \2")
