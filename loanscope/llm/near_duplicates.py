@@ -8,8 +8,10 @@ components by alternating large-star and small-star steps.
 Copies with equal sets are folded into one representative first. In a band value
 shared by many, the most typical member is compared with all others, which joins
 most of a group of copies at one comparison per member. Members that are still in
-different components are then compared by signature in blocks of bounded size
-that send on only likely pairs, so no link is given up.
+different components are then compared by signature in blocks of bounded size, and
+those with likely partners on their full sets in the same blocks. A block returns only
+links that join components, fewer than it has members, so no link is given up and
+the number of rows stays in proportion to the documents.
 """
 
 from __future__ import annotations
@@ -136,13 +138,18 @@ def _alike(percent: int):
     return alike
 
 
-def _likely_pairs(open_members: DataFrame, percent: int, block: int = 2000) -> DataFrame:
-    """Pairs of members of one band value whose signatures match though their roots differ.
+#: What names a pair of blocks of one band value.
+_BLOCKS = ["band", "value", "low", "high"]
 
-    ``open_members`` has band, value, node, root, signature and bands (the node's
-    values of all bands). Large band values are cut into blocks, and each pair of
-    blocks is one group. A pair that shares several bands is given for the first
-    of them only.
+
+def _likely_partners(open_members: DataFrame, percent: int, block: int = 2000, block_shingles: int = 4_000_000) -> DataFrame:
+    """Members of a band value whose signature matches that of a member with another root.
+
+    ``open_members`` has band, value, node, root, size (its shingles), signature and
+    bands (the node's values of all bands). Large band values are cut into blocks, also
+    where texts are very long, and each pair of blocks is one group. Returns per group its members with likely partners: node,
+    root and ``partners``, each pair held by one of the two. A pair that shares several
+    bands is given for the first of them only.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -151,22 +158,66 @@ def _likely_pairs(open_members: DataFrame, percent: int, block: int = 2000) -> D
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
         values = table["bands"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        found = []
+        partners, met = {}, set()
         for i in left:
             others = right[(roots[right] != roots[i]) & ((low != high) | (nodes[right] > nodes[i]))]
             if not len(others):
                 continue
             near = others[(marks[others] == marks[i]).mean(1) >= _least_rate(percent, marks.shape[1])]
-            first = (values[near] == values[i]).argmax(1)
-            found += [(nodes[i], nodes[j]) for j in near[first == band]]
-        pairs = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs.min(1), "b": pairs.max(1)}) if len(pairs) else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-
-    blocks = open_members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+            near = near[(values[near] == values[i]).argmax(1) == band]
+            if len(near):
+                partners[i] = nodes[near]
+                met.update((i, *near))
+        found = np.array(sorted(met), np.int64)
+        lists = pa.array([partners.get(i, ()) for i in found], pa.list_(pa.int64()))
+        return pa.table([*(table[c].combine_chunks().take(pa.array(found)) for c in (*_BLOCKS, "node", "root")), lists], [*_BLOCKS, "node", "root", "partners"])
+
+    blocks = open_members.groupBy("band", "value").agg(F.ceil(F.count(F.lit(1)) / block + F.sum("size") / block_shingles).cast("int").alias("blocks"))
     dealt = open_members.join(blocks, ["band", "value"]).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    return dealt.select("band", "value", "low", "high", "own", "node", "root", "signature", "bands").groupBy("band", "value", "low", "high").applyInArrow(compare, "a long, b long")
+    groups = dealt.select(*_BLOCKS, "own", "node", "root", "signature", "bands").groupBy(*_BLOCKS)
+    return groups.applyInArrow(compare, "band int, value long, low int, high int, node long, root long, partners array<long>")
+
+
+def _joining_links(members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Exact comparison within groups of :func:`_likely_partners` (with ``text``): links (a, b) that join components.
+
+    Partners that other links of the group have joined already need no comparison.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        nodes, root = table["node"].to_pylist(), dict(zip(table["node"].to_pylist(), table["root"].to_pylist()))
+        texts = dict(zip(nodes, table["text"]))
+        sets: dict[int, np.ndarray] = {}
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while x in above:
+                above[x] = above.get(above[x], above[x])
+                x = above[x]
+            return x
+
+        def of(node: int) -> np.ndarray:
+            if node not in sets:
+                sets[node] = shingle_sets(pa.array([texts[node].as_py()]), shingle)[0]
+            return sets[node]
+
+        links = []
+        for a, partners in zip(nodes, table["partners"].to_pylist()):
+            for b in partners:
+                here, there = top(root[a]), top(root[b])
+                if here == there:
+                    continue
+                x, y = of(a), of(b)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * common >= percent * (len(x) + len(y) - common):
+                    above[here] = there
+                    links.append((min(a, b), max(a, b)))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return members.groupBy(*_BLOCKS).applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(shingle: int, percent: int):
@@ -232,9 +283,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 80,
     state = waiting.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = state.groupBy("band", "value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
     split = split.filter("least < most and members > 2").select("band", "value")  # two members have met already
-    state = state.join(split, ["band", "value"]).join(heads.select("node", "signature", "bands"), "node")
-    more = _likely_pairs(state, percent)
-    more = stored(_with(more, nodes, "text").filter(confirmed).select("a", "b"), "near-duplicate-links")
+    state = state.join(split, ["band", "value"]).join(heads.select("node", "size", "signature", "bands"), "node")
+    likely = stored(_likely_partners(state, percent), "near-duplicate-partners")
+    more = stored(_joining_links(likely.join(nodes.select("node", "text"), "node"), shingle, percent), "near-duplicate-links")
     roots = components(links.union(more))
 
     groups = heads.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

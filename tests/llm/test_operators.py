@@ -143,9 +143,28 @@ def test_near_duplicates_against_all_pairs(spark):
 
 def test_pair_is_compared_though_an_earlier_band_agrees_in_low_bytes_only(spark):
     signature = bytearray(range(4))  # low bytes agree everywhere, the first band's full minima do not
-    rows = [(1, 50, node, node, signature, [10 + node, 50]) for node in (1, 2)]
-    members = spark.createDataFrame(rows, "band int, value long, node long, root long, signature binary, bands array<long>")
-    assert [tuple(r) for r in near_duplicates._likely_pairs(members, 80).collect()] == [(1, 2)]
+    rows = [(1, 50, node, node, 9, signature, [10 + node, 50]) for node in (1, 2)]
+    members = spark.createDataFrame(rows, "band int, value long, node long, root long, size long, signature binary, bands array<long>")
+    assert sorted((r.node, r.partners) for r in near_duplicates._likely_partners(members, 80).collect()) == [(1, [2]), (2, [])]
+
+
+def test_links_of_a_large_group_are_fewer_than_its_members(spark):
+    rng, words = random.Random(9), vocabulary(9)
+    original = prose(rng, words, 100).split()
+    texts = {}
+    for i in range(120):
+        copy = list(original)
+        for at in rng.sample(range(100), rng.choice([0, 1, 2, 12])):
+            copy[at] = rng.choice(words)
+        texts[i] = " ".join(copy)
+    signature, bands = bytearray(50), [7] * 50  # all alike, so every pair is likely
+    members = spark.createDataFrame([(0, 7, i, i, 97, signature, bands) for i in texts], "band int, value long, node long, root long, size long, signature binary, bands array<long>")
+    partners = near_duplicates._likely_partners(members, 80, block=40)
+    links = near_duplicates._joining_links(partners.join(spark.createDataFrame(list(texts.items()), "node long, text string"), "node"), 4, 80)
+    per_group = partners.groupBy("band", "value", "low", "high").count().agg(F.sum("count")).first()[0]
+    assert links.count() < per_group
+    roots = {r.node: r.root for r in near_duplicates.components(links).collect()}
+    assert {i: roots.get(i, i) for i in texts} == brute_groups(texts, 4, 80)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
