@@ -130,9 +130,9 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
 
 #: Ids of stretches of text that this worker has met, by tokenizer file.
 _KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 400_000  # about 80 MB
+_KNOWN_AT_MOST = 300_000  # about 60 MB
 #: Bytes of text taken at once; in more text, more stretches return.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 #: Where a stretch ends inside a word: before a sign, and after one that is no apostrophe.

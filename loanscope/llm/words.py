@@ -45,7 +45,7 @@ class _Powers:
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, 2 * SLICE_BYTES)
+            size = max(n + n // 4, SLICE_BYTES + SLICE_BYTES // 4)
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
@@ -129,7 +129,11 @@ def per_text_sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of about ``most`` bytes; one longer text is a slice of its own."""
+    """Consecutive slices of about ``most`` bytes; one longer text is a slice of its own.
+
+    Memory that a finished batch no longer needs goes back to the system, as workers
+    stay for later stages.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -141,3 +145,4 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         total += int(size)
     if at < len(texts):
         yield at, texts.slice(at)
+    pa.default_memory_pool().release_unused()
