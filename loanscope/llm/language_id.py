@@ -10,7 +10,6 @@ that sample, calibrates its probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from loanscope.llm.common import documents, id_remainder
 from loanscope.llm.words import Words, slices
 
 BUCKETS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _buckets(words: Words) -> Iterator[np.ndarray]:
@@ -149,7 +147,7 @@ def identify_languages(docs: DataFrame, train: Column, label: str = "lang", trai
             p = np.exp(total - total.max(1, keepdims=True))
             p /= p.sum(1, keepdims=True)
             for text, row in zip(some.to_pylist(), p):
-                known = bool(kinds) and text is not None and _LETTER.search(text) is not None
+                known = bool(kinds) and text is not None and any(map(str.isalpha, text))
                 names.append(kinds[int(row.argmax())] if known else "und")
                 best.append(float(row.max()) if known else 0.0)
         return pd.DataFrame({"lang_pred": names, "score": best})

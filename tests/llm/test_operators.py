@@ -377,3 +377,9 @@ def test_swapping_an_identity_term_hardly_changes_the_whole_score():
     weights = toxicity.fit_toxicity(pa.array(texts, pa.large_string()), np.array([i % 3 == 0 for i in range(900)], float))
     scores = [weights[toxicity._word_buckets(pa.array([f"the {group} family"]))[0]].sum() for group in ("christian", "hindu", "buddhist")]
     assert max(scores) - min(scores) < 0.5
+
+
+def test_numbers_and_signs_have_no_language(spark):
+    rows = [(i, prose(random.Random(i), vocabulary(1), 20), "en") for i in range(40)] + [(100, "½ ² 12 ①!", None), (101, "½ a", None)]
+    found = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("lang").isNotNull())
+    assert {r.doc_id: r.lang_pred for r in found.collect() if r.doc_id >= 100} == {100: "und", 101: "en"}
