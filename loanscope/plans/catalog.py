@@ -80,6 +80,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "streaming_risk_scores": streaming.streaming_risk_scores,
     "incremental_risk_scores": streaming.incremental_risk_scores,
     "daily_collections_stream": streaming.daily_collections_stream,
+    "overdue_alerts_stream": streaming.overdue_alerts_stream,
     "workbook_score_summary": monitoring.workbook_score_summary,
     "scenario_rank_stability": monitoring.scenario_rank_stability,
     "segment_comparison_tests": monitoring.segment_comparison_tests,

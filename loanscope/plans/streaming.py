@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanscope.plans.common import ledger
 from loanscope.sources.tables import ARRIVALS, LEDGER, UPLOADS, new_run_dir, read_table, table_path
-from loanscope.streaming import collections
+from loanscope.streaming import alerts, collections
 from loanscope.streaming import scoring as st
 from loanscope.streaming.versions import Versions
 
@@ -49,3 +49,13 @@ def daily_collections_stream(spark: SparkSession, data_dir: str, work_dir: str |
     arrivals = read_table(spark, data_dir, ARRIVALS)
     collections.start_collections_stream(spark, table_path(data_dir, LEDGER), ledger(spark, data_dir).schema, arrivals, run).awaitTermination()
     return collections.office_collections(spark, run, read_table(spark, data_dir, UPLOADS))
+
+
+def overdue_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One alert per instalment that passed its grace period unpaid, as of the latest arrival."""
+    run = work_dir or new_run_dir(spark, "overdue_alerts")
+    arrivals, schema = read_table(spark, data_dir, ARRIVALS), ledger(spark, data_dir).schema
+    alerts.start_alert_stream(spark, table_path(data_dir, LEDGER), schema, arrivals, run).awaitTermination()
+    alerts.advance_clock(arrivals, run)
+    alerts.start_alert_stream(spark, table_path(data_dir, LEDGER), schema, arrivals, run).awaitTermination()
+    return alerts.raised_alerts(spark, run)
