@@ -7,6 +7,7 @@ on where it stopped; without one it starts afresh in a new folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanscope.plans.common import ledger
 from loanscope.sources.tables import ARRIVALS, LEDGER, UPLOADS, new_run_dir, read_table, table_path
@@ -54,8 +55,6 @@ def daily_collections_stream(spark: SparkSession, data_dir: str, work_dir: str |
 def overdue_alerts_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One alert per instalment that passed its grace period unpaid, as of the latest arrival."""
     run = work_dir or new_run_dir(spark, "overdue_alerts")
-    arrivals, schema = read_table(spark, data_dir, ARRIVALS), ledger(spark, data_dir).schema
-    alerts.start_alert_stream(spark, table_path(data_dir, LEDGER), schema, arrivals, run).awaitTermination()
-    alerts.advance_clock(arrivals, run)
-    alerts.start_alert_stream(spark, table_path(data_dir, LEDGER), schema, arrivals, run).awaitTermination()
-    return alerts.raised_alerts(spark, run)
+    arrivals = read_table(spark, data_dir, ARRIVALS)
+    alerts.start_alert_stream(spark, table_path(data_dir, LEDGER), ledger(spark, data_dir).schema, arrivals, run).awaitTermination()
+    return alerts.alerts_until(spark, run, arrivals.agg(F.max("recibido_en")).first()[0])

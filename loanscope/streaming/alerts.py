@@ -1,74 +1,29 @@
 """Alerts for instalments that pass their grace period unpaid, while ledger lines stream in.
 
-An instalment needs no further line to fall overdue, so each one sets a timer for
-its alert moment: the end of its grace period, or the arrival of its first line if
-that is later. Time is the arrival time of ledger lines. It also moves on when
-:func:`advance_clock` reports a later moment, such as the latest entry of the arrival log.
+An instalment's alert moment is the end of its grace period, or the arrival of its
+first line if that is later. No further line is needed for it to pass, so instalments
+whose moment is still to come wait in a table of their own, which every batch looks
+through. Time is the arrival time of the lines: a batch that moves it from one moment to
+another raises exactly the alerts in between, so none is lost or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from datetime import timedelta
+from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanscope.operators.scoring import DEFAULT_CATEGORY, DEFAULT_GRACE_DAYS, filter_category, typed_lines
-from loanscope.streaming.versions import as_stream_path
+from loanscope.streaming.versions import Versions, as_stream_path
 
-#: How long lines may arrive out of order; lines of one moment may stand in different files.
-LATENESS = timedelta(seconds=1)
-_KEY = ["credito", "numeroCuota", "due"]
-_EVENTS = "credito string, numeroCuota int, due long, received long, pays boolean"
+_INSTALMENT = ["credito", "numeroCuota", "due"]
+_ALERTS = "credito string, numeroCuota int, due timestamp_ntz, alerted_at timestamp_ntz"
 
 
-def _start() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
-def _micros(moment: Column) -> Column:
-    """Microseconds since 1970 of a timestamp without zone, whatever the session's zone."""
-    return ((moment - _start()).cast("decimal(20, 6)") * 1_000_000).cast("long")
-
-
-def _moment(micros: str) -> Column:
-    return _start() + F.make_dt_interval(secs=F.col(micros).cast("decimal(20, 0)") / 1_000_000)
-
-
-def _follow(grace_days: int):
-    """Tells for each instalment, from its lines or its timer, whether its alert is due."""
-    grace = grace_days * 86_400_000_000
-
-    def follow(key: tuple, lines: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        credito, number, due = key
-        if credito is None:  # a report of the time, not a line
-            return
-        if state.hasTimedOut:
-            alerted_at, waiting = state.get[0], False
-            alert = True
-        else:
-            first, payment = None, None
-            for some in lines:
-                first = min(x for x in (first, some["received"].min()) if x is not None)
-                paying = some.loc[some["pays"], "received"]
-                if len(paying):
-                    payment = min(x for x in (payment, paying.min()) if x is not None)
-            alerted_at, waiting = state.get if state.exists else (max(int(due) + grace, int(first)), True)
-            waiting = waiting and (payment is None or payment > alerted_at)
-            alert = waiting and alerted_at // 1000 < state.getCurrentWatermarkMs()
-            waiting = waiting and not alert
-        # Settled instalments are remembered, so that later lines raise no second alert.
-        state.update((int(alerted_at), waiting))
-        if waiting:
-            state.setTimeoutTimestamp(int(alerted_at) // 1000)
-        if alert:
-            yield pd.DataFrame({"credito": [credito], "numeroCuota": [number], "due": [due], "alerted_at": [alerted_at]})
-
-    return follow
+def _moment(value: datetime) -> Column:
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def start_alert_stream(
@@ -81,48 +36,60 @@ def start_alert_stream(
     category: str = DEFAULT_CATEGORY,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each alert once to ``work_dir/alerts`` and stop when all lines at hand are read.
+    """Write each batch's new alerts under ``work_dir/alerts`` and stop when all lines at hand are read.
 
     An instalment is a loan, an instalment number and a due date; a line pays it if it
     has a valid payment date or a positive amount. Lines missing from ``arrivals``
     (row_seq, recibido_en) have not arrived and are passed over; repeated lines change
-    nothing. Files must come in the order in which their lines arrived. An alert is
-    raised when time has passed its moment without a payment until then; later
-    payments don't withdraw it. Run again with the same ``work_dir`` to go on.
+    nothing. Files must come in the order in which their lines arrived. Payments after
+    the alert moment withdraw no alert. Run again with the same ``work_dir`` to go on.
     """
     base = work_dir.rstrip("/")
-    spark.createDataFrame([], _EVENTS).write.mode("ignore").parquet(f"{base}/clock/start")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = typed_lines(filter_category(reader.parquet(as_stream_path(source_path)), category), keep=["numeroCuota"])
-    pays = F.col("paid").isNotNull() | F.coalesce(F.col("amount_paid") > 0, F.lit(False))
     lines = lines.where("credito IS NOT NULL AND numeroCuota IS NOT NULL AND due IS NOT NULL")
-    arrived = lines.join(arrivals.select(F.col("row_seq").alias("seq"), "recibido_en"), "seq")
-    events = arrived.select("credito", "numeroCuota", _micros(F.col("due")).alias("due"), _micros(F.col("recibido_en")).alias("received"), pays.alias("pays"))
-
-    clock = spark.readStream.schema(_EVENTS).parquet(f"{base}/clock/*")
-    timed = events.unionByName(clock).withColumn("at", F.timestamp_micros("received")).withWatermark("at", f"{LATENESS.total_seconds():.0f} seconds")
-    alerts = timed.groupBy(*_KEY).applyInPandasWithState(
-        _follow(grace_days), "credito string, numeroCuota int, due long, alerted_at long", "alerted_at long, waiting boolean", "append", GroupStateTimeout.EventTimeTimeout
+    arrived = lines.join(arrivals.select(F.col("row_seq").alias("seq"), F.col("recibido_en").alias("received")), "seq")
+    pays = F.col("paid").isNotNull() | (F.col("amount_paid") > 0)
+    instalments = arrived.groupBy(*_INSTALMENT).agg(
+        F.min("received").alias("first"), F.min(F.when(pays, F.col("received"))).alias("payment"), F.max("received").alias("last")
     )
-    found = alerts.select("credito", "numeroCuota", _moment("due").alias("due"), _moment("alerted_at").alias("alerted_at"))
-    writer = found.writeStream.outputMode("append").format("parquet").option("path", f"{base}/alerts")
+    waiting, clock = Versions(spark, f"{base}/waiting"), Versions(spark, f"{base}/clock")
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        latest, before = changed.agg(F.max("last")).first()[0], clock.latest(before=batch_id)
+        start = None if before is None else clock.read(before).first()["now"]
+        now = max((x for x in (latest, start) if x is not None), default=None)
+        if now is not None:
+            seen = changed.select(*_INSTALMENT, "first", "payment")
+            if start is not None:
+                seen = seen.unionByName(waiting.read(waiting.latest(before=batch_id)).drop("alerted_at"))
+            known = seen.groupBy(*_INSTALMENT).agg(F.min("first").alias("first"), F.min("payment").alias("payment"))
+            known = known.withColumn("alerted_at", F.greatest(F.col("due") + F.make_dt_interval(days=F.lit(int(grace_days))), "first"))
+            unpaid = known.where("payment IS NULL OR payment > alerted_at")
+            if start is not None:  # earlier moments were dealt with by the batches before
+                unpaid = unpaid.where(F.col("alerted_at") >= _moment(start))
+            passed = F.col("alerted_at") < _moment(now)
+            unpaid.where(passed).select(*_INSTALMENT, "alerted_at").write.mode("overwrite").parquet(f"{base}/alerts/batch={batch_id}")
+            clock.write(spark.range(1).select(_moment(now).alias("now")), batch_id)
+            waiting.write(unpaid.where(~passed), batch_id)
+        changed.unpersist()
+
+    writer = instalments.writeStream.outputMode("update").foreachBatch(raise_alerts)
     return writer.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
 
 
-def advance_clock(arrivals: DataFrame, work_dir: str) -> None:
-    """Report the latest moment of ``arrivals``, so that the next run raises what is due by then.
+def alerts_until(spark: SparkSession, work_dir: str, until: datetime | None) -> DataFrame:
+    """All alerts up to ``until``, that moment included: ``(credito, numeroCuota, due, alerted_at)``.
 
-    Call it when all lines that arrived up to that moment have been read.
+    Those whose moment came after the last line read are taken from the waiting instalments.
     """
-    passed = int(LATENESS.total_seconds() * 1_000_000) + 1000
-    latest = arrivals.agg((_micros(F.max("recibido_en")) + passed).alias("received")).where("received IS NOT NULL")
-    nobody = [F.lit(None).cast(kind).alias(name) for name, kind in (("credito", "string"), ("numeroCuota", "int"), ("due", "long"))]
-    latest.select(*nobody, "received", F.lit(False).alias("pays")).write.mode("append").parquet(f"{work_dir.rstrip('/')}/clock/reports")
-
-
-def raised_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """All alerts so far: ``(credito, numeroCuota, due, alerted_at)``."""
-    schema = "credito string, numeroCuota int, due timestamp_ntz, alerted_at timestamp_ntz"
-    return spark.read.schema(schema).parquet(f"{work_dir.rstrip('/')}/alerts")
+    base = work_dir.rstrip("/")
+    waiting = Versions(spark, f"{base}/waiting")
+    latest = waiting.latest()
+    if latest is None or until is None:
+        return spark.createDataFrame([], _ALERTS)
+    raised = spark.read.schema(f"{_ALERTS}, batch int").parquet(f"{base}/alerts").where(F.col("batch") <= latest).drop("batch")
+    return raised.unionByName(waiting.read(latest).select(raised.columns)).where(F.col("alerted_at") <= _moment(until))

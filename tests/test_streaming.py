@@ -1,7 +1,7 @@
 import os
 import random
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -125,10 +125,8 @@ def test_alerts_are_raised_once_in_any_batches_and_across_stops(spark, odd_dir,
         ordered.where(F.col("part") == part).select(ledger.columns).coalesce(1).write.mode("append").parquet(src)
         if part != 1 or files == 1:
             alerts.start_alert_stream(spark, src, ledger.schema, arrivals, work, max_files_per_trigger=1).awaitTermination()
-    alerts.advance_clock(arrivals, work)
-    for _ in range(2):
-        alerts.start_alert_stream(spark, src, ledger.schema, arrivals, work).awaitTermination()
-    assert rows_of(alerts.raised_alerts(spark, work)) == expected_alerts(ledger, arrivals) != []
+    latest = arrivals.agg(F.max("recibido_en")).first()[0]
+    assert rows_of(alerts.alerts_until(spark, work, latest)) == expected_alerts(ledger, arrivals) != []
 
 
 def test_an_alert_needs_no_further_line_and_payments_count_up_to_its_moment(spark, tmp_dir):
@@ -148,8 +146,6 @@ def test_an_alert_needs_no_further_line_and_payments_count_up_to_its_moment(spar
     ledger = lines.select(*columns, *[F.lit(None).cast("string").alias(c) for c in others], F.lit("MOTOS").alias("categoriaProductoCrediticio"))
     arrivals = spark.createDataFrame(list(moments.items()), "row_seq long, at string").select("row_seq", F.col("at").cast("timestamp_ntz").alias("recibido_en"))
     ledger.coalesce(1).write.parquet(f"{tmp_dir}/src")
-    for step in range(2):
-        alerts.start_alert_stream(spark, f"{tmp_dir}/src", ledger.schema, arrivals, f"{tmp_dir}/work").awaitTermination()
-        alerts.advance_clock(arrivals, f"{tmp_dir}/work")
-    got = alerts.raised_alerts(spark, f"{tmp_dir}/work").orderBy("credito").collect()
+    alerts.start_alert_stream(spark, f"{tmp_dir}/src", ledger.schema, arrivals, f"{tmp_dir}/work").awaitTermination()
+    got = alerts.alerts_until(spark, f"{tmp_dir}/work", datetime(2024, 3, 6, 0, 0, 1)).orderBy("credito").collect()
     assert [(r["credito"], str(r["alerted_at"])) for r in got] == [("paid a second late", "2024-03-06 00:00:00"), ("unpaid", "2024-03-06 00:00:00")]
