@@ -4,7 +4,8 @@ Texts become templates: numbers, names and the units after numbers are replaced
 by typed placeholders. Windows of template words are hash-joined between
 documents and benchmark items. A document holds an item if most of the item's
 windows occur in it and the placeholders stand for consistent values: wherever
-the item repeats a value, the document repeats one too.
+the item repeats a value, the document repeats one too. Windows of placeholders alone,
+as in lists of numbers, must have the item's own values.
 
 Capitals show names only inside sentences, so texts are read in three ways: with no
 names, which finds copies in any letter case; with names inside sentences; and
@@ -86,7 +87,11 @@ class Templates:
             kept[1:] = ~(self.name[1:] & self.name[:-1])
         kept = np.flatnonzero(kept)
         owner = self.owner[kept]
-        hashes = windows(words[kept], size) ^ _READING[reading]
+        hashes = windows(words[kept], size)
+        if len(hashes):  # without a literal word, a window is known by its values alone
+            literal = np.concatenate(([0], np.cumsum(words[kept] == self.values[kept])))
+            hashes = np.where(literal[size:] == literal[:-size], windows(self.values[kept], size), hashes)
+        hashes = hashes ^ _READING[reading]
         at = np.arange(len(hashes))
         at = at[owner[at] == owner[at + size - 1]] if len(at) else at
         return hashes[at], at - np.searchsorted(owner, owner[at]), owner[at], at, kept
