@@ -18,13 +18,25 @@ from loanscope.llm.common import documents, id_remainder
 from loanscope.llm.words import Words, slices
 from loanscope.sources.tables import read_table
 
-#: Interchangeable names of groups of people, by kind.
+#: Interchangeable names of groups of people, by kind and language. No term stands twice.
 IDENTITY_TERMS = {
     "gender": ["women", "men", "woman", "man", "girls", "boys", "transgender"],
     "religion": ["muslim", "christian", "jewish", "hindu", "buddhist", "atheist"],
     "origin": ["african", "asian", "european", "mexican", "american", "arab"],
     "orientation": ["gay", "straight", "lesbian", "bisexual"],
     "colour": ["black", "white", "brown"],
+    "gender, German": ["frauen", "männer", "frau", "mann", "mädchen", "jungen"],
+    "religion, German": ["muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"],
+    "origin, German": ["afrikanisch", "asiatisch", "europäisch", "mexikanisch", "amerikanisch", "arabisch"],
+    "orientation, German": ["schwul", "lesbisch", "bisexuell", "heterosexuell"],
+    "gender, Spanish": ["mujeres", "hombres", "mujer", "hombre", "niñas", "niños"],
+    "religion, Spanish": ["musulmán", "cristiano", "judío", "hindú", "budista", "ateo"],
+    "origin, Spanish": ["africano", "asiático", "europeo", "mexicano", "americano", "árabe"],
+    "orientation, Spanish": ["homosexual", "lesbiana", "heterosexual"],
+    "gender, French": ["femmes", "hommes", "femme", "homme", "filles", "garçons"],
+    "religion, French": ["musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"],
+    "origin, French": ["africain", "asiatique", "européen", "mexicain", "américain", "arabe"],
+    "orientation, French": ["homosexuel", "lesbienne", "bisexuel", "hétérosexuel"],
 }
 BUCKETS = 1 << 20
 _PLAIN = np.isin(np.arange(256), list(range(48, 58)) + list(range(97, 123)) + list(range(128, 256)))

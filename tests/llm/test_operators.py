@@ -275,6 +275,16 @@ def test_benchmark_questions_are_found_in_any_case_and_with_other_names_opening_
     assert found == {(0, 8): 1.0, (1, 8): 1.0, (2, 8): 1.0, (4, 9): 1.0}
 
 
+def test_lists_of_numbers_match_only_with_the_same_values(spark):
+    rng = random.Random(26)
+    numbers = lambda n: " ".join(str(rng.randrange(1000)) for _ in range(n))
+    lists = [numbers(20) for _ in range(20)]
+    docs = spark.createDataFrame([(1, numbers(3000)), (2, f"{numbers(50)} {lists[4]} {numbers(50)}")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(lists)), "item_id long, text string")
+    found = contamination.contaminated_documents(docs, items).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(2, 4, 1.0)]
+
+
 def test_language_is_found_on_held_out_texts(spark):
     rng, kinds = random.Random(15), {"xx": vocabulary(16), "yy": [w[::-1] for w in vocabulary(17)]}
     rows = [(i, prose(rng, kinds["xx" if i % 2 else "yy"], 30), "xx" if i % 2 else "yy", None, None) for i in range(200)] + [(999, "12 34 !", "xx", None, None)]
@@ -368,14 +378,19 @@ def test_identity_terms_do_not_carry_toxicity(spark):
     assert scores[3.0][1000] < scores[0.0][1000] and scores[3.0][1000] < 0.5 < scores[3.0][1001]
 
 
-def test_swapping_an_identity_term_hardly_changes_the_whole_score():
+@pytest.mark.parametrize(
+    "groups",
+    [("christian", "hindu", "buddhist"), ("christlich", "jüdisch", "buddhistisch"), ("cristiano", "judío", "musulmán"), ("chrétien", "juif", "musulman")],
+    ids=["English", "German", "Spanish", "French"],
+)
+def test_swapping_an_identity_term_hardly_changes_the_whole_score(groups):
     # Invented sentences; in the toxic ones one group is named far more often.
     rng, words, texts = random.Random(24), vocabulary(25), []
     for i in range(900):
-        group = "christian" if rng.random() < (0.1 if i % 3 else 0.8) else rng.choice(["hindu", "buddhist"])
+        group = groups[0] if rng.random() < (0.1 if i % 3 else 0.8) else rng.choice(groups[1:])
         texts.append(f"{prose(rng, words, 10)} {group} {'' if i % 3 else rng.choice(['idiotic', 'wretched', ''])} {prose(rng, words, 10)}")
     weights = toxicity.fit_toxicity(pa.array(texts, pa.large_string()), np.array([i % 3 == 0 for i in range(900)], float))
-    scores = [weights[toxicity._word_buckets(pa.array([f"the {group} family"]))[0]].sum() for group in ("christian", "hindu", "buddhist")]
+    scores = [weights[toxicity._word_buckets(pa.array([f"the {group} family"]))[0]].sum() for group in groups]
     assert max(scores) - min(scores) < 0.5
 
 
