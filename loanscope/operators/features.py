@@ -360,7 +360,10 @@ def mi_matrix(p: Prepared, mode: str = "ranker") -> DataFrame:
         )
     else:
         raise ValueError("mode must be 'ranker' or 'insights'")
-    coded = p.filled.join(codes.withColumnRenamed("level", "value_text"), ["feature", "value_text"], "left")
+    # Numeric rows have no level to look up; the row id as their key spreads them over all tasks.
+    lookup = F.when(F.col("kind") == "text", F.col("feature")).otherwise(F.col("_row_id").cast("string"))
+    levels = codes.select(F.col("feature").alias("_lookup"), F.col("level").alias("_level"), "code")
+    coded = p.filled.withColumn("_key", lookup).join(levels, (F.col("_key") == F.col("_lookup")) & (F.col("value_text") == F.col("_level")), "left")
     value = F.when(F.col("kind") == "text", F.col("code").cast("double")).otherwise(F.col("value_num"))
     rows = coded.select("numeroCredito", "_row_id", "feature", value.alias("value"), "risk_score")
     return rows.join(F.broadcast(kinds), "feature")

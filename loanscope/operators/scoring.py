@@ -293,6 +293,8 @@ def grace_sensitivity(ledger: DataFrame, graces: Sequence[int] = tuple(range(31)
     return periods.join(totals, "grace_days", "left").select("grace_days", F.coalesce("_late", F.lit(0)).cast("bigint").alias("late_rows"), "mean_late_ratio")
 
 
+#: Up to so many scenarios, each one's minima and maxima are sent to every task.
+BROADCAST_SCENARIOS = 10_000
 SCENARIO_WEIGHT_COLUMNS = {
     "late_payment_ratio": "pesoMora",
     "payment_coverage_ratio": "pesoCobertura",
@@ -334,7 +336,8 @@ def scenario_scores(
         *[F.col(f"_w_{c}") for c in weight_cols],
         *components_from_state("sc"),
     )
-    scaled = minmax_scale(comps, COMPONENTS, by=["_sid"])
+    few = scenarios.limit(BROADCAST_SCENARIOS + 1).count() <= BROADCAST_SCENARIOS
+    scaled = minmax_scale(comps, COMPONENTS, by=["_sid"], few_groups=few)
     weights = {c: F.col(f"_w_{c}") for c in weight_cols}
     return scaled.select(
         F.col("_sid").alias(scenario_key),
