@@ -74,5 +74,6 @@ class Log:
         path, files = _file_system(self.spark, self.path)
         return self.spark.read.schema(self.schema).parquet(self.path) if files.exists(path) else self.spark.createDataFrame([], self.schema)
 
-    def append(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, self.schema).write.mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as one file, so that all of them are there or none."""
+        rows.coalesce(1).write.mode("append").parquet(self.path)

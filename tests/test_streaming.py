@@ -71,6 +71,17 @@ def test_incremental_merge_any_order_and_resume(spark, sf0001, tmp_dir):
     assert log.count() == len(files) and log.select("source_file").distinct().count() == len(files)
 
 
+def test_many_waiting_workbooks_are_merged_in_few_steps(spark, sf0001, tmp_dir):
+    ledger = spark.read.parquet(f"{sf0001}/cuotas.parquet").withColumn("source_file", F.concat(F.lit("book"), F.col("row_seq") % 40))
+    uploads = spark.range(40).select(F.concat(F.lit("book"), "id").alias("source_file"), F.timestamp_seconds(F.col("id") % 7).alias("cargado_en"))
+    got = st.incremental_scores(spark, uploads, ledger, tmp_dir, most_merges=3)
+    assert rows_of(got) == rows_of(scoring.risk_scores(ledger))
+    merged = spark.read.parquet(f"{tmp_dir}/merged").join(uploads, "source_file").groupBy("version").agg(F.count("*"), F.min("cargado_en"), F.max("cargado_en"))
+    steps = sorted(tuple(r) for r in merged.collect())
+    assert [n for _, n, _, _ in steps] == [14, 13, 13]
+    assert all(a[3] <= b[2] for a, b in zip(steps, steps[1:]))
+
+
 def test_daily_collections_count_each_line_once_across_stops(spark, sf0001, tmp_dir):
     ledger = spark.read.parquet(f"{sf0001}/cuotas.parquet")
     arrivals = spark.read.parquet(f"{sf0001}/recepciones.parquet")
