@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, BinaryType, ShortType, ByteType
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, DoubleType, FloatType, IntegerType, LongType, MapType, ShortType, StringType, StructType, TimestampType
 
 HLL_LG_CONFIG_K = 14
 
@@ -60,10 +60,40 @@ def missing_values(df: DataFrame) -> DataFrame:
     return long.select(F.row_number().over(w).cast("int").alias("rank"), "column", "n_missing", "pct_missing")
 
 
+def _as_text(df: DataFrame, col: str) -> Column:
+    """A column as text that is equal exactly where its values are; null stays null."""
+    kind = df.schema[col].dataType
+    if isinstance(kind, (FloatType, DoubleType)):
+        return (F.col(col) + F.lit(0).cast(kind)).cast("string")  # -0.0 equals 0.0
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(col).cast("string")  # local times repeat when clocks go back
+    if _nested(df, col):
+        return F.to_json(F.array(col), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.hex(col) if isinstance(kind, BinaryType) else F.col(col).cast("string")
+
+
+def _nested(df: DataFrame, col: str) -> bool:
+    return isinstance(df.schema[col].dataType, (ArrayType, MapType, StructType))
+
+
+def row_keys(df: DataFrame, cols: Sequence[str]) -> list[Column]:
+    """Grouping keys that are equal exactly where rows are equal in ``cols``; nulls compare equal.
+
+    Several plain columns become one SHA-256 digest, so a grouping of whole rows
+    moves 32 bytes of each row however wide it is.
+    """
+    plain = [c for c in cols if not _nested(df, c)]
+    if len(plain) < 3:
+        return [F.col(c) for c in cols]
+    # Each value follows its length, so no two rows give the same text.
+    parts = [F.coalesce(F.concat(F.octet_length(_as_text(df, c)).cast("string"), F.lit(":"), _as_text(df, c)), F.lit("-")) for c in plain]
+    return [F.unhex(F.sha2(F.concat(*parts), 256)).alias("_digest"), *[F.col(c) for c in cols if c not in plain]]
+
+
 def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None, name: str = "n_duplicates") -> DataFrame:
     """One row: rows minus distinct rows over ``cols`` (default all); nulls compare equal."""
     cols = list(cols) if cols is not None else df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    groups = df.groupBy(*row_keys(df, cols)).agg(F.count(F.lit(1)).alias("_c"))
     return groups.agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias(name))
 
 
@@ -154,7 +184,9 @@ def key_conflicts(df: DataFrame, key: str, file_col: str = "source_file") -> Dat
     ``(key, n_rows, n_versions, n_files)``: all rows, distinct whole rows and
     distinct source files with that key.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).where(F.col(key).isNotNull())
+    keyed = df.where(F.col(key).isNotNull())
+    others = [c for c in df.columns if c not in (key, file_col)]
+    versions = keyed.groupBy(key, file_col, *row_keys(df, others)).agg(F.count(F.lit(1)).alias("_c"))
     per_key = versions.groupBy(key).agg(
         F.sum("_c").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_versions"),

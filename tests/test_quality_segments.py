@@ -44,6 +44,16 @@ def test_duplicates(loans):
     assert quality.duplicate_count(three).collect()[0][0] >= 1
 
 
+def test_whole_rows_are_compared_by_a_short_digest(spark):
+    # Made-up rows that differ only in where a value stands or whether it is there.
+    rows = [("a", None, "b", 0.0), ("a", "b", None, 0.0), ("a", "", "b", 0.0), ("a", None, "b", -0.0), ("a1:b", None, None, 0.0), ("a", "1:b", None, None)]
+    df = spark.createDataFrame([(*r, [r[0]]) for r in rows], "a string, b string, c string, d double, e array<string>")
+    count = quality.duplicate_count(df)
+    assert count.collect()[0][0] == 1
+    exchanged = [line for line in count._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in line]
+    assert exchanged and not any(f"{c}#" in line for line in exchanged for c in "abcd")
+
+
 def test_missing_values_ranked(loans):
     rows = quality.missing_values(loans).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
