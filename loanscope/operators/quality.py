@@ -100,33 +100,28 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None, name: str
 def column_profile(df: DataFrame) -> DataFrame:
     """``(column, type, n_distinct, n_missing, pct_missing)`` per column.
 
-    Exact distinct counts of non-null values for every column, in one
-    aggregation (Spark expands the rows once per distinct column).
+    Exact distinct counts of non-null values for every column, in one pass:
+    values are counted in long form, so a task keeps single values and no rows
+    as wide as the table.
     """
     cols = df.columns
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-        *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)],
+    names = F.array(*[F.struct(F.lit(i).alias("_at"), F.lit(c).alias("column"), F.lit(type_name(df, c)).alias("type")) for i, c in enumerate(cols)])
+    entries = F.array(*[F.struct(F.lit(i).alias("_at"), F.when(F.col(c).isNotNull(), _as_text(df, c)).alias("_value")) for i, c in enumerate(cols)])
+    values = df.select(F.inline(entries)).groupBy("_at", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = values.groupBy("_at").agg(
+        F.count("_value").alias("_distinct"),
+        F.sum("_n").alias("_rows"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_n")).otherwise(0)).alias("_missing"),
     )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(type_name(df, c)).alias("type"),
-                F.col(f"_d{i}").cast("bigint").alias("n_distinct"),
-                F.col(f"_m{i}").cast("bigint").alias("n_missing"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    long = wide.select("_rows", F.inline(entries))
+    # An empty table has its columns too.
+    long = df.sparkSession.range(1).select(F.inline(names)).join(counts, "_at", "left")
+    missing = F.coalesce("_missing", F.lit(0)).cast("bigint")
     return long.select(
         "column",
         "type",
-        "n_distinct",
-        "n_missing",
-        F.try_divide(100.0 * F.col("n_missing"), F.col("_rows").cast("double")).alias("pct_missing"),
+        F.coalesce("_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        missing.alias("n_missing"),
+        F.try_divide(100.0 * missing, F.col("_rows").cast("double")).alias("pct_missing"),
     )
 
 

@@ -54,6 +54,14 @@ def test_whole_rows_are_compared_by_a_short_digest(spark):
     assert exchanged and not any(f"{c}#" in line for line in exchanged for c in "abcd")
 
 
+def test_profile_keeps_no_copy_of_a_row_per_column(spark):
+    df = spark.createDataFrame([(0.0, b"a", [1, None]), (-0.0, b"b", [None, 1]), (None, b"a", None)], "x double, y binary, z array<int>")
+    profile = quality.column_profile(df)
+    assert sorted(tuple(r)[::2] for r in profile.collect()) == [("x", 1, pytest.approx(100 / 3)), ("y", 2, 0.0), ("z", 2, pytest.approx(100 / 3))]
+    assert "Expand" not in profile._jdf.queryExecution().toString()
+    assert [tuple(r)[2:] for r in quality.column_profile(df.limit(0)).collect()] == [(0, 0, None)] * 3
+
+
 def test_missing_values_ranked(loans):
     rows = quality.missing_values(loans).collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
