@@ -147,6 +147,16 @@ def test_count_at_most(spark):
         assert got[(g, i)] == int(((groups == g) & (pts <= a)).sum())
 
 
+def test_points_are_counted_without_joining_them_to_their_counts(spark):
+    rng = np.random.default_rng(5)
+    rows = [("f", i, i % 3, int(x), int(y)) for i, (x, y) in enumerate(rng.integers(0, 1 << 40, (60, 2)))]
+    df = spark.createDataFrame(rows, "feature string, rid long, label int, x long, y long")
+    for estimate in (mi.mi_ross(df, ["feature"], "label", "y", "rid"), mi.mi_ksg(df, ["feature"], "x", "y", "rid")):
+        joins = [line for line in estimate._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+        assert not any("rid#" in line or "shiftright" in line for line in joins)
+        assert estimate.first()["mi"] >= 0
+
+
 def test_operator_ranking_matches_job(spark, sf0001):
     from loanscope.operators import mutual_info as mi_ops
     from loanscope.plans import mutual_info as mi_jobs
