@@ -6,6 +6,7 @@ import pytest
 from loanscope.functions.stats import digamma_scalar as psi
 from loanscope.operators import mutual_info as mi
 from loanscope.operators import neighbors as nb
+from loanscope.plans.features import scored_register_rows
 
 X = [0, 1, 6, 10, 23, 26, 34, 41, 53, 55]
 LABELS = list("aaaabbbbbc")
@@ -157,6 +158,11 @@ def test_points_are_counted_without_joining_them_to_their_counts(spark):
         assert estimate.first()["mi"] >= 0
 
 
+def test_scores_are_read_once_for_the_features(spark, sf0001):
+    plan = scored_register_rows(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "fechaPagoRecibido" not in plan
+
+
 def test_operator_ranking_matches_job(spark, sf0001):
     from loanscope.operators import mutual_info as mi_ops
     from loanscope.plans import mutual_info as mi_jobs
