@@ -3,7 +3,7 @@
 A batch of texts is one UTF-8 byte buffer; words, their hashes and the lines
 they stand in are found with array operations over the whole buffer, so a
 task needs no Python loop over words. Memory stays bounded because callers
-take the texts of an Arrow batch in slices of a few megabytes.
+take the texts of an Arrow batch in slices of a quarter of a megabyte.
 
 A word is a run of characters other than space, tab, line feed, vertical
 tab, form feed and carriage return.
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True

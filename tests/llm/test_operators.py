@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.llm import contamination, language_id, language_model, near_duplicates, packing, personal_data, quality_model, quality_rules, sharding, toxicity
+from loanscope.llm.words import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -167,6 +169,16 @@ def test_links_of_a_large_group_are_fewer_than_its_members(spark):
     assert {i: roots.get(i, i) for i in texts} == brute_groups(texts, 4, 80)
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([prose(random.Random(i), vocabulary(i), 300) for i in range(1500)])
+    tracemalloc.start()
+    for _, some in slices(texts):
+        near_duplicates.shingle_sets(some, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15e6
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)]
     roots = near_duplicates.components(spark.createDataFrame(edges, "a long, b long")).collect()
