@@ -100,6 +100,7 @@ SCHEMAS = {
     "vintage_curves": "vintage date, months_on_book int, n_loans bigint, n_due bigint, n_late bigint, cumulative_late_ratio double",
     "collection_stage_transitions": "from_stage string, to_stage string, n bigint, share double",
     "daily_collections_stream": "oficina string, payment_day date, n_payments bigint, collected double, last_received timestamp_ntz",
+    "overdue_alerts_stream": "credito string, numeroCuota int, due timestamp_ntz, alerted_at timestamp_ntz",
     "score_history": f"month date, credito string, {SCORE}, previous_score double",
     "clean_register": "numeroCredito string, source_file string, nombreCliente string, fechaNacimiento date, genero string, estadoCivil string, personasACargo int, nivelEducativo string, ocupacion string, tipoVivienda string, ciudad string, departamento string, ingresosMensuales double, puntajeBuro int, montoFinanciado double, plazoMeses int, tasaMensual double, cuotaInicial double, marcaMoto string, cilindraje int, canalVenta string, concesionario string, fechaSolicitud timestamp_ntz, licenciaConduccion boolean, clienteNuevo boolean, n_rows bigint",
     "applicant_risk_predictions": "numeroCredito string, source_file string, risk_score double, predicted_score double",
