@@ -87,10 +87,20 @@ def test_odd_rows_and_empty_tables(operators, odd, name):
     assert operators[name](odd.limit(0)).count() == 0
 
 
+def chained(texts, n):
+    """Texts in which each word has four that may follow it; all words end alike, so only whole words tell what comes next."""
+    rng, words = random.Random(2), sorted({w + "ak" for w in vocabulary(3)})
+    follow, rows = {w: rng.sample(words, 4) for w in words}, []
+    for i in range(texts):
+        text = [rng.choice(words)]
+        while len(text) < n:
+            text.append(rng.choice(follow[text[-1]]))
+        rows.append((i, " ".join(text)))
+    return rows
+
+
 def test_language_model_against_counts_and_context(spark):
-    rng = random.Random(2)
-    left, right = ([w + end for w in vocabulary(seed)] for seed, end in ((3, "k"), (4, "z")))
-    rows = [(i, prose(rng, left if i % 2 else right, 60)) for i in range(300)]
+    rows = chained(300, 60)
     found = language_model.pitman_yor_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 60).collect()
     counts = {}
     for i, text in rows:
@@ -108,9 +118,29 @@ def test_language_model_against_counts_and_context(spark):
 
 
 def test_class_probabilities_sum_to_one():
+    """The probabilities of all next words, after each pair of words."""
     counts = np.random.default_rng(1).poisson(0.5, (8, 8, 8))
-    p = language_model.class_probabilities(counts, 0.5, 2, 3)
+    pairs, words = np.arange(64), np.arange(8)
+    own, rest, sent = language_model.seat_contexts(counts.ravel(), np.repeat(pairs, 8), pairs % 8, np.tile(words, 64), 0.5, 1.0, 2, 3)
+    p = own.reshape(8, 8, 8) + rest.reshape(8, 8, 1) * (words + 1) / 36
     assert np.allclose(p.sum(-1), 1) and (p > 0).all()
+    assert ((counts > 0).any(0).sum(0) <= sent).all() and (sent <= counts.sum((0, 1))).all()
+
+
+def test_language_model_tells_word_order(spark):
+    """A passage scores far above its own words in another order, also with many parts and a very frequent word."""
+    rng, rows = random.Random(4), [(i, text.replace(" ", " the ", 9)) for i, text in chained(300, 60)]
+    for i, text in rows[:30]:
+        rows.append((1000 + i, " ".join(rng.sample(text.split(), len(text.split())))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    learn = F.col("doc_id").between(30, 999)
+    whole, parted = ({r.doc_id: r for r in language_model.pitman_yor_scores(docs, learn, chunk_bytes=size).collect()} for size in (10**7, 12_000))
+    for found in (whole, parted):
+        assert all(found[i].score > found[1000 + i].score + 20 for i in range(30))
+    for i, r in whole.items():
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (parted[i].n_tokens, parted[i].n_known, parted[i].train_tokens)
+        assert r.base_score == pytest.approx(parted[i].base_score)
+        assert r.score == pytest.approx(parted[i].score, rel=0.1)
 
 
 def brute_groups(texts, size, percent):
