@@ -18,7 +18,6 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanscope.llm.common import documents, numbered, stored
-from loanscope.llm.words import slices
+from loanscope.llm.words import kept_for_stage, slices
 
 #: One step of a packing plan: ``count`` documents of ``length`` go, one each, to
 #: sequences from ``sequence`` on, at ``offset``.
@@ -128,9 +127,8 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
     return steps, used
 
 
-#: Ids of stretches of text that this worker has met, by tokenizer file.
-_KNOWN: dict[str, dict[str, bytes]] = {}
-_KNOWN_AT_MOST = 300_000  # about 60 MB
+#: Stretches of text whose ids a worker remembers; about 60 MB.
+_KNOWN_AT_MOST = 300_000
 #: Bytes of text taken at once; in more text, more stretches return.
 BATCH_BYTES = 2_000_000
 
@@ -140,16 +138,18 @@ BATCH_BYTES = 2_000_000
 _EDGES = (r"([A-Za-z0-9])([!-/:-@\[-`{}~])", r"([!-&(-/:-@\[-`{}~])([A-Za-z0-9])")
 
 
-@cache
-def _tokenizer(name: str) -> Tokenizer:
-    """The tokenizer of file ``name``, read once a worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-    return Tokenizer.from_file(name)
+def _tokenizer(name: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """The tokenizer of file ``name``, read once a worker and stage, and the ids of stretches met before."""
+    kept = kept_for_stage()
+    if name not in kept:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        kept[name] = Tokenizer.from_file(name), {}
+    return kept[name]
 
 
 def _encoded(name: str, stretches: list[str]) -> list[bytes]:
     """32-bit ids of each stretch; those met before are not tokenized again."""
-    model, known = _tokenizer(name), _KNOWN.setdefault(name, {})
+    model, known = _tokenizer(name)
     if len(known) > _KNOWN_AT_MOST:  # words in use stay
         used = {s: known[s] for s in stretches if s in known}
         known.clear()

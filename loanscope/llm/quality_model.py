@@ -10,7 +10,6 @@ large ones speak for themselves. The posterior shifts the classifier's log odds.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,10 +65,9 @@ def _rated(docs: DataFrame, labels: DataFrame, host: Column, path: Column, train
     rated by the share of good labels, or 1 without any.
     """
 
-    @F.pandas_udf("array<double>")
-    def shape(texts: pd.Series) -> pd.Series:
-        rows = [row for _, some in slices(pa.array(texts, pa.large_string())) for row in text_shape(some)]
-        return pd.Series(rows, dtype=object)
+    @F.arrow_udf("array<double>")
+    def shape(texts: pa.Array) -> pa.Array:
+        return pa.array([row for _, some in slices(texts) for row in text_shape(some)], pa.list_(pa.float64()))
 
     known = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id")).limit(train_rows)
@@ -80,11 +78,12 @@ def _rated(docs: DataFrame, labels: DataFrame, host: Column, path: Column, train
     else:
         weights = np.append(np.zeros(len(_TABLES) + 3), np.log((good + 1e-3) / (1 - good + 1e-3)))
 
-    @F.pandas_udf("double")
-    def log_odds(texts: pd.Series) -> pd.Series:
-        parts = [text_shape(some) @ weights[:-1] + weights[-1] for _, some in slices(pa.array(texts, pa.large_string()))]
-        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+    @F.arrow_udf("double")
+    def log_odds(texts: pa.Array) -> pa.Array:
+        parts = [text_shape(some) @ weights[:-1] + weights[-1] for _, some in slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
+    log_odds = log_odds.asNondeterministic()  # else a filter on the quality reads every text a second time
     logit = lambda p: F.log(p / (1 - p))
     evidence = docs.select(host.alias("host"), path.alias("path"), (1 / (1 + F.exp(-log_odds("text")))).alias("p"))
     paths = stored(evidence.groupBy("host", "path").agg(F.sum("p").alias("good"), F.count(F.lit(1)).alias("n")), "quality-sites")

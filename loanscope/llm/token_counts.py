@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loanscope.llm.common import documents
-from loanscope.llm.words import slices
+from loanscope.llm.words import kept_for_stage, slices
 
 #: The sign that stands for a space inside pieces.
 SPACE = "▁"
@@ -73,10 +72,12 @@ class _Counter:
         return np.array([found[s] if s in found else self.known[s] for s in stretches], np.int64)
 
 
-@cache
 def _counter(model: str) -> _Counter:
-    """The counter of file ``model``, read once a worker."""
-    return _Counter(model)
+    """The counter of file ``model``, read once a worker and stage."""
+    kept = kept_for_stage()
+    if model not in kept:
+        kept[model] = _Counter(model)
+    return kept[model]
 
 
 def text_tokens(texts: pa.Array, model: str) -> np.ndarray:

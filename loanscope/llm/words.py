@@ -17,6 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 
 SLICE_BYTES = 250_000
 
@@ -128,12 +129,29 @@ def per_text_sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
+_KEPT: dict = {}
+
+
+def kept_for_stage() -> dict:
+    """What the tasks of one stage share in a worker, such as models and texts met before.
+
+    Workers stay for later stages, so a task of another stage finds it empty.
+    """
+    task = TaskContext.get()
+    stage = task.stageId() if task else None
+    if _KEPT.get("stage") != stage:
+        _KEPT.clear()
+        _KEPT["stage"] = stage
+    return _KEPT
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of about ``most`` bytes; one longer text is a slice of its own.
 
-    Memory that a finished batch no longer needs goes back to the system, as workers
-    stay for later stages.
+    Memory that a finished batch or another stage no longer needs goes back to the
+    system, as workers stay for later stages.
     """
+    kept_for_stage()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanscope.llm import contamination, language_id, language_model, near_duplicates, packing, personal_data, quality_model, quality_rules, sharding, toxicity
-from loanscope.llm.words import slices
+from loanscope.llm.words import kept_for_stage, slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -295,6 +295,25 @@ def test_quality_leans_on_the_site_only_where_it_has_evidence(spark):
     assert found == {i: bool(i % 2) for i in range(200)}
 
 
+def test_quality_reads_each_text_once(spark):
+    docs = spark.createDataFrame([(i, "some plain words " * (i + 1), "site") for i in range(8)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int")
+    good = quality_model.good_documents(docs, labels, F.col("source"), F.lit("en"))
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_workers_keep_nothing_of_earlier_stages(spark):
+    def kept(batches):
+        for batch in batches:
+            for _ in slices(batch["text"]):
+                pass
+            yield pa.RecordBatch.from_arrays([pa.array([len(kept_for_stage()) - 1])], ["kept"])
+
+    docs = spark.createDataFrame([(i, f"text number {i}") for i in range(8)], "doc_id long, text string").repartition(4)
+    packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, 4096).collect()
+    assert {r["kept"] for r in docs.select("text").mapInArrow(kept, "kept long").collect()} == {0}
+
+
 def test_benchmark_questions_are_found_with_other_numbers_and_names(spark):
     rng, words = random.Random(13), vocabulary(14)
     question = "If Maria buys 12 kg of rice and Maria sells 5 kg of it to her friend Pedro then how much rice does she keep for dinner"
