@@ -32,6 +32,7 @@ from loanscope.llm.words import Words, mix, per_text_sum, slices
 END, START = 1, 2  # hashes that stand for the end of a text and for what is before it
 CHUNK_BYTES = 12_000_000
 HALF = np.uint64(32)
+OWN, SENT = -2, -1  # instead of a chunk: a part's words with their counts, and what it sends to the root of another part
 STEPS = 512  # to which a natural logarithm is rounded on its way back to the texts
 
 GRAMS = "chunk int, part int, words binary, counts binary, pairs binary, befores binary, triples binary, nexts binary, seen binary"
@@ -100,6 +101,30 @@ class Grams:
         return pa.table([pa.array(np.full(len(some), chunk, np.int32)), pa.array(some.astype(np.int32)), *columns], ["chunk", "part", "words", "counts", "pairs", "befores", "triples", "nexts", "seen"])
 
 
+def _bundled(rows: DataFrame) -> DataFrame:
+    """Rows of one chunk that stand in one batch, as a compressed Arrow stream: chunk, rows.
+
+    Texts compressed together take less room in a shuffle than rows of their own.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunk = batch["chunk"].to_numpy()
+            order = np.argsort(chunk, kind="stable")
+            for some in np.split(order, np.flatnonzero(np.diff(chunk[order])) + 1) if len(order) else ():
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.take(pa.array(some)))
+                yield pa.RecordBatch.from_arrays([pa.array(chunk[some[:1]]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "rows"])
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(bundle, "chunk int, rows binary")
+
+
+def _unbundled(table: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in table["rows"]])
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers as compressed bytes: the low bytes of all come first, the high ones, much alike, last."""
     return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
@@ -226,19 +251,24 @@ def pitman_yor_scores(
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     parts = max(1, -(-int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes))
-    rows, frequent = chunked(texts, chunk_bytes), _frequent(texts, parts, chunk_bytes)
+    rows, frequent = _bundled(chunked(texts, chunk_bytes)), _frequent(texts, parts, chunk_bytes)
 
     def count(table: pa.Table) -> pa.Table:
+        table = _unbundled(table)
         grams = Grams(table["text"], parts, frequent)
         learn = np.repeat(table["train"].to_numpy(), np.diff(grams.first))
         return grams.rows(table["chunk"][0].as_py(), parts, learn)
 
     def contexts(table: pa.Table) -> pa.Table:
-        word = np.unique(_joined(table["words"], np.uint64)[0], return_inverse=True)[1].astype(np.uint64)
+        words, at = _joined(table["words"], np.uint64)
+        words, word = np.unique(words, return_inverse=True)
+        own_words = _packed((words >> HALF).astype(np.uint32)), _packed(np.bincount(word, _joined(table["counts"], np.int32)[0], len(words)).astype(np.int64))
+        places = [_packed(np.diff(word[a:b], prepend=0).astype(np.uint32)) for a, b in zip(at, at[1:])]  # they rise, so steps are small
+        word = word.astype(np.uint64)
         befores, pair_rows = _joined(table["befores"], np.uint32)
         distinct, pair = np.unique((np.repeat(word, _joined(table["pairs"], np.int32)[0]) << HALF) | befores, return_inverse=True)
         last, pair = (distinct >> HALF).astype(np.int64), pair.astype(np.uint32)
-        del word, befores
+        del words, word, befores
         nexts, triple_rows = _joined(table["nexts"], np.uint32)
         distinct, triple = np.unique((np.repeat(pair, _joined(table["triples"], np.int32)[0]).astype(np.uint64) << HALF) | nexts, return_inverse=True)
         triple = triple.astype(np.uint32)
@@ -256,38 +286,38 @@ def pitman_yor_scores(
         ends = np.searchsorted(to[order], np.arange(parts + 1))
         some = np.flatnonzero(np.diff(ends))
         held = [order[ends[i] : ends[i + 1]] for i in some]
-        none = [None] * len(some)
+        none = [None] * (len(some) + 1)
         answers = [[_packed(x[a:b]) for a, b in zip(at, at[1:])] for x, at in ((own, triple_rows), (rest, pair_rows))]
         return pa.table(
             {
-                "chunk": pa.array(table["chunk"].to_pylist() + [-1] * len(some), pa.int32()),
-                "part": pa.array(table["part"].to_pylist() + some.tolist(), pa.int32()),
-                "words": pa.array(table["words"].to_pylist() + [_packed(codes[x]) for x in held], pa.binary()),
-                "counts": pa.array(table["counts"].to_pylist() + [_packed(more[x]) for x in held], pa.binary()),
+                "chunk": pa.array(table["chunk"].to_pylist() + [OWN] + [SENT] * len(some), pa.int32()),
+                "part": pa.array(table["part"].to_pylist() + [table["part"][0].as_py()] + some.tolist(), pa.int32()),
+                "words": pa.array(places + [own_words[0]] + [_packed(codes[x]) for x in held], pa.binary()),
+                "counts": pa.array([None] * len(places) + [own_words[1]] + [_packed(more[x]) for x in held], pa.binary()),
                 "own": pa.array(answers[0] + none, pa.binary()),
                 "rest": pa.array(answers[1] + none, pa.binary()),
             }
         )
 
     def root(table: pa.Table) -> pa.Table:
-        sent, asked = table.filter(pc.less(table["chunk"], 0)), table.filter(pc.greater_equal(table["chunk"], 0))
-        words, at = _joined(asked["words"], np.uint64)
-        distinct, place = np.unique(words, return_inverse=True)
-        counts = np.bincount(place, _joined(asked["counts"], np.int32)[0], len(distinct)).astype(np.int64)
+        own, sent, asked = (table.filter(x) for x in (pc.equal(table["chunk"], OWN), pc.equal(table["chunk"], SENT), pc.greater_equal(table["chunk"], 0)))
+        words, counts = _joined(own["words"], np.uint32)[0], _joined(own["counts"], np.int64)[0]
         codes, code = np.unique(_joined(sent["words"], np.uint32)[0], return_inverse=True)
         less = np.append(np.bincount(code, _joined(sent["counts"], np.float32)[0], len(codes)), 0)
-        slot = np.searchsorted(codes, (distinct >> HALF).astype(np.uint32))
-        slot[~np.isin((distinct >> HALF).astype(np.uint32), codes)] = len(codes)
+        slot = np.searchsorted(codes, words)
+        slot[~np.isin(words, codes)] = len(codes)
         customers = np.maximum(np.rint(counts - less[slot]).astype(np.int64), np.minimum(counts, 1))
         rng = np.random.default_rng(7)
         tables = np.mean([seat(customers, np.full(len(customers), discount), discount, rng) for _ in range(sweeps)], axis=0)
         mass = (customers - discount * tables).astype(np.float32)
+        steps, at = _joined(asked["words"], np.uint32)
+        places = [np.cumsum(steps[a:b], dtype=np.int64) for a, b in zip(at, at[1:])]
         totals = [counts.sum(), np.count_nonzero(counts), float(customers.sum()), float(tables.sum())]
         return pa.table(
             [
                 asked["chunk"],
                 asked["part"],
-                *(pa.array([_packed(x[place[a:b]]) for a, b in zip(at, at[1:])], pa.binary()) for x in (counts, mass)),
+                *(pa.array([_packed(x[place]) for place in places], pa.binary()) for x in (counts, mass)),
                 *(pa.array([x if i == 0 else type(x)(0) for i in range(len(asked))]) for x in totals),
             ],
             ["chunk", "part", "counts", "mass", "tokens", "types", "customers", "tables"],
@@ -300,6 +330,7 @@ def pitman_yor_scores(
     unseen = (strength + discount * tables) / (types + 1)
 
     def score(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
+        table = _unbundled(table)
         grams = Grams(table["text"], parts, frequent)
         known = known.sort_by("part")
         own, rest, counts, mass = (_joined(known[c].drop_null(), kind)[0] for c, kind in (("own", np.uint16), ("rest", np.uint16), ("counts", np.int64), ("mass", np.float32)))

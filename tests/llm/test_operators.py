@@ -159,6 +159,20 @@ def brute_groups(texts, size, percent):
     return root
 
 
+def test_language_model_stores_words_in_few_bytes(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"word{k}" for k in range(i * 1000, i * 1000 + 2000))) for i in range(20)], "doc_id long, text string")
+    scores = language_model.pitman_yor_scores(docs, F.lit(True), chunk_bytes=100_000)
+    [contexts] = {name.rsplit("/", 1)[0] for name in scores.inputFiles() if "language-model-contexts" in name}
+    asked = spark.read.parquet(contexts).filter("chunk >= 0").agg(F.sum(F.octet_length("words"))).first()[0]
+    assert asked < 3 * 21_000  # their hashes have eight bytes each
+
+
+def test_bundled_rows_come_back_whole(spark):
+    rows = [(i % 3, i, None if i == 4 else f"text {i}") for i in range(10)]
+    bundles = language_model._bundled(spark.createDataFrame(rows, "chunk int, doc_id long, text string")).toArrow()
+    assert sorted(language_model._unbundled(bundles).to_pylist(), key=lambda r: r["doc_id"]) == [{"chunk": c, "doc_id": i, "text": t} for c, i, t in rows]
+
+
 def test_near_duplicates_against_all_pairs(spark):
     rng, words, texts = random.Random(5), vocabulary(6), {}
     for family in range(6):
