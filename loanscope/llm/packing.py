@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -127,10 +127,12 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Step], int
     return steps, used
 
 
-#: Stretches of text whose ids a worker remembers; about 60 MB.
-_KNOWN_AT_MOST = 300_000
+#: Memory for the stretches of text, with their ids, that a worker remembers.
+_KNOWN_BYTES = 48_000_000
 #: Bytes of text taken at once; in more text, more stretches return.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 4_000_000
+#: Words tokenized as one text.
+_WORDS_AT_ONCE = 50
 
 
 #: Where a stretch ends inside a word: before a sign, and after one that is no apostrophe.
@@ -138,29 +140,88 @@ BATCH_BYTES = 2_000_000
 _EDGES = (r"([A-Za-z0-9])([!-/:-@\[-`{}~])", r"([!-&(-/:-@\[-`{}~])([A-Za-z0-9])")
 
 
-def _tokenizer(name: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer of file ``name``, read once a worker and stage, and the ids of stretches met before."""
+def _joined(ids: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``ids[first[i]:first[i + 1]]`` of all i in ``rows`` in a row, and where each begins."""
+    sizes = np.diff(first)[rows]
+    begin = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[np.repeat(first[rows] - begin[:-1], sizes) + np.arange(begin[-1])], begin
+
+
+class _Encoder:
+    """A tokenizer with the stretches it met before; the ids of ``texts[i]`` are ``ids[first[i]:first[i + 1]]``."""
+
+    def __init__(self, name: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+        self.model = Tokenizer.from_file(name)
+        vocabulary = self.model.get_vocab()
+        suffix = getattr(self.model.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.closes[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.texts = pa.array([], pa.large_string())
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.met = np.zeros(0, np.int64)  # batches that held each stretch
+
+    def _tokenized(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), 1_000):
+            some = texts.slice(at, 1_000).to_numpy(zero_copy_only=False).tolist()
+            yield from (np.array(e.ids, np.uint32) for e in self.model.encode_batch_fast(some, add_special_tokens=False))
+
+    def _learn(self, fresh: pa.Array) -> np.ndarray:
+        """Tokenize ``fresh`` and remember it; returns the order in which it was added.
+
+        Words of letters are tokenized many at once, as each ends with a closing token.
+        """
+        letters = pc.utf8_is_alpha(fresh).to_numpy(zero_copy_only=False)
+        words, alone = np.flatnonzero(letters), [np.flatnonzero(~letters)]
+        order, ids, sizes = [], [self.ids], [np.diff(self.first)]
+        bounds = np.append(np.arange(0, len(words), _WORDS_AT_ONCE), len(words))
+        groups = pc.binary_join(pa.LargeListArray.from_arrays(bounds, fresh.take(words)), pa.scalar(" ", pa.large_string()))
+        for at, found in zip(bounds, self._tokenized(groups)):
+            group, ends = words[at : at + _WORDS_AT_ONCE], np.flatnonzero(self.closes[found]) + 1
+            if len(ends) == len(group):
+                order.append(group)
+                ids.append(found)
+                sizes.append(np.diff(ends, prepend=0))
+            else:  # the tokenizer splits some of these words
+                alone.append(group)
+        others = list(self._tokenized(fresh.take(np.concatenate(alone))))
+        ids += others
+        sizes.append(np.array([len(x) for x in others], np.int64))
+        added = np.concatenate(order + alone)
+        self.texts = pa.concat_arrays([self.texts, fresh.take(added)])
+        self.ids, self.first = np.concatenate(ids), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
+        self.met = np.append(self.met, np.zeros(len(added), np.int64))
+        return added
+
+    def _forget(self) -> None:
+        """Keep the stretches met most often, in half of the memory."""
+        order = np.argsort(-self.met, kind="stable")
+        size = pc.binary_length(self.texts).to_numpy() + 4 * np.diff(self.first) + 24
+        kept = order[np.cumsum(size[order]) <= _KNOWN_BYTES // 2]
+        self.texts, self.met = self.texts.take(kept), self.met[kept] // 2
+        self.ids, self.first = _joined(self.ids, self.first, kept)
+
+    def rows(self, stretches: pa.Array) -> np.ndarray:
+        """Where each of these distinct stretches stands; those met before are not tokenized again."""
+        if self.texts.nbytes + self.ids.nbytes + 16 * len(self.texts) > _KNOWN_BYTES:
+            self._forget()
+        rows = pc.fill_null(pc.index_in(stretches, self.texts), -1).to_numpy().astype(np.int64)
+        fresh, before = np.flatnonzero(rows < 0), len(self.texts)
+        if len(fresh):
+            added = self._learn(stretches.take(fresh))
+            rows[fresh[added]] = np.arange(before, len(self.texts))
+        self.met[rows] += 1
+        return rows
+
+
+def _encoder(name: str) -> _Encoder:
+    """The encoder of file ``name``, read once a worker and stage."""
     kept = kept_for_stage()
     if name not in kept:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        kept[name] = Tokenizer.from_file(name), {}
+        kept[name] = _Encoder(name)
     return kept[name]
 
 
-def _encoded(name: str, stretches: list[str]) -> list[bytes]:
-    """32-bit ids of each stretch; those met before are not tokenized again."""
-    model, known = _tokenizer(name)
-    if len(known) > _KNOWN_AT_MOST:  # words in use stay
-        used = {s: known[s] for s in stretches if s in known}
-        known.clear()
-        known.update(used)
-    fresh = [s for s in stretches if s not in known]
-    for at in range(0, len(fresh), 2_000):
-        some = fresh[at : at + 2_000]
-        known.update((s, array("I", e.ids).tobytes()) for s, e in zip(some, model.encode_batch_fast(some, add_special_tokens=False)))
-    return [known[s] for s in stretches]
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Each document's token ids and ``end_id``, cut every ``capacity``: doc_id, piece, start, length, ids_crc32, part.
 
@@ -179,15 +240,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
                     spaced = pc.replace_substring_regex(spaced, edge, r"\1 \2")
                 stretches = pc.split_pattern(spaced, " ")
                 coded = pc.dictionary_encode(stretches.flatten())
-                encoded = _encoded(tokenizer, coded.dictionary.to_pylist())
-                sizes = np.array([len(e) // 4 for e in encoded], np.int64)
-                ids = np.frombuffer(b"".join(encoded), np.uint32)
-                begin = np.concatenate(([0], np.cumsum(sizes)))
-                order = coded.indices.to_numpy()
-                each = sizes[order]
-                total = np.concatenate(([0], np.cumsum(each)))
-                stream = ids[np.repeat(begin[order] - total[:-1], each) + np.arange(total[-1])]
-                bounds = total[np.asarray(stretches.offsets) - stretches.offsets[0].as_py()]
+                encoder = _encoder(tokenizer)
+                known = encoder.rows(coded.dictionary)
+                stream, begin = _joined(encoder.ids, encoder.first, known[coded.indices.to_numpy()])
+                bounds = begin[np.asarray(stretches.offsets) - stretches.offsets[0].as_py()]
                 rows = []
                 for i in range(len(texts)):
                     own = np.append(stream[bounds[i] : bounds[i + 1]], np.uint32(end_id)).astype("<u4")

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loanscope.llm import contamination, language_id, language_model, near_duplicates, packing, personal_data, quality_model, quality_rules, sharding, toxicity
 from loanscope.llm.words import kept_for_stage, slices
@@ -275,6 +276,33 @@ def test_packing_is_near_the_optimum():
     assert 0 <= extra <= 3
 
 
+def test_packing_remembers_frequent_words_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN_BYTES", 60_000)
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain, rng = packing._Encoder(name), Tokenizer.from_file(name), random.Random(15)
+    common = list(dict.fromkeys(vocabulary(15)))
+    signs = ["", "\t", "1995", "it's", "&&&", "İzmir", "H\u0331", "漢字", "<|endoftext|>", "<|ENDOFTEXT|>", "ﬁ"]  # made up to be hard to split
+    for batch in range(12):
+        rare = ["".join(rng.choices("abcdefgh", k=12)) for _ in range(400)] + [f"{batch}," * 900]
+        stretches = list(dict.fromkeys(common + signs + rare))
+        if batch > 1:
+            encoder._forget()
+            assert encoder.texts.nbytes + encoder.ids.nbytes <= 30_000
+            assert set(common) <= set(encoder.texts.to_pylist())
+        for stretch, row in zip(stretches, encoder.rows(pa.array(stretches, pa.large_string()))):
+            assert encoder.ids[encoder.first[row] : encoder.first[row + 1]].tolist() == plain.encode(stretch, add_special_tokens=False).ids
+
+
+def test_packing_tokenizes_words_together(monkeypatch):
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, texts = packing._Encoder(name), []
+    tokenized = encoder._tokenized
+    monkeypatch.setattr(encoder, "_tokenized", lambda some: texts.extend(some.to_pylist()) or tokenized(some))
+    words = pa.array(list(dict.fromkeys(vocabulary(16))), pa.large_string())
+    assert encoder.rows(words).tolist() == encoder.rows(words).tolist() == list(range(len(words)))
+    assert " ".join(texts).split() == words.to_pylist() and len(texts) <= len(words) / 40
+
+
 def test_quality_rules_against_plain_counting(spark):
     rng, words = random.Random(9), vocabulary(10, 40)
     texts = {i: "\n".join(rng.choice([prose(rng, words, rng.randint(0, 12)), "same line again | & more", " "]) for _ in range(rng.randint(1, 12))) for i in range(80)}
